@@ -42,69 +42,85 @@ def _as_col(v: int | Column) -> Column:
     return F.lit(v) if isinstance(v, int) else v
 
 
-def seasonal_naive(df: DataFrame, values: str, season: int | Column, horizon: int | Column,
-                   levels: list[float] | None = None,
-                   mean_col: str = "mean", quantiles_col: str = "quantiles") -> DataFrame:
-    """Add ``mean`` (array of H) and ``quantiles`` (H arrays of len(levels)).
+def let(value: Column, body) -> Column:
+    """Bind ``value`` to a lambda variable: ``body(x)`` with ``x = value``.
+
+    Array lambdas cannot name intermediate results, so a one-element
+    ``transform`` is used to evaluate each intermediate once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
+
 
-    ``values`` names an ``array<double>`` column holding a filled context,
-    oldest first. ``season`` and ``horizon`` may be literals or columns.
+def naive_forecast(y: Column, season: int | Column, horizon: int | Column,
+                   levels: list[float] | None = None) -> Column:
+    """Forecast one context array: ``struct(mean array<double>, quantiles
+    array<array<double>>)`` with ``horizon`` steps and one value per level.
+
+    A pure Column expression, usable on a table column or inside
+    ``transform`` over a batch of series.
     """
     levels = NINE_LEVELS if levels is None else levels
     lv = _lit_levels(levels)
-    y = F.col(values)
-    n = F.size(y)
     m0 = _as_col(season)
-    hz = _as_col(horizon)
-    tmp = "__fc_"
-    step1 = df.withColumn(tmp + "n", n).withColumn(
-        tmp + "m", F.when(F.col(tmp + "n") > m0, m0).otherwise(F.lit(1)))
-    nn, m = F.col(tmp + "n"), F.col(tmp + "m")
-    # Residuals at lag m; empty when n <= m (sequence(2, 1) would count down).
-    resid = F.when(nn > m, F.transform(
-        F.sequence(m + 1, nn),
-        lambda t: F.element_at(y, t) - F.element_at(y, t - m))
-    ).otherwise(F.array().cast("array<double>"))
-    step2 = step1.withColumn(tmp + "r", resid)
-    r = F.col(tmp + "r")
-    step3 = (step2
-             .withColumn(tmp + "len", F.size(r))
-             .withColumn(tmp + "d", F.when(
-                 F.size(r) > 0,
-                 F.aggregate(r, F.lit(0.0), lambda acc, x: acc + x) / F.size(r)
-             ).otherwise(F.lit(0.0)))
-             .withColumn(tmp + "s", F.array_sort(r)))
-    ln, d, s = F.col(tmp + "len"), F.col(tmp + "d"), F.col(tmp + "s")
-
-    def pct(q: Column) -> Column:
-        pos = q * (ln - 1)
-        lo = F.floor(pos).cast("int")
-        hi = F.ceil(pos).cast("int")
-        a = F.element_at(s, lo + 1)
-        b = F.element_at(s, hi + 1)
-        return a + (pos - lo) * (b - a)
-
-    # Per-level residual quantile; with no residual the band collapses to d.
-    step4 = step3.withColumn(tmp + "p", F.when(ln > 0, F.transform(lv, pct))
-                             .otherwise(F.transform(lv, lambda q: d)))
-    p = F.col(tmp + "p")
-
-    def mean_at(h: Column) -> Column:
-        k = F.floor((h - 1) / m) + 1
-        base = F.element_at(y, nn - m + 1 + F.pmod(h - 1, m))
-        return base + k * d
-
-    steps = F.sequence(F.lit(1), hz)
-    mean = F.transform(steps, mean_at)
-    step5 = step4.withColumn(mean_col, F.when(nn > 0, mean))
-
-    def quantiles_at(h: Column, i: Column) -> Column:
-        k = F.floor((h - 1) / m) + 1
-        mh = F.element_at(F.col(mean_col), i + 1)
-        return F.transform(p, lambda pq: mh + F.sqrt(k.cast("double")) * (pq - d))
-
-    step6 = step5.withColumn(quantiles_col, F.when(nn > 0, F.transform(steps, quantiles_at)))
-    return step6.drop(*[c for c in step6.columns if c.startswith(tmp)])
+    steps = F.sequence(F.lit(1), _as_col(horizon))
+    empty = F.array().cast("array<double>")
+
+    def with_n(n):
+        def with_m(m):
+            # Residuals at lag m; empty when n <= m (sequence(2, 1) would count down).
+            resid = F.when(n > m, F.transform(
+                F.sequence(m + 1, n),
+                lambda t: F.element_at(y, t) - F.element_at(y, t - m))).otherwise(empty)
+
+            def with_r(r):
+                ln = F.size(r)
+                drift = F.when(ln > 0, F.aggregate(r, F.lit(0.0), lambda a, x: a + x) / ln) \
+                    .otherwise(F.lit(0.0))
+
+                def with_d(d):
+                    def with_s(s):
+                        def pct(q):
+                            pos = q * (ln - 1)
+                            lo = F.floor(pos).cast("int")
+                            a = F.element_at(s, lo + 1)
+                            b = F.element_at(s, F.ceil(pos).cast("int") + 1)
+                            return a + (pos - lo) * (b - a)
+                        # Per-level residual quantile; with no residual the band collapses.
+                        p_q = F.when(ln > 0, F.transform(lv, pct)).otherwise(
+                            F.transform(lv, lambda q: d))
+
+                        def with_p(p):
+                            def at(h):
+                                k = F.floor((h - 1) / m) + 1
+                                mean = F.element_at(y, n - m + 1 + F.pmod(h - 1, m)) + k * d
+                                root_k = F.sqrt(k.cast("double"))
+                                return F.struct(mean.alias("mean"), F.transform(
+                                    p, lambda pq: mean + root_k * (pq - d)).alias("q"))
+
+                            per_step = F.transform(steps, at)
+                            return F.struct(F.transform(per_step, lambda e: e["mean"]).alias("mean"),
+                                            F.transform(per_step, lambda e: e["q"]).alias("quantiles"))
+                        return let(p_q, with_p)
+                    return let(F.array_sort(r), with_s)
+                return let(drift, with_d)
+            return let(resid, with_r)
+        return let(F.when(n > m0, m0).otherwise(F.lit(1)), with_m)
+
+    result = let(F.size(y), with_n)
+    null_result = F.lit(None).cast(
+        "struct<mean:array<double>,quantiles:array<array<double>>>")
+    return F.when(F.size(y) > 0, result).otherwise(null_result)
+
+
+def seasonal_naive(df: DataFrame, values: str, season: int | Column, horizon: int | Column,
+                   levels: list[float] | None = None,
+                   mean_col: str = "mean", quantiles_col: str = "quantiles") -> DataFrame:
+    """Add ``mean`` (array of H) and ``quantiles`` (H arrays of len(levels))
+    forecast from the context array column ``values``."""
+    fc = "__forecast"
+    out = df.withColumn(fc, naive_forecast(F.col(values), season, horizon, levels))
+    return (out.withColumn(mean_col, F.col(fc + ".mean"))
+            .withColumn(quantiles_col, F.col(fc + ".quantiles")).drop(fc))
 
 
 def explode_forecast(df: DataFrame, keys: list[str], levels: list[float] | None = None,
