@@ -9,8 +9,9 @@ for gaps):
 2. every complete window of L past and H next values is scaled by the mean
    absolute value of its past (1 when 0);
 3. the executors sum X'X and X'Y over all windows (X = scaled past plus a
-   constant 1, Y = scaled next values) in one pass; only these
-   (L+1) x (L+1+H) sums reach the driver, whatever the data size;
+   constant 1, Y = scaled next values, each window weighted by its scale
+   squared so the loss is the unscaled squared error) in one pass; only
+   these (L+1) x (L+1+H) sums reach the driver, whatever the data size;
 4. candidates W = (X'X + lam I)^-1 (X'Y + lam W0) shrink toward a prior W0
    ("repeat the last value", or a base model when fine-tuning). The prior
    itself is the first candidate; the one with the lowest holdout RMSE is
@@ -88,8 +89,11 @@ def _gram_partials(lags: int, horizon: int):
             past = np.stack(pdf["past"].to_numpy())
             fut = np.stack(pdf["future"].to_numpy())
             s = pdf["scale"].to_numpy()[:, None]
-            x = np.hstack([past / s, np.ones((len(pdf), 1))])
-            y = fut / s
+            # Rows are the scaled examples weighted by scale^2, so the fit
+            # minimises the unscaled squared error that holdout RMSE measures:
+            # (z, 1) * s = (past, s) and (future / s) * s = future.
+            x = np.hstack([past, s])
+            y = fut
             xtx += x.T @ x
             xty += x.T @ y
             count += len(pdf)
@@ -150,15 +154,15 @@ def _model_steps(w: np.ndarray, offsets: list[list[float]] | None, levels: list[
     return rows
 
 
-def _steps_column(w: np.ndarray, levels: list[float]):
-    """The model as one literal array of step structs (small: H x (L+1))."""
-    steps = []
-    for row in _model_steps(w, None, levels):
-        steps.append(F.struct(F.lit(row["step"]).alias("step"),
-                              F.array(*[F.lit(x) for x in row["weights"]]).alias("weights"),
-                              F.lit(row["intercept"]).alias("intercept"),
-                              F.array(*[F.lit(0.0) for _ in levels]).alias("offsets")))
-    return F.array(*steps)
+def model_frame(spark, w: np.ndarray, levels: list[float]) -> DataFrame:
+    """The model as a one-row frame of step structs (H x (L+1) numbers),
+    broadcast to the rows it scores."""
+    steps = [(r["step"], r["weights"], r["intercept"], [0.0] * len(levels))
+             for r in _model_steps(w, None, levels)]
+    return spark.createDataFrame(
+        [(steps, w.shape[0] - 1)],
+        "steps array<struct<step:int,weights:array<double>,intercept:double,"
+        "offsets:array<double>>>, lags int")
 
 
 def holdout_frame(train: DataFrame, holdout: DataFrame, lags: int) -> DataFrame:
@@ -171,12 +175,12 @@ def holdout_frame(train: DataFrame, holdout: DataFrame, lags: int) -> DataFrame:
 
 def holdout_errors(frame: DataFrame, w: np.ndarray, levels: list[float]) -> DataFrame:
     """Per item and step: model forecast and actual (non-null actuals only)."""
-    lags = w.shape[0] - 1
-    fc = linear_forecast(F.col("values"), _steps_column(w, levels), F.lit(lags))
-    return (frame.select("item_id", "actual", fc["mean"].alias("mean"))
+    model = F.broadcast(model_frame(frame.sparkSession, w, levels))
+    fc = linear_forecast(F.col("values"), F.col("steps"), F.col("lags"))
+    return (frame.crossJoin(model).select("item_id", "actual", fc["mean"].alias("mean"))
             .select("item_id", "actual", F.posexplode("mean").alias("i", "mean"))
             .select("item_id", (F.col("i") + 1).alias("step"), "mean",
-                    F.col("actual").getItem(F.col("i") + 1).alias("actual"))
+                    F.element_at("actual", F.col("i") + 1).alias("actual"))
             .where(F.col("actual").isNotNull()))
 
 
@@ -186,16 +190,30 @@ def holdout_rmse(frame: DataFrame, w: np.ndarray, levels: list[float]) -> float
     return None if row is None or row["r"] is None else float(row["r"])
 
 
+def _residual_rows(w: np.ndarray):
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            past = np.stack(pdf["past"].to_numpy())
+            fut = np.stack(pdf["future"].to_numpy())
+            s = pdf["scale"].to_numpy()[:, None]
+            z = np.hstack([past / s, np.ones((len(pdf), 1))])
+            res = fut / s - z @ w                      # scaled residuals, rows x H
+            steps = np.tile(np.arange(w.shape[1], dtype=np.int32), len(pdf))
+            yield pd.DataFrame({"i": steps, "r": res.ravel()})
+    return run
+
+
 def residual_offsets(windows: DataFrame, w: np.ndarray, levels: list[float]) -> list[list[float]]:
     """Per step, the ``levels`` percentiles of scaled training residuals
-    (non-decreasing by construction); zeros when there are no windows."""
-    lags = w.shape[0] - 1
+    (non-decreasing by construction); zeros when there are no windows.
+
+    Residuals are computed with numpy per Arrow batch and reduced by a
+    grouped ``percentile_approx``, whose partial sketches are merged after
+    the shuffle."""
     horizon = w.shape[1]
-    z = F.transform("past", lambda v: v / F.col("scale"))
-    fc = linear_forecast(z, _steps_column(w, levels), F.lit(lags))
-    res = (windows.select(F.col("future"), F.col("scale"), fc["mean"].alias("pred"))
-           .select(F.posexplode(F.zip_with(
-               "future", "pred", lambda y, p: y / F.col("scale") - p)).alias("i", "r"))
+    res = (windows.mapInPandas(_residual_rows(w), "i int, r double")
            .groupBy("i").agg(F.percentile_approx("r", levels, 10000).alias("q")).collect())
     out = [[0.0] * len(levels) for _ in range(horizon)]
     for r in res:
@@ -219,6 +237,7 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
     w0 = naive_prior(lags, horizon) if prior is None else prior
     train, holdout = split_and_fill(regular, horizon)
     frame = holdout_frame(train, holdout, lags).cache()
+    # Windows hold L + H values per row: recomputed for each pass, never cached.
     windows = scaled_windows(train, lags, horizon)
 
     tried: list[dict] = []
