@@ -68,3 +68,18 @@ def train_forecaster_from_csv(spark: SparkSession, data_dir: str, model_table: s
     regular = S.regularize(series, S.TEN_MINUTES)
     table = ModelTable(spark, model_table or f"{out}/models")
     return train_model(regular, table, CSV_MODEL, time_limit, report_path=f"{out}/holdout_rmse")
+
+
+# ------------------------------------------------------------------ DuckDB SQL
+# Independent statement of ``export_file_duplicates`` in DuckDB SQL.
+
+DUPLICATE_FILES_SQL = """
+WITH r AS (SELECT export_id, body,
+                  row_number() OVER (PARTITION BY body ORDER BY exported_at, export_id) AS rn,
+                  count(*) OVER (PARTITION BY body) AS copies
+           FROM csv_exports)
+SELECT max(export_id) FILTER (WHERE rn = 1) AS kept_id,
+       list(export_id ORDER BY export_id) FILTER (WHERE rn > 1) AS duplicate_ids,
+       max(copies) AS copies
+FROM r WHERE copies >= 2 GROUP BY body
+"""

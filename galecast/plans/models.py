@@ -204,3 +204,27 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_config(rows: DataFrame) -> dict:
     return json.loads(rows.first()["config"])
+
+
+def predict_with_external_model(spark: SparkSession, data_dir: str, loader=None,
+                                model_key: str | None = None) -> DataFrame:
+    """Forecast every item with a user-supplied pretrained forecaster.
+
+    ``loader`` returns the model on each worker (see
+    ``galecast.operators.external``); by default it is a one-layer network
+    built from the latest stored 'base-10min' model. Contexts are the last
+    512 filled 10-minute values, left-padded for fixed-size batches.
+    """
+    from galecast.operators.external import LinearNetLoader, predict_with_loader, with_timestamps
+    if loader is None:
+        model = select_model(tables.stored_models(spark, data_dir), BASE_MODEL)
+        rows = [r.asDict() for r in model.select("step", "weights", "intercept", "offsets").collect()]
+        levels = list(model.first()["levels"])
+        loader = LinearNetLoader(rows)
+        model_key = model_key or f"{BASE_MODEL}:{model.first()['version']}"
+    else:
+        levels = [round(0.1 * i, 1) for i in range(1, 10)]
+        model_key = model_key or repr(loader)
+    ctx = model_context(spark, data_dir, 512)
+    fc = predict_with_loader(ctx, loader, model_key, HORIZON, levels, context_length=512)
+    return with_timestamps(fc, S.TEN_MINUTES)

@@ -91,3 +91,32 @@ def monthly_energy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     out = fc.select("item_id", "last_idx", F.inline(rows))
     return out.select("item_id", "step", month_text(F.col("last_idx") + F.col("step")).alias("month"),
                       "level", "value", "mean")
+
+
+# ------------------------------------------------------------------ DuckDB SQL
+# Independent statements of what the jobs above return, in DuckDB SQL.
+
+LATEST_REPORTS_SQL = """
+SELECT turbine_id, month, energy_mwh, count(*) OVER (PARTITION BY turbine_id, month) AS reports,
+       reported_on
+FROM monthly_energy
+QUALIFY row_number() OVER (PARTITION BY turbine_id, month
+                           ORDER BY reported_on DESC, energy_mwh DESC NULLS LAST) = 1
+"""
+
+MONTHLY_GAPS_SQL = f"""
+WITH l AS (SELECT turbine_id, month, energy_mwh,
+                  CAST(month[1:4] AS INTEGER) * 12 + CAST(month[6:7] AS INTEGER) - 1 AS idx
+           FROM ({LATEST_REPORTS_SQL})),
+b AS (SELECT turbine_id, min(idx) AS a, max(idx) AS z, count(*) AS present,
+             count(*) - count(energy_mwh) AS null_values FROM l GROUP BY 1),
+m AS (SELECT turbine_id, unnest(generate_series(a, z)) AS idx FROM b),
+miss AS (SELECT m.turbine_id,
+                list(printf('%04d-%02d', m.idx // 12, m.idx % 12 + 1) ORDER BY m.idx) AS missing
+         FROM m ANTI JOIN l USING (turbine_id, idx) GROUP BY 1)
+SELECT b.turbine_id, printf('%04d-%02d', a // 12, a % 12 + 1) AS first_month,
+       printf('%04d-%02d', z // 12, z % 12 + 1) AS last_month, (z - a + 1)::BIGINT AS expected,
+       present::BIGINT AS present, null_values::BIGINT AS null_values,
+       coalesce(miss.missing, []::VARCHAR[]) AS missing
+FROM b LEFT JOIN miss USING (turbine_id)
+"""

@@ -208,3 +208,138 @@ def upsert_series_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     store.merge(readings.where(F.col("received_at") < cut))
     return store.merge(readings.where(F.col("received_at") >= cut))
 
+
+
+# ------------------------------------------------------------------ DuckDB SQL
+# Independent statements of what the jobs above return, in DuckDB SQL over the
+# input tables registered as views by name; the tests compare both.
+
+WALL_CLOCK_RE = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(Z|[+-]\d{2}:\d{2})?$"
+PARSED_TIME_SQL = (f"TRY_CAST(regexp_extract(trim(ts_text), '{WALL_CLOCK_RE}', 1) || ' ' || "
+                   f"regexp_extract(trim(ts_text), '{WALL_CLOCK_RE}', 2) AS TIMESTAMP)")
+VALID_TIME_SQL = f"(regexp_matches(trim(ts_text), '{WALL_CLOCK_RE}') AND {PARSED_TIME_SQL} IS NOT NULL)"
+
+SERIES_SQL = f"""
+SELECT item_id, ts AS timestamp, target FROM (
+  SELECT upper(regexp_replace(turbine_id, '^\\s+|\\s+$', '', 'g')) AS item_id,
+         {PARSED_TIME_SQL} AS ts,
+         CASE WHEN isnan(active_power) OR active_power IN (99999, -99999) THEN NULL
+              ELSE active_power END AS target,
+         received_at, reading_id
+  FROM scada_readings WHERE {VALID_TIME_SQL}
+) QUALIFY row_number() OVER (PARTITION BY item_id, ts ORDER BY received_at DESC, reading_id DESC) = 1
+"""
+
+REGULAR_10MIN_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+b AS (SELECT item_id, time_bucket(INTERVAL '10 minutes', timestamp) AS timestamp,
+             avg(target) AS target FROM s GROUP BY 1, 2),
+g AS (SELECT item_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL '10 minutes'))
+             AS timestamp FROM b GROUP BY 1)
+SELECT g.item_id, g.timestamp, b.target FROM g LEFT JOIN b USING (item_id, timestamp)
+"""
+
+DEDUPED_READINGS_SQL = "SELECT DISTINCT ON (reading_id) * FROM scada_readings"
+
+QUARANTINED_READINGS_SQL = f"""
+SELECT reading_id, turbine_id, ts_text, reason FROM (
+  SELECT reading_id, turbine_id, ts_text,
+         CASE WHEN ts_text IS NULL OR NOT {VALID_TIME_SQL} THEN 'bad_time'
+              WHEN isnan(active_power) THEN 'nan_power'
+              WHEN active_power IN (99999, -99999) THEN 'sentinel_power' END AS reason
+  FROM ({DEDUPED_READINGS_SQL})
+) WHERE reason IS NOT NULL
+"""
+
+FREQUENCY_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+g AS (SELECT item_id, epoch(timestamp) - epoch(lag(timestamp) OVER (PARTITION BY item_id ORDER BY timestamp))
+             AS gap FROM s),
+c AS (SELECT item_id, gap::BIGINT AS gap, count(*) AS n FROM g WHERE gap IS NOT NULL GROUP BY 1, 2),
+st AS (SELECT item_id, gap AS step FROM c
+       QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY n DESC, gap) = 1),
+irr AS (SELECT c.item_id, bool_or(c.gap % st.step <> 0) AS irregular FROM c JOIN st USING (item_id) GROUP BY 1),
+p AS (SELECT item_id, count(*) AS n_points FROM s GROUP BY 1)
+SELECT p.item_id, p.n_points, st.step AS step_seconds, coalesce(irr.irregular, false) AS irregular
+FROM p LEFT JOIN st USING (item_id) LEFT JOIN irr USING (item_id)
+"""
+
+FILLED_FORWARD_SQL = f"""
+WITH r AS ({REGULAR_10MIN_SQL})
+SELECT item_id, timestamp,
+       coalesce(target,
+                last_value(target IGNORE NULLS) OVER (PARTITION BY item_id ORDER BY timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(target IGNORE NULLS) OVER (PARTITION BY item_id ORDER BY timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS target
+FROM r
+"""
+
+FILLED_ZERO_SQL = f"SELECT item_id, timestamp, coalesce(target, 0.0) AS target FROM ({REGULAR_10MIN_SQL})"
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT item_id, timestamp, target,
+       CASE WHEN row_number() OVER (PARTITION BY item_id ORDER BY timestamp DESC) <= 24
+            THEN 'holdout' ELSE 'train' END AS split
+FROM ({REGULAR_10MIN_SQL})
+"""
+
+CONTEXT_512_SQL = f"""
+SELECT item_id, max(timestamp) AS last_timestamp, list(target ORDER BY timestamp) AS "values"
+FROM (SELECT * FROM ({FILLED_FORWARD_SQL})
+      QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY timestamp DESC) <= 512)
+GROUP BY item_id
+"""
+
+SERIES_PROFILE_SQL = f"""
+SELECT item_id, count(*) AS n_points, count(*) - count(target) AS n_null,
+       min(timestamp) AS first_timestamp, max(timestamp) AS last_timestamp,
+       min(target) AS min_target, max(target) AS max_target, avg(target) AS mean_target
+FROM ({SERIES_SQL}) GROUP BY item_id
+"""
+
+GAP_RUNS_SQL = f"""
+WITH n AS (SELECT item_id, timestamp,
+                  (epoch(timestamp) / 600)::BIGINT
+                  - row_number() OVER (PARTITION BY item_id ORDER BY timestamp) AS run
+           FROM ({REGULAR_10MIN_SQL}) WHERE target IS NULL)
+SELECT item_id, min(timestamp) AS gap_start, max(timestamp) AS gap_end, count(*) AS buckets
+FROM n GROUP BY item_id, run
+"""
+
+DAILY_COMPLETENESS_SQL = f"""
+SELECT item_id, CAST(timestamp AS DATE) AS day, count(*) AS buckets, count(target) AS filled,
+       count(target) / count(*) AS share
+FROM ({REGULAR_10MIN_SQL}) GROUP BY 1, 2
+"""
+
+LATE_READINGS_SQL = f"""
+WITH d AS ({DEDUPED_READINGS_SQL}),
+z AS (SELECT upper(regexp_replace(turbine_id, '^\\s+|\\s+$', '', 'g')) AS item_id,
+             {PARSED_TIME_SQL} AS wall,
+             regexp_extract(trim(ts_text), '{WALL_CLOCK_RE}', 3) AS zone, received_at
+      FROM d WHERE {VALID_TIME_SQL}),
+o AS (SELECT item_id, wall, received_at,
+             CASE WHEN zone = 'Z' THEN 0
+                  ELSE (CASE WHEN zone[1] = '-' THEN -1 ELSE 1 END)
+                       * (CAST(zone[2:3] AS INTEGER) * 3600 + CAST(zone[5:6] AS INTEGER) * 60) END AS off
+      FROM z WHERE zone <> '')
+SELECT item_id, CAST(wall AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE epoch(received_at) - (epoch(wall) - off) > 3600) AS late,
+       max(epoch(received_at) - (epoch(wall) - off))::BIGINT AS max_delay_seconds
+FROM o GROUP BY 1, 2
+"""
+
+COLLISIONS_SQL = f"""
+WITH d AS ({DEDUPED_READINGS_SQL}),
+k AS (SELECT upper(regexp_replace(turbine_id, '^\\s+|\\s+$', '', 'g')) AS item_id,
+             {PARSED_TIME_SQL} AS timestamp,
+             regexp_extract(trim(ts_text), '{WALL_CLOCK_RE}', 3) AS zone, received_at, reading_id
+      FROM d WHERE {VALID_TIME_SQL}),
+a AS (SELECT item_id, timestamp, count(*) AS readings, count(DISTINCT zone) AS offsets
+      FROM k GROUP BY 1, 2 HAVING count(*) >= 2),
+w AS (SELECT item_id, timestamp, reading_id AS winner FROM k
+      QUALIFY row_number() OVER (PARTITION BY item_id, timestamp
+                                 ORDER BY received_at DESC, reading_id DESC) = 1)
+SELECT a.item_id, a.timestamp, a.readings, a.offsets, w.winner FROM a JOIN w USING (item_id, timestamp)
+"""

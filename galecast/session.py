@@ -49,3 +49,41 @@ def checkpoint_root(spark: SparkSession) -> str:
 def shared_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique sub-folder of the shared folder for one job's output."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that pickle objects of this package into tasks (model loaders for
+    ``mapInPandas``) need the code on every executor. The package is zipped
+    into the shared folder and registered with ``addPyFile``; a deployment
+    that installs the package on its executors can skip this.
+    """
+    import hashlib
+    import os
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    files = []
+    for root, _, names in os.walk(pkg):
+        for n in sorted(names):
+            if n.endswith(".py"):
+                files.append(os.path.join(root, n))
+    digest = hashlib.sha1()
+    for f in sorted(files):
+        with open(f, "rb") as fh:
+            digest.update(fh.read())
+    target = f"{checkpoint_root(spark)}/galecast-{digest.hexdigest()[:12]}.zip"
+    local = target[len("file:"):] if target.startswith("file:") else target
+    if "://" not in local and not os.path.exists(local):
+        with zipfile.ZipFile(local, "w") as zf:
+            for f in files:
+                zf.write(f, os.path.relpath(f, os.path.dirname(pkg)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)
