@@ -60,6 +60,13 @@ def naive_forecast(y: Column, season: int | Column, horizon: int | Column,
     ``transform`` over a batch of series.
     """
     levels = NINE_LEVELS if levels is None else levels
+    # The context is bound once: it may be an expression (a slice of a
+    # longer array) that must not be re-evaluated at every element access.
+    return let(y, lambda bound: _naive_forecast(bound, season, horizon, levels))
+
+
+def _naive_forecast(y: Column, season: int | Column, horizon: int | Column,
+                    levels: list[float]) -> Column:
     lv = _lit_levels(levels)
     m0 = _as_col(season)
     steps = F.sequence(F.lit(1), _as_col(horizon))
@@ -106,10 +113,9 @@ def naive_forecast(y: Column, season: int | Column, horizon: int | Column,
             return let(resid, with_r)
         return let(F.when(n > m0, m0).otherwise(F.lit(1)), with_m)
 
-    result = let(F.size(y), with_n)
     null_result = F.lit(None).cast(
         "struct<mean:array<double>,quantiles:array<array<double>>>")
-    return F.when(F.size(y) > 0, result).otherwise(null_result)
+    return F.when(F.size(y) > 0, let(F.size(y), with_n)).otherwise(null_result)
 
 
 def seasonal_naive(df: DataFrame, values: str, season: int | Column, horizon: int | Column,

@@ -28,7 +28,6 @@ import time
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +35,7 @@ from pyspark.sql import types as T
 from galecast.functions.forecaster import NINE_LEVELS
 from galecast.functions.linear import linear_forecast
 from galecast.operators import series as S
+from galecast.session import ship_package
 
 
 @dataclass
@@ -76,42 +76,100 @@ def scaled_windows(train: DataFrame, lags: int, horizon: int) -> DataFrame:
     return win.withColumn("scale", S.mean_abs_scale("past"))
 
 
-def _gram_partials(lags: int, horizon: int):
+CHUNK_ROWS = 4096
+
+
+def series_chunks(train: DataFrame, lags: int, horizon: int, chunk: int = CHUNK_ROWS) -> DataFrame:
+    """Each item's filled train series cut into bounded, overlapping chunks.
+
+    Chunk k owns the windows ending at rows kC+1..(k+1)C and holds rows
+    kC+1-(L-1) .. (k+1)C+H, so every window lies inside its owner's chunk.
+    A row belongs to at most three chunks; no chunk exceeds C+L+H-1 values,
+    however long the item's history is.
+    Output: item_id, chunk, n (item rows), start (first row number), values.
+    """
+    w = Window.partitionBy("item_id").orderBy("timestamp")
+    ranked = train.select(
+        "item_id", "target", F.row_number().over(w).alias("rn"),
+        F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
+                                             Window.unboundedFollowing)).alias("n"))
+    k = F.floor((F.col("rn") - 1) / chunk)
+    member = F.filter(F.array(
+        k,
+        F.when(F.col("rn") > (k + 1) * chunk - (lags - 1), k + 1),
+        F.when((k > 0) & (F.col("rn") <= k * chunk + horizon), k - 1)), lambda x: x.isNotNull())
+    rows = ranked.select("item_id", "n", "rn", "target", F.explode(member).alias("chunk"))
+    packed = rows.groupBy("item_id", "chunk").agg(
+        F.first("n").alias("n"), F.min("rn").alias("start"),
+        F.sort_array(F.collect_list(F.struct("rn", "target"))).alias("pts"))
+    return packed.select("item_id", "chunk", "n", "start",
+                         F.transform("pts", lambda p: p["target"]).alias("values"))
+
+
+def _chunk_windows(batch, lags: int, horizon: int, chunk: int):
+    """Yield (past, future) matrices of the complete windows each chunk owns."""
+    from numpy.lib.stride_tricks import sliding_window_view
+    values = batch.column("values")
+    offsets = values.offsets.to_numpy()
+    flat = values.values.to_numpy(zero_copy_only=False).astype(np.float64)
+    ks = batch.column("chunk").to_numpy()
+    ns = batch.column("n").to_numpy()
+    starts = batch.column("start").to_numpy()
+    width = lags + horizon
+    for i in range(batch.num_rows):
+        vals = flat[offsets[i]:offsets[i + 1]]
+        k, n, start = int(ks[i]), int(ns[i]), int(starts[i])
+        lo = max(k * chunk + 1, lags)
+        hi = min((k + 1) * chunk, n - horizon)
+        if lo > hi or len(vals) < width:
+            continue
+        view = sliding_window_view(vals, width)      # row j covers rows start+j .. start+j+L+H-1
+        block = view[lo - lags + 1 - start: hi - lags + 2 - start]
+        block = block[~np.isnan(block).any(axis=1)]
+        if len(block):
+            yield block[:, :lags], block[:, lags:]
+
+
+def _scale(past: np.ndarray) -> np.ndarray:
+    s = np.abs(past).mean(axis=1, keepdims=True)
+    return np.where(s == 0, 1.0, s)
+
+
+def _gram_partials(lags: int, horizon: int, chunk: int):
     p = lags + 1
 
     def run(batches):
+        import pyarrow as pa
         xtx = np.zeros((p, p))
         xty = np.zeros((p, horizon))
         count = 0
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            past = np.stack(pdf["past"].to_numpy())
-            fut = np.stack(pdf["future"].to_numpy())
-            s = pdf["scale"].to_numpy()[:, None]
-            # Rows are the scaled examples weighted by scale^2, so the fit
-            # minimises the unscaled squared error that holdout RMSE measures:
-            # (z, 1) * s = (past, s) and (future / s) * s = future.
-            x = np.hstack([past, s])
-            y = fut
-            xtx += x.T @ x
-            xty += x.T @ y
-            count += len(pdf)
+        for batch in batches:
+            for past, fut in _chunk_windows(batch, lags, horizon, chunk):
+                s = _scale(past)
+                # Rows are the scaled examples weighted by scale^2, so the fit
+                # minimises the unscaled squared error that holdout RMSE measures:
+                # (z, 1) * s = (past, s) and (future / s) * s = future.
+                x = np.hstack([past, s])
+                xtx += x.T @ x
+                xty += x.T @ fut
+                count += len(past)
         flat = np.concatenate([xtx.ravel(), xty.ravel(), [float(count)]])
-        yield pd.DataFrame({"part": [flat]})
+        yield pa.RecordBatch.from_pydict({"part": [flat.tolist()]})
     return run
 
 
-def gram_sums(windows: DataFrame, lags: int, horizon: int) -> tuple[np.ndarray, np.ndarray, int]:
+def gram_sums(chunks: DataFrame, lags: int, horizon: int,
+              chunk: int = CHUNK_ROWS) -> tuple[np.ndarray, np.ndarray, int]:
     """X'X, X'Y and the example count, summed on the executors.
 
-    Each task reduces its windows to one vector with numpy; the vectors are
-    then summed position-wise by a grouped aggregate, so the driver receives
-    (L+1)(L+1+H)+1 numbers.
+    Each task forms its chunks' windows with numpy and reduces them to one
+    vector; the vectors are summed position-wise by a grouped aggregate, so
+    the driver receives (L+1)(L+1+H)+1 numbers.
     """
     p = lags + 1
+    ship_package(chunks.sparkSession)
     schema = T.StructType([T.StructField("part", T.ArrayType(T.DoubleType()))])
-    parts = windows.mapInPandas(_gram_partials(lags, horizon), schema)
+    parts = chunks.mapInArrow(_gram_partials(lags, horizon, chunk), schema)
     summed = (parts.select(F.posexplode("part").alias("i", "v"))
               .groupBy("i").agg(F.sum("v").alias("v")).collect())
     vec = np.zeros(p * p + p * horizon + 1)
@@ -190,30 +248,32 @@ def holdout_rmse(frame: DataFrame, w: np.ndarray, levels: list[float]) -> float
     return None if row is None or row["r"] is None else float(row["r"])
 
 
-def _residual_rows(w: np.ndarray):
+def _residual_rows(w: np.ndarray, chunk: int):
+    lags, horizon = w.shape[0] - 1, w.shape[1]
+
     def run(batches):
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            past = np.stack(pdf["past"].to_numpy())
-            fut = np.stack(pdf["future"].to_numpy())
-            s = pdf["scale"].to_numpy()[:, None]
-            z = np.hstack([past / s, np.ones((len(pdf), 1))])
-            res = fut / s - z @ w                      # scaled residuals, rows x H
-            steps = np.tile(np.arange(w.shape[1], dtype=np.int32), len(pdf))
-            yield pd.DataFrame({"i": steps, "r": res.ravel()})
+        import pyarrow as pa
+        for batch in batches:
+            for past, fut in _chunk_windows(batch, lags, horizon, chunk):
+                s = _scale(past)
+                z = np.hstack([past / s, np.ones((len(past), 1))])
+                res = fut / s - z @ w                      # scaled residuals, rows x H
+                steps = np.tile(np.arange(horizon, dtype=np.int32), len(past))
+                yield pa.RecordBatch.from_pydict({"i": pa.array(steps, pa.int32()),
+                                                  "r": pa.array(res.ravel(), pa.float64())})
     return run
 
 
-def residual_offsets(windows: DataFrame, w: np.ndarray, levels: list[float]) -> list[list[float]]:
+def residual_offsets(chunks: DataFrame, w: np.ndarray, levels: list[float],
+                     chunk: int = CHUNK_ROWS) -> list[list[float]]:
     """Per step, the ``levels`` percentiles of scaled training residuals
     (non-decreasing by construction); zeros when there are no windows.
 
-    Residuals are computed with numpy per Arrow batch and reduced by a
-    grouped ``percentile_approx``, whose partial sketches are merged after
-    the shuffle."""
+    Residuals are computed with numpy per chunk and reduced by a grouped
+    ``percentile_approx``, whose partial sketches merge after the shuffle."""
     horizon = w.shape[1]
-    res = (windows.mapInPandas(_residual_rows(w), "i int, r double")
+    ship_package(chunks.sparkSession)
+    res = (chunks.mapInArrow(_residual_rows(w, chunk), "i int, r double")
            .groupBy("i").agg(F.percentile_approx("r", levels, 10000).alias("q")).collect())
     out = [[0.0] * len(levels) for _ in range(horizon)]
     for r in res:
@@ -237,8 +297,9 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
     w0 = naive_prior(lags, horizon) if prior is None else prior
     train, holdout = split_and_fill(regular, horizon)
     frame = holdout_frame(train, holdout, lags).cache()
-    # Windows hold L + H values per row: recomputed for each pass, never cached.
-    windows = scaled_windows(train, lags, horizon)
+    # Chunks hold the filled series once (plus small overlaps); windows are
+    # formed inside each task and never materialised as rows.
+    windows = series_chunks(train, lags, horizon)
 
     tried: list[dict] = []
     best_w, best_rmse, best_lam = w0, holdout_rmse(frame, w0, levels), None

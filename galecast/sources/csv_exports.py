@@ -45,14 +45,16 @@ def number(text: F.Column) -> F.Column:
 def file_lines(exports: DataFrame) -> DataFrame:
     """One row per non-empty data line with its file's header and line number.
 
-    The header is taken from the file's own row before exploding, so lines
-    never need to be joined back to their file.
+    The body is split and the header parsed once per file, in a projection
+    below the explode; lines carry the small header array, never the body.
     """
     arr = F.split(F.col("body"), "\n")
-    header = F.split(F.regexp_replace(F.element_at(arr, 1), "\r$", ""), ",", -1)
-    lines = exports.select(
-        "export_id", "turbine_id", "file_name", "exported_at", header.alias("header"),
-        F.posexplode(arr).alias("pos", "line"))
+    header = F.transform(
+        F.split(F.regexp_replace(F.element_at(arr, 1), "\r$", ""), ",", -1), lambda h: F.trim(h))
+    files = exports.select("export_id", "turbine_id", "file_name", "exported_at",
+                           header.alias("header"), arr.alias("__lines"))
+    lines = files.select("export_id", "turbine_id", "file_name", "exported_at", "header",
+                         F.posexplode("__lines").alias("pos", "line"))
     lines = lines.withColumn("line", F.regexp_replace("line", "\r$", ""))
     data = lines.where((F.col("pos") > 0) & (F.length("line") > 0))
     return data.withColumn("line_number", (F.col("pos") + 1).cast("int"))
@@ -67,8 +69,7 @@ def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     lines = file_lines(exports)
     fields = F.split("line", ",", -1)
-    lines = lines.withColumn("fields", fields).withColumn(
-        "header", F.transform("header", lambda h: F.trim(h)))
+    lines = lines.withColumn("fields", fields)
     ok_count = F.size("fields") == F.size("header")
 
     def cell(name: str) -> F.Column:
