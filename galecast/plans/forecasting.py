@@ -91,6 +91,20 @@ def daily_energy(series: DataFrame) -> DataFrame:
             .where(F.col("hours") == 24).drop("hours"))
 
 
+def capacity_factor_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy of each turbine against what its rated power could make.
+
+    Complete days of the filled hourly series (as ``daily_energy_forecast``
+    uses them); turbines match ``turbines.turbine_id`` exactly and items
+    without a match are left out. capacity_factor = energy / (rated_kw * 24 h).
+    """
+    days = daily_energy(series_from(spark, data_dir))
+    rated = tables.turbines(spark, data_dir).select(F.col("turbine_id").alias("item_id"), "rated_kw")
+    return (days.join(rated, "item_id")
+            .select("item_id", "day", F.col("target").alias("energy_mwh"), "rated_kw",
+                    (F.col("target") / (F.col("rated_kw") * 24 / 1000.0)).alias("capacity_factor")))
+
+
 def daily_energy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     days = daily_energy(series_from(spark, data_dir)).withColumn(
         "timestamp", F.col("day").cast("timestamp_ntz")).drop("day")
@@ -284,3 +298,75 @@ def approx_interval_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("item_id", "step", F.timestamp_add("SECOND", F.col("step") * S.HOUR,
                                                          F.col("last_timestamp")).alias("timestamp"),
                       "mean", "low", "median", "high")
+
+
+# ------------------------------------------------------------------ DuckDB SQL
+# Independent statement of ``capacity_factor_daily`` in DuckDB SQL.
+
+from galecast.plans.preparation import SERIES_SQL  # noqa: E402
+
+CAPACITY_FACTOR_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+b AS (SELECT item_id, time_bucket(INTERVAL '1 hour', timestamp) AS timestamp, avg(target) AS target
+      FROM s GROUP BY 1, 2),
+g AS (SELECT item_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL '1 hour'))
+             AS timestamp FROM b GROUP BY 1),
+f AS (SELECT g.item_id, g.timestamp,
+             coalesce(b.target,
+                      last_value(b.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                      first_value(b.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS target
+      FROM g LEFT JOIN b USING (item_id, timestamp)),
+d AS (SELECT item_id, CAST(timestamp AS DATE) AS day, sum(target) / 1000.0 AS energy_mwh
+      FROM f GROUP BY 1, 2 HAVING count(*) = 24)
+SELECT d.item_id, d.day, d.energy_mwh, t.rated_kw, d.energy_mwh / (t.rated_kw * 24 / 1000.0) AS capacity_factor
+FROM d JOIN turbines t ON t.turbine_id = d.item_id
+"""
+
+
+def _filled_grid_sql(step: str) -> str:
+    """Filled regular grid of the series at ``step`` (a DuckDB interval), as SQL."""
+    return f"""
+WITH s AS ({SERIES_SQL}),
+b AS (SELECT item_id, time_bucket(INTERVAL '{step}', timestamp) AS timestamp, avg(target) AS target
+      FROM s GROUP BY 1, 2),
+g AS (SELECT item_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL '{step}'))
+             AS timestamp FROM b GROUP BY 1)
+SELECT g.item_id, g.timestamp,
+       coalesce(b.target,
+                last_value(b.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(b.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS target
+FROM g LEFT JOIN b USING (item_id, timestamp)
+"""
+
+
+def _interval_sql(step: str, season: int, horizon: int, context: int) -> str:
+    """The training-free 80% interval forecast, stated in DuckDB SQL."""
+    return f"""
+WITH f AS ({_filled_grid_sql(step)}),
+c AS (SELECT item_id, max(timestamp) AS last_ts, list(target ORDER BY timestamp) AS y
+      FROM (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY timestamp DESC)
+            <= {context})
+      GROUP BY item_id),
+p AS (SELECT *, len(y) AS n, CASE WHEN len(y) > {season} THEN {season} ELSE 1 END AS m FROM c),
+r AS (SELECT *, CASE WHEN n > m THEN list_transform(range(m + 1, n + 1), lambda t: y[t] - y[t - m])
+                     ELSE []::DOUBLE[] END AS r FROM p),
+q AS (SELECT *, coalesce(list_avg(r), 0.0) AS d,
+             list_aggregate(r, 'quantile_cont', 0.1) AS p1,
+             list_aggregate(r, 'quantile_cont', 0.5) AS p5,
+             list_aggregate(r, 'quantile_cont', 0.9) AS p9 FROM r),
+h AS (SELECT *, unnest(range(1, {horizon} + 1)) AS step FROM q),
+k AS (SELECT *, (step - 1) // m + 1 AS k, y[n - m + 1 + (step - 1) % m] + ((step - 1) // m + 1) * d AS mean
+      FROM h)
+SELECT item_id, CAST(step AS INTEGER) AS step, last_ts + step * INTERVAL '{step}' AS timestamp,
+       mean + sqrt(k) * (coalesce(p1, d) - d) AS low,
+       mean + sqrt(k) * (coalesce(p5, d) - d) AS median,
+       mean + sqrt(k) * (coalesce(p9, d) - d) AS high
+FROM k
+"""
+
+
+HOURLY_INTERVAL_SQL = _interval_sql("1 hour", 24, 24, 512)

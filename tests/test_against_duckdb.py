@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_frame
-from galecast.plans import exports, monthly, preparation as prep
+from galecast.plans import exports, forecasting, monthly, preparation as prep
 
 CASES = [
     ("prepare_training_series", prep.prepare_training_series, prep.SERIES_SQL),
@@ -25,6 +25,8 @@ CASES = [
     ("latest_monthly_energy", monthly.latest_monthly_energy, monthly.LATEST_REPORTS_SQL),
     ("monthly_gap_report", monthly.monthly_gap_report, monthly.MONTHLY_GAPS_SQL),
     ("export_file_duplicates", exports.export_file_duplicates, exports.DUPLICATE_FILES_SQL),
+    ("capacity_factor_daily", forecasting.capacity_factor_daily, forecasting.CAPACITY_FACTOR_SQL),
+    ("hourly_power_interval", forecasting.hourly_power_interval, forecasting.HOURLY_INTERVAL_SQL),
 ]
 
 
