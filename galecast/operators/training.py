@@ -31,6 +31,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
 
 from galecast.functions.forecaster import NINE_LEVELS
 from galecast.functions.linear import linear_forecast
@@ -284,7 +285,8 @@ def residual_offsets(chunks: DataFrame, w: np.ndarray, levels: list[float],
 def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon: int = 24,
                    prior: np.ndarray | None = None, levels: list[float] | None = None,
                    time_limit: float = 100.0, step_seconds: int = S.TEN_MINUTES,
-                   extra_config: dict | None = None) -> FitResult:
+                   extra_config: dict | None = None,
+                   report_path: str | None = None) -> FitResult:
     """Fit the shared linear forecaster on a regular series table.
 
     ``prior`` is the model to shrink toward ((L+1) x H, intercept last);
@@ -298,8 +300,9 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
     train, holdout = split_and_fill(regular, horizon)
     frame = holdout_frame(train, holdout, lags).cache()
     # Chunks hold the filled series once (plus small overlaps); windows are
-    # formed inside each task and never materialised as rows.
-    windows = series_chunks(train, lags, horizon)
+    # formed inside each task and never materialised as rows. They feed two
+    # passes (Gram sums, residuals), so they are kept, spilling to disk.
+    windows = series_chunks(train, lags, horizon).persist(StorageLevel.MEMORY_AND_DISK)
 
     tried: list[dict] = []
     best_w, best_rmse, best_lam = w0, holdout_rmse(frame, w0, levels), None
@@ -319,7 +322,14 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
                 best_w, best_rmse, best_lam = w, rmse, lam
     offsets = residual_offsets(windows, best_w, levels) if n_examples else \
         [[0.0] * len(levels) for _ in range(horizon)]
+    if report_path:
+        # Holdout RMSE of the chosen model per series, and overall (item_id null).
+        err = F.col("mean") - F.col("actual")
+        (holdout_errors(frame, best_w, levels).rollup("item_id")
+         .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
+         .write.mode("overwrite").parquet(report_path))
     frame.unpersist()
+    windows.unpersist()
     config = {"lags": lags, "prediction_length": horizon, "levels": levels,
               "scaling": "mean_abs", "step_seconds": step_seconds, "target": "ActivePower",
               "lambda": best_lam, "holdout_rmse": best_rmse, "examples": n_examples,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galecast.functions.linear import linear_forecast, pack_model
 from galecast.operators import series as S
 from galecast.operators.models import ModelTable, select_model
-from galecast.operators.training import (FitResult, fit_forecaster, holdout_errors, holdout_frame,
+from galecast.operators.training import (fit_forecaster, holdout_errors, holdout_frame,
                                          prior_from_model, split_and_fill)
 from galecast.plans.preparation import regular_10min, series_from
 from galecast.session import shared_folder
@@ -86,15 +86,6 @@ def seeded_model_table(spark: SparkSession, data_dir: str) -> ModelTable:
     return table
 
 
-def _report(fit: FitResult, regular: DataFrame, path: str) -> None:
-    """Holdout RMSE per series and overall for the chosen model."""
-    train, holdout = split_and_fill(regular, HORIZON)
-    errs = holdout_errors(holdout_frame(train, holdout, LAGS), fit.weights, [0.5])
-    err = F.col("mean") - F.col("actual")
-    (errs.rollup("item_id").agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
-     .write.mode("overwrite").parquet(path))
-
-
 def train_model(regular: DataFrame, table: ModelTable, model_id: str, time_limit: float,
                 report_path: str | None = None, prior_model: DataFrame | None = None,
                 extra_config: dict | None = None) -> DataFrame:
@@ -106,9 +97,8 @@ def train_model(regular: DataFrame, table: ModelTable, model_id: str, time_limit
         prior = prior_from_model(rows, LAGS, HORIZON)
         levels = list(rows[0]["levels"])
     fit = fit_forecaster(regular, model_id, LAGS, HORIZON, prior=prior, levels=levels,
-                         time_limit=time_limit, extra_config=extra_config)
-    if report_path:
-        _report(fit, regular, report_path)
+                         time_limit=time_limit, extra_config=extra_config,
+                         report_path=report_path)
     version = table.save(fit.model, model_id)
     return table.load(model_id, version)
 
