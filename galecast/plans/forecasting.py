@@ -370,3 +370,34 @@ FROM k
 
 
 HOURLY_INTERVAL_SQL = _interval_sql("1 hour", 24, 24, 512)
+
+
+def _quantile_forecast_sql(step: str, season: int, horizon: int, context: int,
+                           levels: list[float]) -> str:
+    """The training-free forecast at several levels, stated in DuckDB SQL:
+    item_id, step, timestamp, level, value, mean."""
+    lv = ", ".join(str(q) for q in levels)
+    return f"""
+WITH f AS ({_filled_grid_sql(step)}),
+c AS (SELECT item_id, max(timestamp) AS last_ts, list(target ORDER BY timestamp) AS y
+      FROM (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY timestamp DESC)
+            <= {context})
+      GROUP BY item_id),
+p AS (SELECT *, len(y) AS n, CASE WHEN len(y) > {season} THEN {season} ELSE 1 END AS m FROM c),
+r AS (SELECT *, CASE WHEN n > m THEN list_transform(range(m + 1, n + 1), lambda t: y[t] - y[t - m])
+                     ELSE []::DOUBLE[] END AS r FROM p),
+q AS (SELECT *, coalesce(list_avg(r), 0.0) AS d,
+             CASE WHEN len(r) > 0 THEN list_aggregate(r, 'quantile_cont', [{lv}]) END AS pq FROM r),
+h AS (SELECT *, unnest(range(1, {horizon} + 1)) AS step FROM q),
+k AS (SELECT *, (step - 1) // m + 1 AS k, y[n - m + 1 + (step - 1) % m] + ((step - 1) // m + 1) * d AS mean
+      FROM h),
+l AS (SELECT *, unnest(range(1, {len(levels)} + 1)) AS j FROM k)
+SELECT item_id, CAST(step AS INTEGER) AS step, last_ts + step * INTERVAL '{step}' AS timestamp,
+       [{lv}][j] AS level, mean + sqrt(k) * (coalesce(pq[j], d) - d) AS value, mean
+FROM l
+"""
+
+
+NINE_LEVELS_10MIN_SQL = _quantile_forecast_sql("10 minutes", 144, 24, 512, NINE_LEVELS)
+PREDICT_QUANTILES_SQL = f"SELECT item_id, step, level, value FROM ({NINE_LEVELS_10MIN_SQL})"
+PREDICT_MEAN_SQL = f"SELECT DISTINCT item_id, step, mean FROM ({NINE_LEVELS_10MIN_SQL})"

@@ -114,3 +114,53 @@ def score_requests_with_model(spark: SparkSession, data_dir: str,
                               model_id: str = BASE_MODEL) -> DataFrame:
     model = select_model(tables.stored_models(spark, data_dir), model_id).cache()
     return score_with_model(distinct_requests(spark, data_dir), model)
+
+
+# ------------------------------------------------------------------ DuckDB SQL
+# Independent statement of ``validate_requests`` with DuckDB's JSON functions.
+
+REQUEST_ERRORS_SQL = """
+WITH r AS (SELECT DISTINCT ON (request_id) request_id,
+                  CASE WHEN json_valid(body) THEN body END AS j
+           FROM forecast_requests),
+p AS (SELECT request_id, j,
+             coalesce(json_type(j) = 'OBJECT', false) AS is_obj,
+             coalesce(list_contains(json_keys(j), 'series'), false) AS has_s,
+             json_type(json_extract(j, '$.series')) AS st,
+             list_transform(json_extract(j, '$.series[*]'), lambda x: json_type(x)) AS et,
+             list_transform(json_extract(j, '$.series[*]'),
+                            lambda x: list_transform(json_extract(x, '$[*]'), lambda y: json_type(y)))
+                 AS it,
+             coalesce(list_contains(json_keys(j), 'prediction_length'), false) AS has_p,
+             json_type(json_extract(j, '$.prediction_length')) AS pt,
+             json_extract_string(j, '$.prediction_length') AS pv
+      FROM r),
+c AS (SELECT *,
+             st = 'ARRAY' AND len(list_filter(et, lambda t: t NOT IN
+                 ('BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE', 'NULL'))) = 0 AS flat_ok,
+             st = 'ARRAY' AND len(et) > 0 AND len(list_filter(et, lambda t: t <> 'ARRAY')) = 0
+                 AND len(list_filter(it, lambda xs: len(list_filter(xs, lambda t: t NOT IN
+                     ('BIGINT', 'UBIGINT', 'HUGEINT', 'UHUGEINT', 'DOUBLE', 'NULL'))) > 0)) = 0
+                 AS nested_ok
+      FROM p)
+SELECT request_id,
+       CASE WHEN NOT is_obj THEN 'invalid_json'
+            WHEN NOT has_s THEN 'missing_series'
+            WHEN NOT (flat_ok OR nested_ok) THEN 'invalid_series'
+            WHEN len(et) = 0 OR (nested_ok AND len(list_filter(it, lambda xs: len(xs) = 0)) > 0)
+                THEN 'empty_series'
+            WHEN nested_ok AND len(list_distinct(list_transform(it, lambda xs: len(xs)))) > 1
+                THEN 'ragged_series'
+            WHEN has_p AND (pt NOT IN ('BIGINT', 'UBIGINT') OR TRY_CAST(pv AS BIGINT) IS NULL
+                            OR TRY_CAST(pv AS BIGINT) < 1 OR TRY_CAST(pv AS BIGINT) > 1024)
+                THEN 'invalid_prediction_length'
+       END AS error
+FROM c
+"""
+
+REQUEST_ERRORS_BY_CLIENT_SQL = f"""
+SELECT f.client_id, v.error, count(*) AS requests
+FROM ({REQUEST_ERRORS_SQL}) v
+JOIN (SELECT DISTINCT ON (request_id) request_id, client_id FROM forecast_requests) f USING (request_id)
+GROUP BY 1, 2
+"""

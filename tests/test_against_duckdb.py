@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same, duckdb_frame
-from galecast.plans import exports, forecasting, monthly, preparation as prep
+from galecast.plans import exports, forecasting, monthly, preparation as prep, serving
 
 CASES = [
     ("prepare_training_series", prep.prepare_training_series, prep.SERIES_SQL),
@@ -27,6 +27,11 @@ CASES = [
     ("export_file_duplicates", exports.export_file_duplicates, exports.DUPLICATE_FILES_SQL),
     ("capacity_factor_daily", forecasting.capacity_factor_daily, forecasting.CAPACITY_FACTOR_SQL),
     ("hourly_power_interval", forecasting.hourly_power_interval, forecasting.HOURLY_INTERVAL_SQL),
+    ("predict_quantiles", forecasting.predict_quantiles, forecasting.PREDICT_QUANTILES_SQL),
+    ("predict_mean", forecasting.predict_mean, forecasting.PREDICT_MEAN_SQL),
+    ("validate_requests", serving.validate_requests, serving.REQUEST_ERRORS_SQL),
+    ("request_errors_by_client", serving.request_errors_by_client,
+     serving.REQUEST_ERRORS_BY_CLIENT_SQL),
 ]
 
 
