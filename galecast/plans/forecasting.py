@@ -372,17 +372,13 @@ FROM k
 HOURLY_INTERVAL_SQL = _interval_sql("1 hour", 24, 24, 512)
 
 
-def _quantile_forecast_sql(step: str, season: int, horizon: int, context: int,
-                           levels: list[float]) -> str:
-    """The training-free forecast at several levels, stated in DuckDB SQL:
-    item_id, step, timestamp, level, value, mean."""
+def _forecast_sql(context_sql: str, step: str, season: int, horizon: int,
+                  levels: list[float]) -> str:
+    """The training-free forecast of contexts (item_id, last_ts, y) at several
+    levels, in DuckDB SQL: item_id, step, timestamp, level, value, mean."""
     lv = ", ".join(str(q) for q in levels)
     return f"""
-WITH f AS ({_filled_grid_sql(step)}),
-c AS (SELECT item_id, max(timestamp) AS last_ts, list(target ORDER BY timestamp) AS y
-      FROM (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY timestamp DESC)
-            <= {context})
-      GROUP BY item_id),
+WITH c AS ({context_sql}),
 p AS (SELECT *, len(y) AS n, CASE WHEN len(y) > {season} THEN {season} ELSE 1 END AS m FROM c),
 r AS (SELECT *, CASE WHEN n > m THEN list_transform(range(m + 1, n + 1), lambda t: y[t] - y[t - m])
                      ELSE []::DOUBLE[] END AS r FROM p),
@@ -398,6 +394,84 @@ FROM l
 """
 
 
+def _last_values_sql(filled_sql: str, context: int) -> str:
+    return f"""
+SELECT item_id, max(timestamp) AS last_ts, list(target ORDER BY timestamp) AS y
+FROM (SELECT * FROM ({filled_sql})
+      QUALIFY row_number() OVER (PARTITION BY item_id ORDER BY timestamp DESC) <= {context})
+GROUP BY item_id
+"""
+
+
+def _quantile_forecast_sql(step: str, season: int, horizon: int, context: int,
+                           levels: list[float]) -> str:
+    return _forecast_sql(_last_values_sql(_filled_grid_sql(step), context), step, season,
+                         horizon, levels)
+
+
+def _backtest_errors_sql(levels: list[float]) -> str:
+    """Hourly holdout of the last 24 hours: errors per held-out hour, in DuckDB SQL."""
+    filled_train = f"""
+WITH s AS ({SERIES_SQL}),
+b AS (SELECT item_id, time_bucket(INTERVAL '1 hour', timestamp) AS timestamp, avg(target) AS target
+      FROM s GROUP BY 1, 2),
+g AS (SELECT item_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL '1 hour'))
+             AS timestamp FROM b GROUP BY 1),
+rk AS (SELECT g.item_id, g.timestamp, b.target,
+              row_number() OVER (PARTITION BY g.item_id ORDER BY g.timestamp DESC) AS rn
+       FROM g LEFT JOIN b USING (item_id, timestamp))
+SELECT item_id, timestamp,
+       coalesce(target,
+                last_value(target IGNORE NULLS) OVER (PARTITION BY item_id ORDER BY timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(target IGNORE NULLS) OVER (PARTITION BY item_id ORDER BY timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS target
+FROM rk WHERE rn > 24
+"""
+    return filled_train, _forecast_sql(_last_values_sql(filled_train, 512), "1 hour", 24, 24, levels)
+
+
+_HELD_OUT_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+b AS (SELECT item_id, time_bucket(INTERVAL '1 hour', timestamp) AS timestamp, avg(target) AS target
+      FROM s GROUP BY 1, 2),
+g AS (SELECT item_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL '1 hour'))
+             AS timestamp FROM b GROUP BY 1)
+SELECT g.item_id, b.target AS actual,
+       25 - row_number() OVER (PARTITION BY g.item_id ORDER BY g.timestamp DESC) AS step
+FROM g LEFT JOIN b USING (item_id, timestamp)
+"""
+
+_BACKTEST_FORECAST_SQL = _backtest_errors_sql([0.1, 0.9])[1]
+
+BACKTEST_RMSE_SQL = f"""
+WITH h AS ({_HELD_OUT_SQL}),
+fc AS (SELECT DISTINCT item_id, step, mean FROM ({_BACKTEST_FORECAST_SQL})),
+e AS (SELECT item_id, mean - actual AS err FROM fc JOIN h USING (item_id, step)
+      WHERE h.step >= 1 AND actual IS NOT NULL),
+items AS (SELECT DISTINCT item_id FROM h)
+SELECT i.item_id, count(e.err) AS n, sqrt(avg(e.err * e.err)) AS rmse
+FROM items i LEFT JOIN e USING (item_id) GROUP BY i.item_id
+UNION ALL
+SELECT NULL, count(err), sqrt(avg(err * err)) FROM e
+"""
+
+INTERVAL_COVERAGE_SQL = f"""
+WITH h AS ({_HELD_OUT_SQL}),
+fc AS (SELECT item_id, step, max(value) FILTER (WHERE level = 0.1) AS low,
+              max(value) FILTER (WHERE level = 0.9) AS high
+       FROM ({_BACKTEST_FORECAST_SQL}) GROUP BY 1, 2),
+e AS (SELECT item_id, CAST(low <= actual AND actual <= high AS INTEGER) AS inside
+      FROM fc JOIN h USING (item_id, step) WHERE h.step >= 1 AND actual IS NOT NULL),
+items AS (SELECT DISTINCT item_id FROM h),
+per AS (SELECT i.item_id, count(e.inside) AS n, coalesce(sum(e.inside), 0) AS inside
+        FROM items i LEFT JOIN e USING (item_id) GROUP BY i.item_id
+        UNION ALL SELECT NULL, count(inside), coalesce(sum(inside), 0) FROM e)
+SELECT item_id, n, CAST(inside AS BIGINT) AS inside, CASE WHEN n > 0 THEN inside / n END AS coverage
+FROM per
+"""
+
+
 NINE_LEVELS_10MIN_SQL = _quantile_forecast_sql("10 minutes", 144, 24, 512, NINE_LEVELS)
 PREDICT_QUANTILES_SQL = f"SELECT item_id, step, level, value FROM ({NINE_LEVELS_10MIN_SQL})"
 PREDICT_MEAN_SQL = f"SELECT DISTINCT item_id, step, mean FROM ({NINE_LEVELS_10MIN_SQL})"

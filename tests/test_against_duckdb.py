@@ -29,6 +29,8 @@ CASES = [
     ("hourly_power_interval", forecasting.hourly_power_interval, forecasting.HOURLY_INTERVAL_SQL),
     ("predict_quantiles", forecasting.predict_quantiles, forecasting.PREDICT_QUANTILES_SQL),
     ("predict_mean", forecasting.predict_mean, forecasting.PREDICT_MEAN_SQL),
+    ("backtest_rmse", forecasting.backtest_rmse, forecasting.BACKTEST_RMSE_SQL),
+    ("interval_coverage", forecasting.interval_coverage, forecasting.INTERVAL_COVERAGE_SQL),
     ("validate_requests", serving.validate_requests, serving.REQUEST_ERRORS_SQL),
     ("request_errors_by_client", serving.request_errors_by_client,
      serving.REQUEST_ERRORS_BY_CLIENT_SQL),
