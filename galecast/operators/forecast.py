@@ -70,3 +70,22 @@ def prediction_interval(forecast: DataFrame, keys: list[str], coverage: float =
 
 __all__ = ["INTERVAL_LEVELS", "NINE_LEVELS", "coverage_levels", "quantile_forecast",
            "interval_forecast", "prediction_interval"]
+
+
+def evaluate_rmse(forecast: DataFrame, actual: DataFrame, keys: list[str] | None = None,
+                  value: str = "mean", target: str = "target") -> DataFrame:
+    """RMSE per series and pooled (series id null), skipping null actuals.
+
+    ``forecast`` and ``actual`` are joined on ``(item_id, timestamp)``; every
+    series of the forecast gets a row (n 0 and rmse null without errors).
+    """
+    keys = keys or ["item_id", "timestamp"]
+    err = F.col(value) - F.col(target)
+    joined = (forecast.select(*keys, value)
+              .join(actual.where(F.col(target).isNotNull()).select(*keys, target), keys))
+    aggs = [F.count(err).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse")]
+    items = forecast.select("item_id").distinct()
+    per = items.join(joined.groupBy("item_id").agg(*aggs), "item_id", "left")
+    pooled = joined.agg(*aggs).withColumn("item_id", F.lit(None).cast("string"))
+    return per.unionByName(pooled).select(
+        "item_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "rmse")
