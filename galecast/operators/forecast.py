@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from galecast.functions.forecaster import (INTERVAL_LEVELS, NINE_LEVELS, explode_forecast,
-                                           explode_interval, seasonal_naive)
+from galecast.functions.forecaster import (NINE_LEVELS, explode_forecast, explode_interval,
+                                           seasonal_naive)
 
 
 def coverage_levels(coverage: float) -> list[float]:
@@ -68,10 +68,6 @@ def prediction_interval(forecast: DataFrame, keys: list[str], coverage: float =
         F.max(F.when(lv == high, F.col("value"))).alias("high"))
 
 
-__all__ = ["INTERVAL_LEVELS", "NINE_LEVELS", "coverage_levels", "quantile_forecast",
-           "interval_forecast", "prediction_interval"]
-
-
 def evaluate_rmse(forecast: DataFrame, actual: DataFrame, keys: list[str] | None = None,
                   value: str = "mean", target: str = "target") -> DataFrame:
     """RMSE per series and pooled (series id null), skipping null actuals.
