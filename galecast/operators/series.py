@@ -335,7 +335,8 @@ def tail_context(buckets: DataFrame, context_length: int = 512,
                    F.col(value).cast("double").alias("__v"), F.lit(0).alias("__grid")))
     grid = stats.select(*keys, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__n") - 1))
                         .alias("__idx"), F.lit(None).cast("double").alias("__v"),
-                        F.lit(1).alias("__grid"))
+                        F.lit(1).alias("__grid"), "last_timestamp")
+    obs = obs.withColumn("last_timestamp", F.lit(None).cast("timestamp_ntz"))
     ww = Window.partitionBy(*keys).orderBy("__idx", "__grid")
     filled = (obs.unionByName(grid)
               .withColumn("__f", F.coalesce(
@@ -343,8 +344,9 @@ def tail_context(buckets: DataFrame, context_length: int = 512,
                   F.first("__v", ignorenulls=True).over(
                       ww.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
               .where(F.col("__grid") == 1))
+    # Grid rows carry the key's last bucket, so no join back to the statistics.
     packed = filled.groupBy(*keys).agg(
+        F.max("last_timestamp").alias("last_timestamp"),
         F.sort_array(F.collect_list(F.struct("__idx", "__f"))).alias("__pts"))
-    out = packed.join(stats.select(*keys, "last_timestamp"), keys).select(
-        *keys, "last_timestamp", F.transform("__pts", lambda p: p["__f"]).alias("values"))
-    return out
+    return packed.select(*keys, "last_timestamp",
+                         F.transform("__pts", lambda p: p["__f"]).alias("values"))

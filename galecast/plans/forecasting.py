@@ -12,7 +12,7 @@ from galecast.operators import series as S
 from galecast.operators.forecast import interval_forecast, prediction_interval as pivot_interval
 from galecast.operators.forecast import quantile_forecast
 from galecast.plans.preparation import context_10min, series_from
-from galecast.session import shared_folder
+from galecast.session import checkpoint_root, shared_folder
 from galecast.sources import sinks, tables
 
 HOURLY_CONTEXT = 512
@@ -116,17 +116,26 @@ def daily_energy_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def own_step_context(series: DataFrame, context_length: int = 512) -> DataFrame:
     """Per item: buckets of its own inferred step anchored at its first
-    timestamp, gaps filled, last ``context_length`` buckets packed."""
-    freq = S.infer_frequency(series).select("item_id", "step_seconds")
-    first = series.groupBy("item_id").agg(F.min("timestamp").alias("__anchor"))
-    ser = series.join(freq, "item_id").join(first, "item_id")
+    timestamp, gaps filled, last ``context_length`` buckets packed.
+
+    The series feeds several branches (gaps, anchors, buckets), so its
+    lineage is cut once with a reliable checkpoint in the shared folder
+    instead of re-deriving it from the raw telemetry in every branch.
+    """
+    checkpoint_root(series.sparkSession)
+    series = series.checkpoint()
+    sizes = series.groupBy("item_id").agg(F.min("timestamp").alias("__anchor"))
+    # One row per item: small, reused by two joins, so also checkpointed.
+    freq = (S.infer_frequency(series).select("item_id", "step_seconds")
+            .join(sizes, "item_id").checkpoint())
+    ser = series.join(freq, "item_id")
     step = F.coalesce(F.col("step_seconds"), F.lit(1))
     buckets = (ser.withColumn("timestamp", bucket_start("timestamp", step, F.col("__anchor")))
                .groupBy("item_id", "timestamp")
                .agg(F.avg("target").alias("target"), F.first("step_seconds").alias("step_seconds"))
                .withColumn("__step", F.coalesce(F.col("step_seconds"), F.lit(1).cast("bigint"))))
     ctx = S.tail_context(buckets, context_length, "__step")
-    return ctx.join(freq, "item_id")
+    return ctx.join(freq.select("item_id", "step_seconds"), "item_id")
 
 
 def all_turbines_forecast_arrays(series: DataFrame) -> DataFrame:
