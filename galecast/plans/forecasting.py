@@ -12,7 +12,7 @@ from galecast.operators import series as S
 from galecast.operators.forecast import interval_forecast, prediction_interval as pivot_interval
 from galecast.operators.forecast import quantile_forecast
 from galecast.plans.preparation import context_10min, series_from
-from galecast.session import checkpoint_root, shared_folder
+from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
 
 HOURLY_CONTEXT = 512
@@ -122,12 +122,11 @@ def own_step_context(series: DataFrame, context_length: int = 512) -> DataFrame:
     lineage is cut once with a reliable checkpoint in the shared folder
     instead of re-deriving it from the raw telemetry in every branch.
     """
-    checkpoint_root(series.sparkSession)
-    series = series.checkpoint()
+    series = cut_lineage(series)
     sizes = series.groupBy("item_id").agg(F.min("timestamp").alias("__anchor"))
     # One row per item: small, reused by two joins, so also checkpointed.
-    freq = (S.infer_frequency(series).select("item_id", "step_seconds")
-            .join(sizes, "item_id").checkpoint())
+    freq = cut_lineage(S.infer_frequency(series).select("item_id", "step_seconds")
+                       .join(sizes, "item_id"))
     ser = series.join(freq, "item_id")
     step = F.coalesce(F.col("step_seconds"), F.lit(1))
     buckets = (ser.withColumn("timestamp", bucket_start("timestamp", step, F.col("__anchor")))
@@ -196,7 +195,8 @@ def _hourly_ranked(series: DataFrame) -> DataFrame:
     """Unfilled hourly grid with each row's rank from the end (1 = last hour)."""
     reg = S.insert_missing(hourly_buckets(series), S.HOUR)
     w = Window.partitionBy("item_id").orderBy(F.col("timestamp").desc())
-    return reg.withColumn("rn", F.row_number().over(w))
+    # Feeds the history, holdout and item-list branches: materialised once.
+    return cut_lineage(reg.withColumn("rn", F.row_number().over(w)))
 
 
 def _origin_errors(ranked: DataFrame, origins: int, levels: list[float]) -> DataFrame:
@@ -218,7 +218,8 @@ def _origin_errors(ranked: DataFrame, origins: int, levels: list[float]) -> Data
                     & F.col("target").isNotNull())
             .select("item_id", "origin", (F.col("origin") * 24 + 1 - F.col("rn")).alias("step"),
                     F.col("target").alias("actual")))
-    return held.join(steps, ["item_id", "origin", "step"])
+    # Errors feed the per-item and pooled aggregates: materialised once.
+    return cut_lineage(held.join(steps, ["item_id", "origin", "step"]))
 
 
 def _with_pooled(per_key: DataFrame, errors: DataFrame, group: list[str], aggs) -> DataFrame:

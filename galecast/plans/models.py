@@ -13,7 +13,7 @@ from galecast.operators.models import ModelTable, select_model
 from galecast.operators.training import (fit_forecaster, holdout_errors, holdout_frame,
                                          prior_from_model, split_and_fill)
 from galecast.plans.preparation import regular_10min, series_from
-from galecast.session import shared_folder
+from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
 
 BASE_MODEL = "base-10min"
@@ -158,7 +158,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str,
     """RMSE of each stored version on every item's last 24 buckets."""
     models = tables.stored_models(spark, data_dir).where(F.col("model_id") == model_id).cache()
     versions = models.select("version").distinct()
-    regular = regular_10min(spark, data_dir)
+    regular = cut_lineage(regular_10min(spark, data_dir))
     train, holdout = split_and_fill(regular, HORIZON)
     ctx = S.last_values(train, LAGS)
     packed = pack_model(models).select("version", "steps", "levels", "lags")
@@ -166,7 +166,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str,
               .withColumn("__fc", linear_forecast(F.col("values"), F.col("steps"), F.col("lags"))))
     fc = scored.select("item_id", "version", F.posexplode("__fc.mean").alias("i", "mean")).select(
         "item_id", "version", (F.col("i") + 1).alias("step"), "mean")
-    errors = fc.join(holdout.where(F.col("actual").isNotNull()), ["item_id", "step"])
+    errors = cut_lineage(fc.join(holdout.where(F.col("actual").isNotNull()), ["item_id", "step"]))
     keys = regular.select("item_id").distinct().crossJoin(F.broadcast(versions))
     return _rmse_table(errors, keys, ["version"]).select("item_id", "version", "n", "rmse")
 

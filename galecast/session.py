@@ -87,3 +87,14 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(f, os.path.relpath(f, os.path.dirname(pkg)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` with a reliable checkpoint in the shared folder.
+
+    Used where one intermediate result feeds several branches of a plan, so
+    each branch reads it instead of recomputing it from the raw tables; the
+    checkpoint also survives the loss of the executors that computed it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
