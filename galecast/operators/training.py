@@ -36,7 +36,7 @@ from pyspark.storagelevel import StorageLevel
 from galecast.functions.forecaster import NINE_LEVELS
 from galecast.functions.linear import linear_forecast
 from galecast.operators import series as S
-from galecast.session import ship_package
+from galecast.session import cut_lineage, ship_package
 
 
 @dataclass
@@ -297,6 +297,9 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
     levels = NINE_LEVELS if levels is None else levels
     spark = regular.sparkSession
     w0 = naive_prior(lags, horizon) if prior is None else prior
+    # The regular grid feeds the holdout, the holdout contexts and the chunks:
+    # materialised once in the shared folder.
+    regular = cut_lineage(regular)
     train, holdout = split_and_fill(regular, horizon)
     frame = holdout_frame(train, holdout, lags).cache()
     # Chunks hold the filled series once (plus small overlaps); windows are
