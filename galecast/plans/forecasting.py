@@ -55,12 +55,16 @@ def predict_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly history then the 24-hour median and 80% band, on one time axis."""
-    ser = series_from(spark, data_dir)
-    hist = hourly_filled(ser).select(
+    """Hourly history then the 24-hour median and 80% band, on one time axis.
+
+    The hourly buckets feed both the history and the forecast, so they are
+    materialised once."""
+    buckets = cut_lineage(hourly_buckets(series_from(spark, data_dir)))
+    hist = S.fill_forward(S.insert_missing(buckets, S.HOUR)).select(
         "item_id", "timestamp", F.lit("history").alias("kind"), F.col("target").alias("actual"),
         *[F.lit(None).cast("double").alias(c) for c in ("low", "median", "high")])
-    fc = hourly_interval(ser).select(
+    ctx = S.tail_context(buckets, HOURLY_CONTEXT, S.HOUR)
+    fc = interval_forecast(ctx, ["item_id"], season=24, horizon=24, step_seconds=S.HOUR).select(
         "item_id", "timestamp", F.lit("forecast").alias("kind"),
         F.lit(None).cast("double").alias("actual"), "low", "median", "high")
     return hist.unionByName(fc)
@@ -77,7 +81,7 @@ def site_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     ser = series_from(spark, data_dir)
     turb = tables.turbines(spark, data_dir).select(F.col("turbine_id").alias("item_id"), "site_id")
     hourly = hourly_buckets(ser).where(F.col("target").isNotNull()).join(turb, "item_id")
-    site = hourly.groupBy("site_id", "timestamp").agg(F.sum("target").alias("target"))
+    site = cut_lineage(hourly.groupBy("site_id", "timestamp").agg(F.sum("target").alias("target")))
     ctx = S.tail_context(site, HOURLY_CONTEXT, S.HOUR, key="site_id")
     out = interval_forecast(ctx, ["site_id"], season=24, horizon=24, step_seconds=S.HOUR)
     return out.select("site_id", "step", "timestamp", "low", "median", "high")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from galecast.functions.timeparse import offset_seconds, wall_clock, zone_suffix
 from galecast.operators import series as S
-from galecast.session import shared_folder
+from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
 
 SERIES_KEYS = ["item_id", "timestamp"]
@@ -113,7 +113,7 @@ def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def future_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    ser = series_from(spark, data_dir)
+    ser = cut_lineage(series_from(spark, data_dir))
     return S.future_index(ser, S.infer_frequency(ser), 24)
 
 
