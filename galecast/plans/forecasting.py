@@ -489,3 +489,26 @@ FROM per
 NINE_LEVELS_10MIN_SQL = _quantile_forecast_sql("10 minutes", 144, 24, 512, NINE_LEVELS)
 PREDICT_QUANTILES_SQL = f"SELECT item_id, step, level, value FROM ({NINE_LEVELS_10MIN_SQL})"
 PREDICT_MEAN_SQL = f"SELECT DISTINCT item_id, step, mean FROM ({NINE_LEVELS_10MIN_SQL})"
+
+HISTORY_WITH_FORECAST_SQL = f"""
+SELECT item_id, timestamp, 'history' AS kind, target AS actual,
+       CAST(NULL AS DOUBLE) AS low, CAST(NULL AS DOUBLE) AS median, CAST(NULL AS DOUBLE) AS high
+FROM ({_filled_grid_sql("1 hour")})
+UNION ALL
+SELECT item_id, timestamp, 'forecast', CAST(NULL AS DOUBLE), low, median, high
+FROM ({HOURLY_INTERVAL_SQL})
+"""
+
+_DAILY_ENERGY_SQL = f"""
+SELECT item_id, CAST(CAST(timestamp AS DATE) AS TIMESTAMP) AS timestamp, sum(target) / 1000.0 AS target
+FROM ({_filled_grid_sql("1 hour")}) GROUP BY 1, 2 HAVING count(*) = 24
+"""
+
+DAILY_ENERGY_FORECAST_SQL = f"""
+SELECT item_id, step, CAST(timestamp AS DATE) AS day,
+       max(value) FILTER (WHERE level = 0.1) AS low,
+       max(value) FILTER (WHERE level = 0.5) AS median,
+       max(value) FILTER (WHERE level = 0.9) AS high
+FROM ({_forecast_sql(_last_values_sql(_DAILY_ENERGY_SQL, 512), "1 day", 7, 7, [0.1, 0.5, 0.9])})
+GROUP BY 1, 2, 3
+"""

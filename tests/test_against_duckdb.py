@@ -29,6 +29,10 @@ CASES = [
     ("hourly_power_interval", forecasting.hourly_power_interval, forecasting.HOURLY_INTERVAL_SQL),
     ("predict_quantiles", forecasting.predict_quantiles, forecasting.PREDICT_QUANTILES_SQL),
     ("predict_mean", forecasting.predict_mean, forecasting.PREDICT_MEAN_SQL),
+    ("history_with_forecast", forecasting.history_with_forecast,
+     forecasting.HISTORY_WITH_FORECAST_SQL),
+    ("daily_energy_forecast", forecasting.daily_energy_forecast,
+     forecasting.DAILY_ENERGY_FORECAST_SQL),
     ("backtest_rmse", forecasting.backtest_rmse, forecasting.BACKTEST_RMSE_SQL),
     ("interval_coverage", forecasting.interval_coverage, forecasting.INTERVAL_COVERAGE_SQL),
     ("validate_requests", serving.validate_requests, serving.REQUEST_ERRORS_SQL),
