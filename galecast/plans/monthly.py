@@ -120,3 +120,26 @@ SELECT b.turbine_id, printf('%04d-%02d', a // 12, a % 12 + 1) AS first_month,
        coalesce(miss.missing, []::VARCHAR[]) AS missing
 FROM b LEFT JOIN miss USING (turbine_id)
 """
+
+
+def _monthly_forecast_sql() -> str:
+    from galecast.plans.forecasting import _forecast_sql, _last_values_sql
+    filled = f"""
+WITH l AS ({LATEST_REPORTS_SQL}),
+m AS (SELECT turbine_id AS item_id, strptime(month || '-01', '%Y-%m-%d') AS timestamp,
+             energy_mwh AS target FROM l),
+g AS (SELECT item_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL '1 month'))
+             AS timestamp FROM m GROUP BY 1)
+SELECT g.item_id, g.timestamp,
+       coalesce(m.target,
+                last_value(m.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(m.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS target
+FROM g LEFT JOIN m USING (item_id, timestamp)
+"""
+    fc = _forecast_sql(_last_values_sql(filled, 512), "1 month", 12, 12, NINE_LEVELS)
+    return f"SELECT item_id, step, strftime(timestamp, '%Y-%m') AS month, level, value, mean FROM ({fc})"
+
+
+MONTHLY_ENERGY_FORECAST_SQL = _monthly_forecast_sql()

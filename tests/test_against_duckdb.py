@@ -24,6 +24,8 @@ CASES = [
     ("wall_clock_collisions", prep.wall_clock_collisions, prep.COLLISIONS_SQL),
     ("latest_monthly_energy", monthly.latest_monthly_energy, monthly.LATEST_REPORTS_SQL),
     ("monthly_gap_report", monthly.monthly_gap_report, monthly.MONTHLY_GAPS_SQL),
+    ("monthly_energy_forecast", monthly.monthly_energy_forecast,
+     monthly.MONTHLY_ENERGY_FORECAST_SQL),
     ("export_file_duplicates", exports.export_file_duplicates, exports.DUPLICATE_FILES_SQL),
     ("capacity_factor_daily", forecasting.capacity_factor_daily, forecasting.CAPACITY_FACTOR_SQL),
     ("hourly_power_interval", forecasting.hourly_power_interval, forecasting.HOURLY_INTERVAL_SQL),
