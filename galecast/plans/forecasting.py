@@ -512,3 +512,29 @@ SELECT item_id, step, CAST(timestamp AS DATE) AS day,
 FROM ({_forecast_sql(_last_values_sql(_DAILY_ENERGY_SQL, 512), "1 day", 7, 7, [0.1, 0.5, 0.9])})
 GROUP BY 1, 2, 3
 """
+
+_SITE_HOURLY_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+b AS (SELECT item_id, time_bucket(INTERVAL '1 hour', timestamp) AS timestamp, avg(target) AS target
+      FROM s GROUP BY 1, 2),
+t AS (SELECT t.site_id AS item_id, b.timestamp, sum(b.target) AS target
+      FROM b JOIN turbines t ON t.turbine_id = b.item_id WHERE b.target IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT item_id, unnest(generate_series(min(timestamp), max(timestamp), INTERVAL '1 hour'))
+             AS timestamp FROM t GROUP BY 1)
+SELECT g.item_id, g.timestamp,
+       coalesce(t.target,
+                last_value(t.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+                first_value(t.target IGNORE NULLS) OVER (PARTITION BY g.item_id ORDER BY g.timestamp
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS target
+FROM g LEFT JOIN t USING (item_id, timestamp)
+"""
+
+SITE_HOURLY_FORECAST_SQL = f"""
+SELECT item_id AS site_id, step, timestamp,
+       max(value) FILTER (WHERE level = 0.1) AS low,
+       max(value) FILTER (WHERE level = 0.5) AS median,
+       max(value) FILTER (WHERE level = 0.9) AS high
+FROM ({_forecast_sql(_last_values_sql(_SITE_HOURLY_SQL, 512), "1 hour", 24, 24, [0.1, 0.5, 0.9])})
+GROUP BY 1, 2, 3
+"""

@@ -35,6 +35,8 @@ CASES = [
      forecasting.HISTORY_WITH_FORECAST_SQL),
     ("daily_energy_forecast", forecasting.daily_energy_forecast,
      forecasting.DAILY_ENERGY_FORECAST_SQL),
+    ("site_hourly_forecast", forecasting.site_hourly_forecast,
+     forecasting.SITE_HOURLY_FORECAST_SQL),
     ("backtest_rmse", forecasting.backtest_rmse, forecasting.BACKTEST_RMSE_SQL),
     ("interval_coverage", forecasting.interval_coverage, forecasting.INTERVAL_COVERAGE_SQL),
     ("validate_requests", serving.validate_requests, serving.REQUEST_ERRORS_SQL),
