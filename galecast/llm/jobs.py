@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.llm import bpe, simhash
+from galecast.llm import bpe, decontamination, licences, naming, simhash
 from galecast.llm.texts import read_texts, tokenizer_file
 
 
@@ -39,3 +39,27 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(read_texts(spark, data_dir), shingle_words=3, radius=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases, notices and identifier tags of every document."""
+    found = licences.scanner(spark)("text")
+    return read_texts(spark, data_dir).select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand in a 10-word phrase of a benchmark item.
+
+    ``items_sha256`` covers the ids of the items found, sorted as text and joined by
+    commas.
+    """
+    found = decontamination.contamination(
+        read_texts(spark, data_dir), read_texts(spark, data_dir, "benchmark", "item_id"), size=10)
+    items = F.array_sort(F.col("items").cast("array<string>"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"), "contaminated")
+
+
+def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document among those with the same text, and whether it stays."""
+    return naming.exact_duplicates(read_texts(spark, data_dir))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galecast.session import shared_folder
 from galecast.sources.tables import table_path
 
 # Python code holds the texts of one slice at a time, so its memory depends on
@@ -76,3 +77,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 def joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+
+def keep_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the shared store and read it back from there.
+
+    Later steps read only the columns they need, and the loss of an executor does not
+    bring back the work behind them.
+    """
+    path = shared_folder(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
