@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.llm import bpe, decontamination, licences, naming, simhash
+from galecast.llm import bpe, chat, decontamination, licences, naming, passages, pseudonyms, quality, simhash, token_files
 from galecast.llm.texts import read_texts, tokenizer_file
+from galecast.session import shared_folder
+from galecast.sources.tables import table_path
 
 
 def encode_and_decode_documents(spark: SparkSession, data_dir: str,
@@ -63,3 +65,46 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document among those with the same text, and whether it stays."""
     return naming.exact_duplicates(read_texts(spark, data_dir))
+
+
+def dialogue_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as seen by each of its participants, ready for chat training."""
+    return chat.perspectives(spark.read.parquet(table_path(data_dir, "conversations")))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from labelled ones.
+
+    One in five documents, by the CRC-32 of its id, is held out: its label is never used.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = spark.read.parquet(table_path(data_dir, "labels")).filter(~held_out)
+    found = quality.rank_texts(read_texts(spark, data_dir), labels.select("doc_id", F.col("quality").alias("label")))
+    return found.select("doc_id", held_out.alias("held_out"), "score", F.col("accepted").cast("int").alias("predicted"))
+
+
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str = "replace this key") -> DataFrame:
+    """Every document with its personal numbers, dates and addresses replaced.
+
+    Runs that shall agree on the pseudonyms need the same ``key``, which is a secret.
+    """
+    new = pseudonyms.pseudonymise(F.col("text"), key)
+    return read_texts(spark, data_dir).select("doc_id", new.alias("new")).select("doc_id", "new.*")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 20-word windows that stand earlier."""
+    found = passages.remove_repeated_passages(read_texts(spark, data_dir), window=20)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_as_token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as blocks of token ids, read them back, and list each one.
+
+    ``start`` is the number of ids before the document; id 0 ends each one.
+    """
+    tokenizer = tokenizer_file("byte_bpe_50k.json", tokenizer_dir)
+    path = shared_folder(spark, "token-files")
+    token_files.write_token_files(read_texts(spark, data_dir), path, tokenizer, end_id=0)
+    found = token_files.read_token_files(spark, path, tokenizer)
+    return found.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
