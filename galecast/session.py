@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +38,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach and is
-    read as is. Only when it is unset (a local session, as in tests) a local
-    folder is created and registered, so later calls in the session share it.
+    read as is. Only a local session may leave it unset: a local folder is then
+    created and registered, so later calls in the session share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.match(r"local($|\[)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all "
+                             "executors share; jobs keep intermediate tables there")
         root = tempfile.mkdtemp(prefix="galecast-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -57,35 +63,20 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per application).
 
-    Jobs that pickle objects of this package into tasks (model loaders for
-    ``mapInPandas``) need the code on every executor. The package is zipped
-    into the shared folder and registered with ``addPyFile``; a deployment
-    that installs the package on its executors can skip this.
+    Functions of this package that run inside tasks need its code on every
+    executor. The sources are zipped into a file on the driver, which
+    ``addPyFile`` hands to each executor, so the shared folder may be any store
+    that Spark reaches.
     """
-    import hashlib
-    import os
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    pkg = os.path.dirname(os.path.abspath(__file__))
-    files = []
-    for root, _, names in os.walk(pkg):
-        for n in sorted(names):
-            if n.endswith(".py"):
-                files.append(os.path.join(root, n))
-    digest = hashlib.sha1()
-    for f in sorted(files):
-        with open(f, "rb") as fh:
-            digest.update(fh.read())
-    target = f"{checkpoint_root(spark)}/galecast-{digest.hexdigest()[:12]}.zip"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    if "://" not in local and not os.path.exists(local):
-        with zipfile.ZipFile(local, "w") as zf:
-            for f in files:
-                zf.write(f, os.path.relpath(f, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(target)
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="galecast-code-")) / "galecast.zip"
+    with zipfile.ZipFile(target, "w") as archive:
+        for source in sorted(package.rglob("*.py")):
+            archive.write(source, source.relative_to(package.parent))
+    spark.sparkContext.addPyFile(str(target))
     _SHIPPED.add(app)
 
 
