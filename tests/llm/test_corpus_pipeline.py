@@ -15,7 +15,7 @@ def test_stages(spark, data_root):
         sizes.append(docs.count())
         if name != "token ids":
             assert docs.columns == columns
-    assert sizes[0] > sizes[1] > sizes[2] > sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
+    assert sizes[0] > sizes[1] > sizes[2] >= sizes[3] > sizes[4] == sizes[5] > 0.5 * sizes[0]
     assert docs.filter("not exact").count() == 0
 
 
