@@ -21,21 +21,20 @@ from galecast.llm.texts import joined, keep_table, offsets_of, slices, texts_of
 from galecast.session import ship_package
 
 WINDOW_WORDS = 20
-PHRASE_WORDS = 8
+PHRASE_WORDS = 5
 SHARD_BYTES = 4 << 20
 
 BASE = 0x9E3779B97F4A7C15
 
 
-def _rolled(words: list[bytes], size: int) -> np.ndarray:
-    """A 64-bit hash of every ``size`` consecutive words."""
-    if len(words) < size:
-        return np.empty(0, np.uint64)
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    return _combined(hashes, size)
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _combined(hashes: np.ndarray, size: int) -> np.ndarray:
+def _rolled(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every ``size`` consecutive words, from those of the words."""
+    if len(hashes) < size:
+        return hashes[:0]
     # Doubles the number of words covered, and adds those that a power of two lacks.
     out, covered, power, factor = None, 0, hashes, BASE
     count = len(hashes) - size + 1
@@ -66,7 +65,7 @@ def _phrase_picker(spark: SparkSession, window: int, phrase: int):
         for start, stop in slices(texts):
             found = []
             for text in texts_of(texts, start, stop):
-                hashes = _rolled(text.split(), phrase)
+                hashes = _rolled(_hashes(text.split()), phrase)
                 found.append(hashes[_picks(hashes, window - phrase + 1)])
             counts = np.array([len(f) for f in found])
             parts.append(pa.ListArray.from_arrays(offsets_of(counts), pa.array(np.concatenate(found).view(np.int64))))
@@ -81,15 +80,22 @@ def _locate(window: int, phrase: int):
     def run(texts: pa.Table, recurring: pa.Table) -> pa.Table:
         known = np.sort(recurring.column("pick").to_numpy())
         split = [text.split() for text in texts.column("text").cast(pa.binary()).to_pylist()]
-        phrases = ahocorasick.Automaton()
-        for words in split:
-            hashes = _rolled(words, phrase)
-            picks = _picks(hashes, window - phrase + 1)
-            for at in picks[np.isin(hashes[picks].view(np.int64), known)].tolist():
-                phrases.add_word(" " + b" ".join(words[at:at + phrase]).decode("latin-1") + " ", 0)
+        hashed = [_hashes(words) for words in split]
+        phrases, added = ahocorasick.Automaton(), set()
+        for words, own in zip(split, hashed):
+            rolled = _rolled(own, phrase)
+            picks = _picks(rolled, window - phrase + 1)
+            values = rolled[picks].view(np.int64)
+            place = np.searchsorted(known, values)
+            recurs = np.flatnonzero(place < len(known))
+            recurs = recurs[known[place[recurs]] == values[recurs]]
+            for at, value in zip(picks[recurs].tolist(), values[recurs].tolist()):
+                if value not in added:
+                    added.add(value)
+                    phrases.add_word(" " + b" ".join(words[at:at + phrase]).decode("latin-1") + " ", 0)
         phrases.make_automaton()
         starts, hashes = [], []
-        for words in split:
+        for words, own in zip(split, hashed):
             line = b" " + b" ".join(words) + b" "
             ends = [end for end, _ in phrases.iter(line.decode("latin-1"))] if len(phrases) and len(words) >= window else []
             # The phrase that ends before word e stands in the windows that start at e - window to e - phrase.
@@ -99,7 +105,7 @@ def _locate(window: int, phrase: int):
             np.add.at(change, last - phrase + 1, -1)
             held = np.flatnonzero(np.cumsum(change)[:max(0, len(words) - window + 1)])
             starts.append(held.astype(np.int32))
-            hashes.append(_rolled(words, window)[held] if len(held) else np.empty(0, np.uint64))
+            hashes.append(_rolled(own, window)[held] if len(held) else np.empty(0, np.uint64))
         offsets = offsets_of(np.array([len(s) for s in starts], np.int64))
         some = np.diff(offsets) > 0
         found = pa.table({

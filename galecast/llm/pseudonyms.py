@@ -23,14 +23,18 @@ CARD = r"\d(?:[ -]?\d){12,18}"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"
 MAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 SECRET = r"[0-9A-Fa-f]{16,128}"
+# Each branch begins with a test that fails at once in running text.
 PATTERN = "|".join([
     rf"(?<![A-Za-z0-9._%+-]){MAIL}",
-    rf"{PHONE}(?!\d)",
+    rf"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{{16}})"
     rf"(?<=(?:token|secret|key|password|TOKEN|SECRET|KEY|PASSWORD)[\"' ]{{0,3}}[=:][\"' ]{{0,3}}){SECRET}(?![0-9A-Za-z])",
-    *(rf"(?<![\d./-]){date}(?![/-]?\d)" for date in DATES),
-    rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
-    rf"(?<![\d-]){SOCIAL}(?![\d-])",
-    rf"(?<!\d){CARD}(?!\d)",
+    "(?=[0-9+])(?:" + "|".join([
+        rf"{PHONE}(?!\d)",
+        *(rf"(?<![\d./-]){date}(?![/-]?\d)" for date in DATES),
+        rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
+        rf"(?<![\d-]){SOCIAL}(?![\d-])",
+        rf"(?<!\d){CARD}(?!\d)",
+    ]) + ")",
 ])
 
 
