@@ -23,9 +23,9 @@ CARD = r"\d(?:[ -]?\d){12,18}"
 PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"
 MAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 SECRET = r"[0-9A-Fa-f]{16,128}"
-# Each branch begins with a test that fails at once in running text.
-PATTERN = "|".join([
-    rf"(?<![A-Za-z0-9._%+-]){MAIL}",
+# Each branch begins with a test that fails at once in running text, but for that of
+# mail addresses, which is left out where a text has no @.
+NUMBERS = "|".join([
     rf"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{{16}})"
     rf"(?<=(?:token|secret|key|password|TOKEN|SECRET|KEY|PASSWORD)[\"' ]{{0,3}}[=:][\"' ]{{0,3}}){SECRET}(?![0-9A-Za-z])",
     "(?=[0-9+])(?:" + "|".join([
@@ -36,6 +36,7 @@ PATTERN = "|".join([
         rf"(?<!\d){CARD}(?!\d)",
     ]) + ")",
 ])
+PATTERN = rf"(?<![A-Za-z0-9._%+-]){MAIL}|{NUMBERS}"
 
 
 def _feistel(a: Column, b: Column, a_size: Column, b_size: Column, key: str, kind: str) -> Column:
@@ -168,7 +169,8 @@ def pseudonymise(text: Column, key: str) -> Column:
     fail their check (Luhn, range, calendar) stay as they are, and a new card number passes
     it too. Null stays null, and a text without such values stays the same.
     """
-    found = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
+    found = (F.when(F.contains(text, F.lit("@")), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))
+             .otherwise(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0))))
     pairs = F.transform(found, lambda f: F.struct(f.alias("old"), _pseudonym(f, key).alias("new")))
     return _bound(pairs, lambda p: F.struct(
         F.when(text.isNull() | (F.size(p) == 0), text).otherwise(F.concat_ws("", F.zip_with(
