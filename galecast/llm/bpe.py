@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from galecast.session import ship_package
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-STARTS_WHITE, ENDS_WHITE = re.compile(f"[{WHITE}]|$"), re.compile(f"(?:^|[{WHITE}])\\Z")
+# An empty part stands between two spaces, or between a space and the end.
+WHITES = {"", *re.findall(f"[{WHITE}]", "".join(map(chr, range(0x3001))))}
 CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
 NO_RANK = np.int32(2**31 - 1)
@@ -91,47 +93,51 @@ class Vocabulary:
         self.lengths = np.array([len(t) for t in self.tokens], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
 
-    def merge(self, pieces: list[bytes]) -> list[np.ndarray]:
-        """Token ids of each piece."""
-        out: list[np.ndarray] = [self.byte_ids[:0]] * len(pieces)
-        lengths = np.array([len(p) for p in pieces], np.int64)
+    def merge(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Token ids of all pieces in one array, and where those of each start and how many they are."""
+        done: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
         narrower = 0
         for width in (2**k for k in range(WIDEST.bit_length())):
             rows = np.flatnonzero((lengths > narrower) & (lengths <= width))
             for some in np.array_split(rows, -(-len(rows) * width // MATRIX_CELLS) or 1):
-                self._merge_rows([pieces[i] for i in some], some, width, out)
+                self._merge_rows([pieces[i] for i in some.tolist()], some, width, done)
             narrower = width
         for i in np.flatnonzero(lengths > WIDEST):
-            out[i] = self._merge_long(pieces[i])
-        return out
-
-    def _merge_rows(self, pieces: list[bytes], rows: np.ndarray, width: int, out: list) -> None:
+            ids = self._merge_long(pieces[i])
+            done.append((np.array([i]), np.array([len(ids)]), ids))
+        starts, counts = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        used = 0
+        for rows, own, ids in done:
+            counts[rows], starts[rows] = own, used + np.cumsum(own) - own
+            used += len(ids)
+        return np.concatenate([self.byte_ids[:0], *(ids for _, _, ids in done)]), starts, counts
+
+    def _merge_rows(self, pieces: list[bytes], rows: np.ndarray, width: int, done: list) -> None:
         if not pieces:
             return
         raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8)
         ids = self.byte_ids[raw].reshape(-1, width)
-        left = np.array([len(p) for p in pieces])
+        left = np.fromiter(map(len, pieces), np.int64, len(pieces))
         ids[np.arange(width) >= left[:, None]] = -1
         ranks = self.pairs.find(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), -1)
-        while True:
+        while len(ids):
             every = np.arange(len(ids))
             best = ranks.argmin(1) if ranks.shape[1] else every * 0
             rank = ranks[every, best] if ranks.shape[1] else np.full(len(ids), NO_RANK)
             merged = rank != NO_RANK
-            for i in np.flatnonzero(~merged):
-                out[rows[i]] = ids[i, :left[i]].copy()
-            if not merged.any():
-                return
+            ended = ids[~merged]
+            done.append((rows[~merged], left[~merged], ended[ended >= 0]))
             ids, ranks, rows, left = ids[merged], ranks[merged], rows[merged], left[merged] - 1
-            best, every = best[merged], every[:merged.sum()]
+            best, every = best[merged], every[:len(ids)]
+            if not len(ids):
+                return
             ids[every, best] = rank[merged]
             keep = np.ones(ids.shape, bool)
             keep[every, best + 1] = False
             ids = ids[keep].reshape(len(ids), -1)
             ranks = ranks[keep[:, 1:]].reshape(len(ids), -1)
-            if not ranks.shape[1]:
-                continue
-            for at, on in ((best - 1, best > 0), (best, best < ranks.shape[1])):
+            for at, on in ((best - 1, best > 0), (best, best < ranks.shape[1])) if ranks.shape[1] else ():
                 row, at = every[on], at[on]
                 ranks[row, at] = self.pairs.find(ids[row, at], ids[row, at + 1])
 
@@ -157,13 +163,15 @@ class Vocabulary:
                         heapq.heappush(heap, (rank, k, *pair))
         return np.array([i for i in ids if i >= 0], np.int32)
 
-    def encode_chunks(self, chunks: list[str]) -> list[np.ndarray]:
-        find = regex.compile(self.pattern).findall
-        index: dict[str, int] = {}
-        cut = [[index.setdefault(piece, len(index)) for piece in find(chunk)] for chunk in chunks]
-        merged = self.merge([piece.encode() for piece in index])
-        return [merged[at[0]] if len(at) == 1 else np.concatenate([merged[i] for i in at] or [self.byte_ids[:0]])
-                for at in cut]
+    def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all chunks in a row, and how many each has."""
+        find, index = regex.compile(self.pattern).findall, _Numbered()
+        cut = [find(chunk) for chunk in chunks]
+        every = np.fromiter(map(index.__getitem__, chain.from_iterable(cut)), np.int64)
+        ids, starts, counts = self.merge([piece.encode() for piece in index])
+        ends = np.concatenate(([0], np.cumsum(counts[every])))
+        pieces = np.concatenate(([0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))))
+        return gather(ids, starts[every], counts[every]), np.diff(ends[pieces])
 
 
 class _Numbered(dict):
@@ -200,20 +208,19 @@ class ChunkIds:
         keys = list(self.index)[self.known:] if self.known else list(self.index)
         if not keys:
             return
-        found = self.encode([k[0] if isinstance(k, tuple) else " " + k for k in keys])
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        found, lengths = self.encode([" " + k if type(k) is str else k[0] for k in keys])
         total, count = self.used + int(lengths.sum()), self.known + len(keys)
         if total > len(self.ids):
             self.ids = np.resize(self.ids, 2 * total)
         if count > len(self.starts):
             self.starts, self.lengths = np.resize(self.starts, 2 * count), np.resize(self.lengths, 2 * count)
             self.white = np.resize(self.white, (2 * count, 2))
-        self.ids[self.used:total] = np.concatenate(found)
+        self.ids[self.used:total] = found
         self.lengths[self.known:count] = lengths
         self.starts[self.known:count] = self.used + np.cumsum(lengths) - lengths
-        words = [k[0] if isinstance(k, tuple) else k for k in keys]
-        self.white[self.known:count, 0] = [STARTS_WHITE.match(w) is not None for w in words]
-        self.white[self.known:count, 1] = [ENDS_WHITE.search(w[-1:]) is not None for w in words]
+        words = [k if type(k) is str else k[0] for k in keys]
+        self.white[self.known:count, 0] = [w[:1] in WHITES for w in words]
+        self.white[self.known:count, 1] = [w[-1:] in WHITES for w in words]
         self.known, self.used = count, total
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ numpy call codes an id of every lane. Models start anew with each block.
 from __future__ import annotations
 
 import zlib
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -184,7 +185,12 @@ def _write(tokenizer: bytes, end_id: int, schema: pa.Schema):
         model = Tokenizer.from_str(tokenizer.decode())
         model.encode_special_tokens = True
         alphabet = model.get_vocab_size()
-        find = ChunkIds(lambda chunks: [e.ids for e in model.encode_batch(chunks, add_special_tokens=False)])
+
+        def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            found = [e.ids for e in model.encode_batch(chunks, add_special_tokens=False)]
+            return (np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+
+        find = ChunkIds(encode)
         part, block = TaskContext.get().partitionId(), 0
         keys, lengths, held, size = [], [], [], 0
 
