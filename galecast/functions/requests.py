@@ -27,11 +27,28 @@ ERRORS = ["invalid_json", "missing_series", "invalid_series", "empty_series",
           "ragged_series", "invalid_prediction_length"]
 
 
+def _with_json(df: DataFrame, body: Column, name: str) -> DataFrame:
+    """Add the JSON value that makes up the whole text as a variant; null if there is none.
+
+    The parser itself stops after the first value. Text behind it breaks the object or
+    the array that the body is put into. Of repeated keys the last one counts.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')))
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    # The session decides on repeated keys at the time when a column is resolved.
+    conf, setting = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(setting, "false")
+    conf.set(setting, "true")
+    out = df.withColumn(name, inside)
+    conf.set(setting, before)
+    whole = alone & F.try_variant_get(name, "$.end", "boolean")
+    return out.withColumn(name, F.when(whole, F.variant_get(name, "$.body", "variant")))
+
+
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``series array<array<double>>``, ``prediction_length int`` and
     ``error string`` (null for a valid request) to each row."""
-    v = F.try_parse_json(F.col(body))
-    out = df.withColumn("__v", v)
+    out = _with_json(df, F.col(body), "__v")
     v = F.col("__v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
     sv = F.variant_get(v, "$.series", "variant")

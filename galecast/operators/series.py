@@ -195,12 +195,12 @@ def training_windows(filled_train: DataFrame, lags: int = 144, prediction_length
             .withColumn("__rn", F.row_number().over(w))
             .withColumn("__n", F.count(F.lit(1)).over(
                 w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-            .withColumn("__past", F.collect_list("target").over(w.rowsBetween(-(lags - 1), 0)))
-            .withColumn("__future", F.collect_list("target").over(w.rowsBetween(1, prediction_length)))
+            .withColumn("__past", F.collect_list(F.struct("target")).over(w.rowsBetween(-(lags - 1), 0)))
+            .withColumn("__future", F.collect_list(F.struct("target")).over(w.rowsBetween(1, prediction_length)))
             .where((F.col("__rn") >= lags) & (F.pmod(F.col("__rn") - lags, F.lit(stride)) == 0)
                    & (F.col("__rn") + prediction_length <= F.col("__n")))
             .select("item_id", F.col("timestamp").alias("origin"),
-                    F.col("__past").alias("past"), F.col("__future").alias("future")))
+                    F.col("__past.target").alias("past"), F.col("__future.target").alias("future")))
 
 
 def consecutive_gaps(series: DataFrame, chunk_seconds: int = DAY) -> DataFrame:

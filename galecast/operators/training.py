@@ -307,24 +307,21 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
     # passes (Gram sums, residuals), so they are kept, spilling to disk.
     windows = series_chunks(train, lags, horizon).persist(StorageLevel.MEMORY_AND_DISK)
 
-    tried: list[dict] = []
+    # The prior guards against a fit that does worse. One candidate is always fitted; the
+    # time limit only stops further ones.
     best_w, best_rmse, best_lam = w0, holdout_rmse(frame, w0, levels), None
-    tried.append({"lambda": None, "holdout_rmse": best_rmse})
-    n_examples = 0
-    if time.monotonic() - start < time_limit:
-        xtx, xty, n_examples = gram_sums(windows, lags, horizon)
-        base = max(np.trace(xtx) / xtx.shape[0], 1e-12)
-        for alpha in (1.0, 1e-1, 1e-2, 1e-3, 1e-4):
-            if time.monotonic() - start >= time_limit or n_examples == 0:
-                break
-            lam = alpha * base
-            w = solve(xtx, xty, w0, lam)
-            rmse = holdout_rmse(frame, w, levels)
-            tried.append({"lambda": lam, "holdout_rmse": rmse})
-            if rmse is not None and (best_rmse is None or rmse < best_rmse):
-                best_w, best_rmse, best_lam = w, rmse, lam
-    offsets = residual_offsets(windows, best_w, levels) if n_examples else \
-        [[0.0] * len(levels) for _ in range(horizon)]
+    tried: list[dict] = [{"lambda": None, "holdout_rmse": best_rmse}]
+    xtx, xty, n_examples = gram_sums(windows, lags, horizon)
+    base = max(np.trace(xtx) / xtx.shape[0], 1e-12)
+    for alpha in (1e-2, 1e-1, 1e-3, 1.0, 1e-4) if n_examples else ():
+        if len(tried) > 1 and time.monotonic() - start >= time_limit:
+            break
+        w = solve(xtx, xty, w0, alpha * base)
+        rmse = holdout_rmse(frame, w, levels)
+        tried.append({"lambda": alpha * base, "holdout_rmse": rmse})
+        if rmse is not None and (best_rmse is None or rmse < best_rmse):
+            best_w, best_rmse, best_lam = w, rmse, alpha * base
+    offsets = residual_offsets(windows, best_w, levels)
     if report_path:
         # Holdout RMSE of the chosen model per series, and overall (item_id null).
         err = F.col("mean") - F.col("actual")

@@ -31,9 +31,6 @@ from galecast.session import shared_folder
 from galecast.sources import tables
 from galecast.sources.storage import list_subfolders
 
-# How late a request may arrive (by send time) and still be counted or served.
-REQUEST_LATENESS = "2 days"
-
 
 def stream_table(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -98,11 +95,14 @@ def run(query_builder, checkpoint: str, available_now: bool = True):
 # ------------------------------------------------------------- request streams
 
 def requests_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
-    """Request stream with redeliveries removed within the lateness window."""
+    """Request stream without redeliveries.
+
+    The ids of all requests are kept as state, so that neither a request nor its
+    redelivery can come too late.
+    """
     src = stream_table(spark, data_dir, "forecast_requests", max_files)
     return (src.withColumn("event_time", F.col("sent_at").cast("timestamp"))
-            .withWatermark("event_time", REQUEST_LATENESS)
-            .dropDuplicatesWithinWatermark(["request_id"]))
+            .dropDuplicates(["request_id"]))
 
 
 def serve_stream(spark: SparkSession, data_dir: str, out: str,

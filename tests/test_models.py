@@ -108,7 +108,10 @@ def test_fine_tune_without_examples_keeps_base(spark):
     assert np.allclose(fit.weights, base)
 
 
-def test_time_limit_keeps_first_candidate(spark):
-    fit = fit_forecaster(seasonal_frame(spark, items=2, n=200), "x", lags=24, horizon=H,
-                         time_limit=0.0)
-    assert len(fit.candidates) == 1 and np.allclose(fit.weights, naive_prior(24, H))
+def test_time_limit_leaves_a_fitted_model(spark):
+    fit = fit_forecaster(seasonal_frame(spark, items=2, n=200), "x", lags=24, horizon=H, time_limit=0.0)
+    assert len(fit.candidates) == 2 and fit.examples > 0
+    assert not np.allclose(fit.weights, naive_prior(24, H))
+    assert fit.holdout_rmse <= fit.candidates[0]["holdout_rmse"]
+    for row in fit.model.collect():
+        assert row["offsets"] == sorted(row["offsets"]) and any(row["offsets"])

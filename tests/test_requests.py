@@ -81,3 +81,12 @@ def test_full_response_shape(requests):
     assert mean == [pytest.approx([3, 4, 5]), pytest.approx([5, 5, 5])]
     q, m = json.loads(got["pl_max"]["response"])["forecast"]
     assert len(m[0]) == 1024
+
+
+def test_whole_text_must_be_one_object(spark):
+    # Made-up bodies: text behind the object, repeated keys, brackets that do not match.
+    bodies = {'{"series":[1,2]} x': "invalid_json", '{"series":[1,2]}]': "invalid_json", '{"series":[1,2]}}': "invalid_json",
+              '{"series":[1,2]},{"a":1}': "invalid_json", '{"series":[1,2]},"a":1': "invalid_json", "": "invalid_json",
+              ' {"series":[1,2]}\n': None, '{"series":[1,2],"note":"a","note":"b"}': None}
+    df = spark.createDataFrame([(b,) for b in bodies], "body string")
+    assert {r["body"]: r["error"] for r in parse_bodies(df).collect()} == bodies

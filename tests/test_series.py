@@ -146,3 +146,10 @@ def test_gap_runs(spark):
     reg = spark.createDataFrame(rows, "item_id string, timestamp timestamp_ntz, target double")
     got = sorted((r["gap_start"], r["buckets"]) for r in S.gap_runs(reg, 600).collect())
     assert got == [(base + dt.timedelta(minutes=10), 2), (base + dt.timedelta(minutes=40), 1)]
+
+
+def test_windows_keep_missing_values(spark):
+    rows = [("a", dt.datetime(2025, 1, 1, i), None) for i in range(12)]
+    df = spark.createDataFrame(rows, "item_id string, timestamp timestamp_ntz, target double")
+    found = S.training_windows(df, lags=4, prediction_length=2, stride=3).collect()
+    assert found and all(r["past"] == [None] * 4 and r["future"] == [None] * 2 for r in found)
