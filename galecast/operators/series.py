@@ -82,9 +82,10 @@ def insert_missing(buckets: DataFrame, step_seconds: int | str | Column,
     """Add null-value rows for every missing bucket between a key's first
     and last bucket. ``buckets`` holds one row per observed bucket.
 
-    Uses ``lead`` over the key's observed buckets and explodes only the gap
-    positions, so no full grid is joined back. ``step_seconds`` is a literal,
-    a column name or a Column.
+    ``lead`` over the key's observed buckets gives the number of grid steps to
+    the next one; a single ``explode`` then emits the bucket itself (position
+    0, with its values) and the gap after it, so the input is read once.
+    ``step_seconds`` is a literal, a column name or a Column.
     """
     keys = [key] if isinstance(key, str) else key
     if isinstance(step_seconds, int):
@@ -94,20 +95,20 @@ def insert_missing(buckets: DataFrame, step_seconds: int | str | Column,
     else:
         step = step_seconds
     w = Window.partitionBy(*keys).orderBy(time)
-    secs = epoch_seconds(time)
-    with_next = (buckets.withColumn("__secs", secs)
-                 .withColumn("__next", F.lead("__secs").over(w))
-                 .withColumn("__step", step.cast("bigint")))
-    missing_count = ((F.col("__next") - F.col("__secs")) / F.col("__step")).cast("bigint") - 1
-    gaps = (with_next.where(F.col("__next").isNotNull() & (missing_count > 0))
-            .select(*keys, "__secs", "__step",
-                    F.explode(F.sequence(F.lit(1).cast("bigint"), missing_count)).alias("__k"))
-            .select(*keys, from_epoch_seconds(F.col("__secs") + F.col("__k") * F.col("__step"))
-                    .alias(time)))
-    for c in buckets.columns:
-        if c not in keys and c != time:
-            gaps = gaps.withColumn(c, F.lit(None).cast(buckets.schema[c].dataType))
-    return buckets.unionByName(gaps)
+    steps_on = ((F.lead("__secs").over(w) - F.col("__secs")) / F.col("__step")).cast("bigint")
+    spread = (buckets.withColumn("__secs", epoch_seconds(time))
+              .withColumn("__step", step.cast("bigint"))
+              .withColumn("__last", F.greatest(F.lit(1), F.coalesce(steps_on, F.lit(1))) - 1)
+              .withColumn("__k", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__last")))))
+    own = F.col("__k") == 0
+    gap_time = from_epoch_seconds(F.col("__secs") + F.col("__k") * F.col("__step"))
+
+    def on_grid(c: str) -> Column:
+        if c in keys:
+            return F.col(c)
+        return F.when(own, F.col(c)).otherwise(gap_time if c == time else F.lit(None)).alias(c)
+
+    return spread.select(*[on_grid(c) for c in buckets.columns])
 
 
 def regularize(series: DataFrame, step_seconds: int = TEN_MINUTES) -> DataFrame:
@@ -301,52 +302,47 @@ def tail_context(buckets: DataFrame, context_length: int = 512,
 
     ``buckets`` holds observed buckets only (one row per key and bucket
     start; the value may be null). ``step_seconds`` is a literal or the name
-    of a per-key column in ``buckets``. Steps:
-
-    1. per key: first and last bucket, window start S = max(first, last-(C-1)*step);
-    2. the key's last C non-null buckets (a WindowGroupLimit, trimmed before
-       the shuffle). If any non-null bucket precedes S, the latest of them is
-       among these and carries its value into the window; if none does, all
-       non-null buckets are among them, so the earliest is the back-fill value;
-    3. grid positions 0..n-1 unioned with those buckets, filled by one window
-       over at most 2C rows per key, and packed oldest first.
+    of a per-key column in ``buckets``.
+
+    The input is read once. Per key, only the last C buckets with a value and
+    the last C without one are kept (a WindowGroupLimit, trimmed before the
+    shuffle). They settle everything the context needs:
+
+    * its end, the last bucket, and its start S, C buckets back or the key's
+      first bucket: if a bucket was trimmed, C later ones lie after it, so S
+      is C buckets back in any case;
+    * the value carried into it: with fewer than C values inside the context,
+      the latest value before S is among those kept.
+
+    Each kept value then fills the grid up to the next one.
     """
     keys = [key] if isinstance(key, str) else key
-    step = F.lit(step_seconds) if isinstance(step_seconds, int) else F.col(step_seconds)
-    agg = [F.min(time).alias("__first"), F.max(time).alias("last_timestamp")]
-    if not isinstance(step_seconds, int):
-        agg.append(F.first(step_seconds).alias(step_seconds))
-    stats = (buckets.groupBy(*keys).agg(*agg)
-             .withColumn("__step", step.cast("bigint")))
-    span_back = (context_length - 1) * F.col("__step")
-    stats = stats.withColumn("__start", F.greatest(
-        F.col("__first"), F.timestamp_add("SECOND", -span_back, F.col("last_timestamp"))))
-    stats = stats.withColumn("__n", (F.timestamp_diff("SECOND", F.col("__start"),
-                                                      F.col("last_timestamp"))
-                                     / F.col("__step")).cast("bigint") + 1)
-    w = Window.partitionBy(*keys).orderBy(F.col(time).desc())
-    recent = (buckets.where(F.col(value).isNotNull())
-              .withColumn("__rn", F.row_number().over(w))
-              .where(F.col("__rn") <= context_length)
-              .select(*keys, time, value))
-    obs = (recent.join(stats.select(*keys, "__start", "__step"), keys)
-           .select(*keys, (F.timestamp_diff("SECOND", F.col("__start"), F.col(time))
-                           / F.col("__step")).cast("bigint").alias("__idx"),
-                   F.col(value).cast("double").alias("__v"), F.lit(0).alias("__grid")))
-    grid = stats.select(*keys, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("__n") - 1))
-                        .alias("__idx"), F.lit(None).cast("double").alias("__v"),
-                        F.lit(1).alias("__grid"), "last_timestamp")
-    obs = obs.withColumn("last_timestamp", F.lit(None).cast("timestamp_ntz"))
-    ww = Window.partitionBy(*keys).orderBy("__idx", "__grid")
-    filled = (obs.unionByName(grid)
-              .withColumn("__f", F.coalesce(
-                  F.last("__v", ignorenulls=True).over(ww.rowsBetween(Window.unboundedPreceding, 0)),
-                  F.first("__v", ignorenulls=True).over(
-                      ww.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
-              .where(F.col("__grid") == 1))
-    # Grid rows carry the key's last bucket, so no join back to the statistics.
-    packed = filled.groupBy(*keys).agg(
-        F.max("last_timestamp").alias("last_timestamp"),
-        F.sort_array(F.collect_list(F.struct("__idx", "__f"))).alias("__pts"))
-    return packed.select(*keys, "last_timestamp",
-                         F.transform("__pts", lambda p: p["__f"]).alias("values"))
+    empty = F.col(value).isNull()
+    w = Window.partitionBy(*keys, empty).orderBy(F.col(time).desc())
+    recent = (buckets.withColumn("__rn", F.row_number().over(w))
+              .where(F.col("__rn") <= context_length))
+    step = (F.lit(step_seconds) if isinstance(step_seconds, int) else F.first(step_seconds))
+    packed = recent.groupBy(*keys).agg(
+        F.min(time).alias("__first"), F.max(time).alias("last_timestamp"),
+        step.cast("bigint").alias("__step"),
+        F.sort_array(F.collect_list(F.when(~empty, F.struct(
+            F.col(time).alias("t"), F.col(value).cast("double").alias("v"))))).alias("__pts"))
+    start = F.greatest("__first", F.timestamp_add(
+        "SECOND", -(context_length - 1) * F.col("__step"), F.col("last_timestamp")))
+
+    def grid_position(t: Column) -> Column:
+        offset = F.timestamp_diff("SECOND", F.col("__start"), t) / F.col("__step")
+        return F.greatest(F.lit(0), offset.cast("int"))
+
+    placed = packed.withColumn("__start", start).select(
+        *keys, "last_timestamp", (grid_position(F.col("last_timestamp")) + 1).alias("__n"),
+        F.transform("__pts", lambda p: p["v"]).alias("__v"),
+        F.transform("__pts", lambda p: grid_position(p["t"])).alias("__at"))
+    # The first value also fills the buckets before it.
+    later = F.slice("__at", 2, F.greatest(F.lit(0), F.size("__at") - 1))
+    begins = F.concat(F.array(F.lit(0)), later)
+    lengths = F.zip_with(begins, F.concat(later, F.array("__n")), lambda a, b: b - a)
+    filled = F.flatten(F.zip_with("__v", lengths, lambda v, n: F.array_repeat(v, n)))
+    nothing = F.array_repeat(F.lit(None).cast("double"), F.col("__n"))
+    return placed.select(*keys, "last_timestamp",
+                         F.when(F.size("__v") == 0, nothing).otherwise(filled).alias("values"))

@@ -66,7 +66,8 @@ def regularize_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.infer_frequency(series_from(spark, data_dir))
+    # The gaps, their carries and the row counts all read the series.
+    return S.infer_frequency(cut_lineage(series_from(spark, data_dir)))
 
 
 def fill_gaps_ffill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """Physical plans: the shapes that matter at scale."""
 
-from galecast.plans import forecasting, serving
+import pytest
+
+from galecast.plans import forecasting, preparation, serving
 from galecast.plans.preparation import series_from
 
 
@@ -30,3 +32,14 @@ def test_context_trims_before_shuffle(spark, small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
     assert "EvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [forecasting.hourly_power_interval, forecasting.predict_quantiles,
+                                 preparation.regularize_series, preparation.fill_gaps_ffill])
+def test_telemetry_is_scanned_once(spark, small, job):
+    assert plan_of(job(spark, small)).count("FileScan") == 1
+
+
+def test_frequency_reads_a_stored_series(spark, small):
+    # The series is materialised by one earlier job; the telemetry is not read again.
+    assert "FileScan" not in plan_of(preparation.infer_frequency(spark, small))
