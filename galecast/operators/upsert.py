@@ -1,13 +1,15 @@
-"""A versioned series store with upsert-by-key merges.
+"""A series store that keeps each merged batch and resolves keys on read.
 
-Parquet files are immutable, so each merge that changes something writes a
-new version folder (``v=000001``, ``v=000002``, ...) and readers use the
-highest one. A merge never edits an older version, and merging a batch that
-changes nothing writes nothing, so rerunning a batch is a no-op.
+A merge writes the batch's winning messages to a folder of their own,
+partitioned by day, and touches nothing else:
 
-The stored table keeps, next to ``item_id, timestamp, target``, the winning
-message's ``received_at`` and ``reading_id``: later batches win a key only
-when their message is later (ties to the larger reading_id).
+    <root>/batch_id=7/day=2024-03-01/...
+
+Merging the same batch again overwrites that folder with the same rows, so a
+job may stop at any point and replay its last batch. Readers take, per
+``(item_id, timestamp)``, the message received last (ties to the larger
+``reading_id``), whatever order the batches came in; readers of a few days open
+only those days' folders.
 """
 
 from __future__ import annotations
@@ -16,64 +18,60 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.operators.series import keyed_readings
-from galecast.sources.storage import list_subfolders
+from galecast.sources.storage import exists, list_subfolders
 
 KEYS = ["item_id", "timestamp"]
-STORED = "item_id string, timestamp timestamp_ntz, target double, received_at timestamp_ntz, reading_id bigint"
-CHANGES = "item_id string, timestamp timestamp_ntz, action string, old_target double, new_target double"
+STORED = ("item_id string, timestamp timestamp_ntz, target double, received_at timestamp_ntz, "
+          "reading_id bigint, batch_id bigint, day date")
 
 
-def batch_winners(readings: DataFrame) -> DataFrame:
-    """Winning message per series key within one batch of telemetry."""
-    keyed = keyed_readings(readings).where(F.col("timestamp").isNotNull())
-    w = keyed.groupBy(*KEYS).agg(F.max(F.struct("received_at", "reading_id", "target")).alias("w"))
-    return w.select(*KEYS, F.col("w.target").alias("target"),
-                    F.col("w.received_at").alias("received_at"),
-                    F.col("w.reading_id").alias("reading_id"))
+def winners(rows: DataFrame) -> DataFrame:
+    """Per series key, the message received last."""
+    last = F.max(F.struct("received_at", "reading_id", "target")).alias("w")
+    return rows.groupBy(*KEYS).agg(last).select(*KEYS, "w.target", "w.received_at", "w.reading_id")
 
 
 class SeriesStore:
-    """Series table at ``root`` with versioned snapshots and merge by key."""
+    """Series table at ``root``, merged batch by batch."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        return sorted(int(n[2:]) for n in list_subfolders(self.spark, self.root + "/data")
-                      if n.startswith("v="))
+    def merge(self, readings: DataFrame, batch_id: int) -> None:
+        """Add a batch of telemetry; the same ``batch_id`` replaces its earlier attempt."""
+        keyed = keyed_readings(readings).where(F.col("timestamp").isNotNull())
+        (winners(keyed).withColumn("day", F.to_date("timestamp"))
+         .write.mode("overwrite").partitionBy("day").parquet(f"{self.root}/batch_id={batch_id}"))
 
-    def current(self) -> DataFrame:
-        """Latest snapshot with merge metadata (empty before the first merge)."""
-        versions = self._versions()
-        if not versions:
+    def rows(self, days: list[str] | None = None) -> DataFrame:
+        """Stored messages of all batches, or only those of some days."""
+        if not exists(self.spark, self.root):
             return self.spark.createDataFrame([], STORED)
-        return self.spark.read.parquet(f"{self.root}/data/v={versions[-1]:06d}")
-
-    def series(self) -> DataFrame:
-        return self.current().select("item_id", "timestamp", "target")
-
-    def merge(self, readings: DataFrame) -> DataFrame:
-        """Upsert a batch of telemetry; return the keys it inserted or updated."""
-        versions = self._versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        old = self.current()
-        new = batch_winners(readings)
-        o = old.select(*KEYS, F.struct("received_at", "reading_id").alias("o_ord"),
-                       F.col("target").alias("old_target"))
-        n = new.select(*KEYS, F.struct("received_at", "reading_id").alias("n_ord"),
-                       F.col("target").alias("new_target"), "received_at", "reading_id")
-        joined = n.join(o, KEYS, "left")
-        wins = joined.where(F.col("o_ord").isNull() | (F.col("n_ord") > F.col("o_ord")))
-        changes_path = f"{self.root}/changes/v={nxt:06d}"
-        (wins.select(*KEYS, F.when(F.col("o_ord").isNull(), "insert").otherwise("update")
-                     .alias("action"), "old_target", "new_target")
-         .write.mode("overwrite").parquet(changes_path))
-        changes = self.spark.read.parquet(changes_path)
-        if changes.limit(1).count() == 0:
-            return changes
-        winners = wins.select(*KEYS, F.col("new_target").alias("target"), "received_at", "reading_id")
-        kept = old.join(winners.select(*KEYS), KEYS, "left_anti")
-        (kept.unionByName(winners).repartitionByRange(*KEYS).sortWithinPartitions(*KEYS)
-         .write.mode("errorifexists").parquet(f"{self.root}/data/v={nxt:06d}"))
-        return changes
+        stored = self.spark.read.schema(STORED).parquet(self.root)
+        return stored if days is None else stored.where(F.col("day").isin(
+            [F.lit(d).cast("date") for d in days]))
+
+    def days_of(self, batch_id: int) -> list[str]:
+        """Days a batch holds readings for, from its folder names."""
+        folders = list_subfolders(self.spark, f"{self.root}/batch_id={batch_id}")
+        return [name[4:] for name in folders if name.startswith("day=")]
+
+    def series(self, days: list[str] | None = None) -> DataFrame:
+        return winners(self.rows(days)).select("item_id", "timestamp", "target")
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """Keys that a batch inserted or updated over the batches before it."""
+        rows = self.rows(self.days_of(batch_id))
+        new = F.col("batch_id") == batch_id
+        order = F.struct("received_at", "reading_id", "target")
+        both = (rows.where(F.col("batch_id") <= batch_id).groupBy(*KEYS)
+                .agg(F.max(F.when(new, order)).alias("new"), F.max(F.when(~new, order)).alias("old")))
+
+        def rank(side: str) -> F.Column:
+            return F.struct(f"{side}.received_at", f"{side}.reading_id")
+
+        won = F.col("new").isNotNull() & (F.col("old").isNull() | (rank("new") > rank("old")))
+        return both.where(won).select(
+            *KEYS, F.when(F.col("old").isNull(), "insert").otherwise("update").alias("action"),
+            F.col("old.target").alias("old_target"), F.col("new.target").alias("new_target"))

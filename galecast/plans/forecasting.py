@@ -29,7 +29,12 @@ def hourly_filled(series: DataFrame) -> DataFrame:
 
 
 def hourly_interval(series: DataFrame, coverage: float = 0.8) -> DataFrame:
-    ctx = S.tail_context(hourly_buckets(series), HOURLY_CONTEXT, S.HOUR)
+    return interval_from_hours(hourly_buckets(series), coverage)
+
+
+def interval_from_hours(hours: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Interval forecast of the next 24 hours from observed hourly means."""
+    ctx = S.tail_context(hours, HOURLY_CONTEXT, S.HOUR)
     return interval_forecast(ctx, ["item_id"], season=24, horizon=24, coverage=coverage,
                              step_seconds=S.HOUR)
 

@@ -7,11 +7,14 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.functions.timeparse import offset_seconds, wall_clock, zone_suffix
 from galecast.operators import series as S
+from galecast.operators.upsert import SeriesStore
 from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
 
@@ -177,7 +180,8 @@ def publish_series(series: DataFrame, path: str) -> DataFrame:
     """Write a series table partitioned by month ('YYYY-MM'), replacing only
     the months present in ``series``; rerunning gives the same data set."""
     dated = series.withColumn("month", F.date_format("timestamp", "yyyy-MM"))
-    (dated.repartition("month", "item_id").write
+    # Days spread a month of a very long series over several tasks.
+    (dated.repartition("month", "item_id", F.to_date("timestamp")).write
      .option("partitionOverwriteMode", "dynamic").mode("overwrite")
      .partitionBy("month").parquet(path))
     return series.sparkSession.read.parquet(path).select("item_id", "timestamp", "target", "month")
@@ -188,12 +192,13 @@ def publish_series_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_series(series_from(spark, data_dir), path)
 
 
-def receipt_cutoff(readings: DataFrame):
-    """Midpoint between the first and last received_at, floored to the second."""
+def receipt_cutoff(readings: DataFrame) -> datetime | None:
+    """Midpoint between the first and last received_at, floored to the second;
+    None without readings."""
     row = readings.agg(F.min("received_at").alias("a"), F.max("received_at").alias("b")).first()
     if row["a"] is None:
         return None
-    return row["a"] + (row["b"] - row["a"]) // 2
+    return (row["a"] + (row["b"] - row["a"]) / 2).replace(microsecond=0)
 
 
 def upsert_series_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,14 +206,12 @@ def upsert_series_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per key whose winner came from the later batch.
     """
-    from galecast.operators.upsert import SeriesStore
     readings = tables.telemetry(spark, data_dir)
-    cutoff = receipt_cutoff(readings)
-    cut = F.lit(cutoff.replace(microsecond=0)).cast("timestamp_ntz")
+    cut = F.lit(receipt_cutoff(readings)).cast("timestamp_ntz")
     store = SeriesStore(spark, shared_folder(spark, "series_store"))
-    store.merge(readings.where(F.col("received_at") < cut))
-    return store.merge(readings.where(F.col("received_at") >= cut))
-
+    store.merge(readings.where(F.col("received_at") < cut), 0)
+    store.merge(readings.where(F.col("received_at") >= cut), 1)
+    return store.changes(1)
 
 
 # ------------------------------------------------------------------ DuckDB SQL

@@ -8,6 +8,8 @@ code on its row instead of a failed job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,9 +57,12 @@ def score_parsed(parsed: DataFrame, mean_only: bool = False) -> DataFrame:
     return scored.withColumn("response", F.when(valid, response))
 
 
-def score_requests(requests: DataFrame, mean_only: bool = False) -> DataFrame:
-    """Requests (``request_id``, ``body``) -> ``request_id, error, response``."""
-    return score_parsed(parse_bodies(requests), mean_only).select("request_id", "error", "response")
+def score_requests(requests: DataFrame, mean_only: bool = False,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Requests (``request_id``, ``body``) -> ``request_id, error, response`` and
+    the columns to ``keep``."""
+    return score_parsed(parse_bodies(requests), mean_only).select(
+        "request_id", "error", "response", *keep)
 
 
 def serve_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +95,8 @@ def request_errors_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.groupBy("client_id", "error").agg(F.count(F.lit(1)).alias("requests"))
 
 
-def score_with_model(requests: DataFrame, model_rows: DataFrame) -> DataFrame:
+def score_with_model(requests: DataFrame, model_rows: DataFrame,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Score requests with one stored linear model version.
 
     The packed model (steps x lags numbers) is broadcast; a horizon beyond
@@ -107,7 +113,7 @@ def score_with_model(requests: DataFrame, model_rows: DataFrame) -> DataFrame:
     scored = parsed.withColumn("__fc", F.when(valid, per))
     response = full_response(F.transform("__fc", lambda f: f["quantiles"]),
                              F.transform("__fc", lambda f: f["mean"]))
-    return scored.select("request_id", "error", F.when(valid, response).alias("response"))
+    return scored.select("request_id", "error", F.when(valid, response).alias("response"), *keep)
 
 
 def score_requests_with_model(spark: SparkSession, data_dir: str,
