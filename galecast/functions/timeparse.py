@@ -78,10 +78,6 @@ def bucket_start(ts: Column | str, step_seconds: int | Column,
     return F.timestamp_add("SECOND", F.floor(secs / step).cast("bigint") * step, anchor)
 
 
-def add_seconds(ts: Column | str, secs: Column | int) -> Column:
-    return F.timestamp_add("SECOND", F.lit(secs) if isinstance(secs, int) else secs, _col(ts))
-
-
 def month_index(month_text: Column | str) -> Column:
     """'YYYY-MM' to a running month number (year * 12 + month - 1)."""
     m = _col(month_text)

@@ -14,6 +14,8 @@ item is bounded by the time span divided by the step, not by the raw rate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,35 +40,37 @@ def clean_power(c: Column | str) -> Column:
     return F.when(F.isnan(col) | col.isin(*SENTINELS), F.lit(None).cast("double")).otherwise(col)
 
 
-def keyed_readings(readings: DataFrame) -> DataFrame:
+def keyed_readings(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Telemetry rows mapped to series keys, before choosing winners.
 
     Adds ``item_id``, ``timestamp`` (null when the time text is invalid) and
-    ``target``; keeps ``reading_id`` and ``received_at`` for ordering.
+    ``target``; keeps ``reading_id`` and ``received_at`` for ordering, and
+    the columns named in ``keep``.
     """
     return readings.select(
         "reading_id", "received_at", "ts_text",
         clean_item_id("turbine_id").alias("item_id"),
         wall_clock("ts_text").alias("timestamp"),
-        clean_power("active_power").alias("target"))
+        clean_power("active_power").alias("target"), *keep)
 
 
-def choose_winners(keyed: DataFrame) -> DataFrame:
+def choose_winners(keyed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per (item_id, timestamp): the latest received_at wins, ties to
     the larger reading_id. Exact repeats share a reading_id, so they collapse.
 
     A hash aggregate on the full key: partial aggregation runs before the
     shuffle and the key spreads even a very hot turbine over all partitions.
     """
-    win = F.max(F.struct("received_at", "reading_id", "target")).alias("w")
+    win = F.max(F.struct("received_at", "reading_id", "target", *keep)).alias("w")
     return (keyed.groupBy("item_id", "timestamp").agg(win)
-            .select("item_id", "timestamp", F.col("w.target").alias("target")))
+            .select("item_id", "timestamp", *[F.col("w." + c).alias(c) for c in ("target", *keep)]))
 
 
-def prepare_series(readings: DataFrame) -> DataFrame:
-    """Raw telemetry -> series table (one row per item and wall-clock time)."""
-    keyed = keyed_readings(readings).where(F.col("timestamp").isNotNull())
-    return choose_winners(keyed)
+def prepare_series(readings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Raw telemetry -> series table (one row per item and wall-clock time),
+    with further columns of the chosen readings if asked for."""
+    keyed = keyed_readings(readings, keep).where(F.col("timestamp").isNotNull())
+    return choose_winners(keyed, keep)
 
 
 def bucket_means(series: DataFrame, step_seconds: int = TEN_MINUTES) -> DataFrame:

@@ -327,7 +327,7 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
         err = F.col("mean") - F.col("actual")
         (holdout_errors(frame, best_w, levels).rollup("item_id")
          .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
-         .write.mode("overwrite").parquet(report_path))
+         .write.parquet(report_path))
     frame.unpersist()
     windows.unpersist()
     config = {"lags": lags, "prediction_length": horizon, "levels": levels,

@@ -14,18 +14,20 @@ from galecast.operators.models import ModelTable
 from galecast.plans.models import CSV_MODEL, train_model
 from galecast.session import shared_folder
 from galecast.sources import sinks, tables
-from galecast.sources.csv_exports import MEASURES, parse_exports
+from galecast.sources.csv_exports import MEASURES, parse_exports, read_export_files
+from galecast.sources.series_csv import (assign_item_id, read_series_csv, select_series_columns,
+                                         to_series_frame)
 
 
-def ingest(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Parse the landed files, write readings and quarantine under ``out``."""
-    readings, quarantine = parse_exports(tables.csv_exports(spark, data_dir))
+def ingest(exports: DataFrame, out: str) -> DataFrame:
+    """Parse landed files, write readings and quarantine under ``out``."""
+    readings, quarantine = parse_exports(exports)
     sinks.write_table(quarantine, f"{out}/quarantine")
     return sinks.write_keyed(readings, f"{out}/readings", ["item_id", "timestamp"])
 
 
 def ingest_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest(spark, data_dir, shared_folder(spark, "csv_ingest"))
+    return ingest(tables.csv_exports(spark, data_dir), shared_folder(spark, "csv_ingest"))
 
 
 def export_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +61,37 @@ def predict_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
                              levels=INTERVAL_LEVELS, step_seconds=S.TEN_MINUTES)
 
 
+def regular_power(readings: DataFrame) -> DataFrame:
+    """Parsed readings -> active power on a 10-minute grid."""
+    series = readings.select("item_id", "timestamp", F.col("active_power").alias("target"))
+    return S.regularize(series, S.TEN_MINUTES)
+
+
+def series_from_file(spark: SparkSession, uri: str, item_id: str, target: str) -> DataFrame:
+    """The series in a headered CSV file (or several) of one turbine."""
+    tagged = assign_item_id(read_series_csv(spark, uri), item_id)
+    return to_series_frame(select_series_columns(tagged, "timestamp", target))
+
+
+def fine_tune_from_files(spark: SparkSession, folder: str, table: ModelTable, base_model: str,
+                         out: str, time_limit: float = 100.0) -> DataFrame:
+    """CSV files in storage and a stored base model -> the base model's next version.
+
+    Parsed readings, malformed lines and the holdout RMSE per turbine go to ``out``.
+    Raises ``ModelNotFound`` before reading any file if the base model is missing.
+    """
+    base = table.load(base_model)
+    config = {"base_model": base_model, "base_version": int(base.first()["version"])}
+    regular = regular_power(ingest(read_export_files(spark, folder), out))
+    return train_model(regular, table, base_model, time_limit, report_path=f"{out}/holdout_rmse",
+                       prior_model=base, extra_config=config)
+
+
 def train_forecaster_from_csv(spark: SparkSession, data_dir: str, model_table: str | None = None,
                               time_limit: float = 100.0) -> DataFrame:
     """Landed files -> series -> fitted 'csv-10min' forecaster, stored as a new version."""
     out = shared_folder(spark, "train_from_csv")
-    readings = ingest(spark, data_dir, out)
-    series = readings.select("item_id", "timestamp", F.col("active_power").alias("target"))
-    regular = S.regularize(series, S.TEN_MINUTES)
+    regular = regular_power(ingest(tables.csv_exports(spark, data_dir), out))
     table = ModelTable(spark, model_table or f"{out}/models")
     return train_model(regular, table, CSV_MODEL, time_limit, report_path=f"{out}/holdout_rmse")
 

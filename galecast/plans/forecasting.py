@@ -75,23 +75,27 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.unionByName(fc)
 
 
-def site_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Interval forecast of each site's total hourly power.
+def site_interval(hours: DataFrame, turbines: DataFrame) -> DataFrame:
+    """Interval forecast of each site's total hourly power, from hourly means per
+    item and the turbine list (``item_id, site_id``).
 
     Turbine hourly means are computed first (much smaller than raw rows),
     then joined to the turbine list; AQE turns that join into a broadcast at
     run time when the turbine side is small, without a hint on a table that
     grows with the fleet.
     """
-    ser = series_from(spark, data_dir)
-    turb = tables.turbines(spark, data_dir).select(F.col("turbine_id").alias("item_id"), "site_id")
-    hourly = hourly_buckets(ser).where(F.col("target").isNotNull()).join(turb, "item_id")
+    hourly = hours.where(F.col("target").isNotNull()).join(turbines, "item_id")
     site = hourly.groupBy("site_id", "timestamp").agg(F.sum("target").alias("target"))
     ctx = S.tail_context(site, HOURLY_CONTEXT, S.HOUR, key="site_id")
     out = interval_forecast(ctx, ["site_id"], season=24, horizon=24, step_seconds=S.HOUR)
     return out.select("site_id", "step", "timestamp", "low", "median", "high")
 
 
+def site_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    turb = tables.turbines(spark, data_dir).select(F.col("turbine_id").alias("item_id"), "site_id")
+    return site_interval(hourly_buckets(series_from(spark, data_dir)), turb)
+
+
 def daily_energy(series: DataFrame) -> DataFrame:
     """Daily energy (MWh) from the filled hourly series, complete days only."""
     hourly = hourly_filled(series)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,10 +190,6 @@ def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
                       "rmse_model", "rmse_naive")
 
 
-def model_config(rows: DataFrame) -> dict:
-    return json.loads(rows.first()["config"])
-
-
 def predict_with_external_model(spark: SparkSession, data_dir: str, loader=None,
                                 model_key: str | None = None) -> DataFrame:
     """Forecast every item with a user-supplied pretrained forecaster.

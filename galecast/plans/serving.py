@@ -13,11 +13,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.functions.forecaster import NINE_LEVELS
-from galecast.functions.linear import linear_forecast, pack_model
+from galecast.functions.forecaster import NINE_LEVELS, let
+from galecast.functions.linear import fit_context, linear_forecast, mean_abs, pack_model
 from galecast.functions.requests import (forecast_batch, full_response, mean_response,
                                          normalized_series, parse_bodies)
-from galecast.operators.models import select_model
+from galecast.functions.timeparse import bucket_start
+from galecast.operators.models import ModelNotFound, select_model
+from galecast.operators.series import HOUR
 from galecast.session import shared_folder
 from galecast.sources import tables
 
@@ -122,6 +124,73 @@ def score_requests_with_model(spark: SparkSession, data_dir: str,
     return score_with_model(distinct_requests(spark, data_dir), model)
 
 
+def request_latency(requests: DataFrame, responses: DataFrame) -> DataFrame:
+    """Seconds to the first response per client and hour of sending.
+
+    Takes distinct requests and the response log, in which a request may have several
+    responses or none.
+    """
+    first = responses.groupBy("request_id").agg(F.min("responded_at").alias("responded_at"))
+    seconds = F.timestamp_diff("MICROSECOND", F.col("sent_at"), F.col("responded_at")) / 1e6
+    answered = requests.join(first, "request_id", "left").select(
+        "client_id", bucket_start("sent_at", HOUR).alias("hour"), seconds.alias("s"))
+    return answered.groupBy("client_id", "hour").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("s").alias("answered"),
+        F.avg("s").alias("mean_seconds"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY s)").alias("p95_seconds"),
+        F.max("s").alias("max_seconds"))
+
+
+def request_latency_by_client(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast the service answered each client, hour by hour, and what it left out."""
+    return request_latency(distinct_requests(spark, data_dir).select(
+        "request_id", "client_id", "sent_at"), tables.responses(spark, data_dir))
+
+
+def answer_changes(requests: DataFrame, new_model: DataFrame, old_model: DataFrame) -> DataFrame:
+    """How much answers would change between two stored model versions, per client.
+
+    A change is the distance between the mean forecasts of one step, divided by the mean
+    size of the series' recent values, so that large and small series count alike.
+    """
+    new, old = [F.broadcast(pack_model(rows).select(F.col("steps").alias(f"{name}_steps"),
+                                                    F.col("lags").alias(f"{name}_lags")))
+                for name, rows in (("new", new_model), ("old", old_model))]
+    horizon = F.col("prediction_length")
+    valid = (parse_bodies(requests).crossJoin(new).crossJoin(old)
+             .where(F.col("error").isNull() & (horizon <= F.size("new_steps"))))
+
+    def changes(s: F.Column) -> F.Column:
+        means = [linear_forecast(s, F.col(f"{v}_steps"), F.col(f"{v}_lags"), horizon)["mean"]
+                 for v in ("new", "old")]
+        return let(mean_abs(fit_context(s, F.col("new_lags"))), lambda scale: F.zip_with(
+            *means, lambda a, b: F.abs(a - b) / scale))
+
+    # Filling leaves nulls only in series without any value.
+    known = F.filter(normalized_series(F.col("series")), lambda s: F.element_at(s, 1).isNotNull())
+    per_request = valid.select("client_id", F.flatten(F.transform(known, changes)).alias("c"))
+    total = F.aggregate("c", F.lit(0.0), lambda a, x: a + x)
+    sums = per_request.select("client_id", F.size("c").alias("points"), total.alias("total"),
+                              F.array_max("c").alias("largest"))
+    points = F.sum("points")
+    return sums.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("requests"), points.alias("points"),
+        F.when(points > 0, F.sum("total") / points).alias("mean_change"),
+        F.max("largest").alias("max_change"))
+
+
+def replay_requests_by_version(spark: SparkSession, data_dir: str,
+                               model_id: str = BASE_MODEL) -> DataFrame:
+    """What switching to the newest model version would change for each client."""
+    models = tables.stored_models(spark, data_dir).where(F.col("model_id") == model_id).cache()
+    newest = [r["version"] for r in models.select("version").distinct()
+              .orderBy(F.desc("version")).limit(2).collect()]
+    if len(newest) < 2:
+        raise ModelNotFound(f"comparing versions of {model_id!r} takes two stored ones")
+    return answer_changes(distinct_requests(spark, data_dir),
+                          *[models.where(F.col("version") == v) for v in newest])
+
+
 # ------------------------------------------------------------------ DuckDB SQL
 # Independent statement of ``validate_requests`` with DuckDB's JSON functions.
 
@@ -170,3 +239,17 @@ FROM ({REQUEST_ERRORS_SQL}) v
 JOIN (SELECT DISTINCT ON (request_id) request_id, client_id FROM forecast_requests) f USING (request_id)
 GROUP BY 1, 2
 """
+
+# DuckDB statement of ``request_latency_by_client``.
+REQUEST_LATENCY_SQL = """
+WITH q AS (SELECT DISTINCT request_id, client_id, sent_at FROM forecast_requests),
+a AS (SELECT request_id, min(responded_at) AS t FROM forecast_responses GROUP BY 1),
+l AS (SELECT client_id, date_trunc('hour', sent_at) AS hour,
+             date_diff('microsecond', sent_at, t) / 1e6 AS s
+      FROM q LEFT JOIN a USING (request_id)),
+r AS (SELECT *, count(s) OVER (PARTITION BY client_id, hour) AS n,
+             count(s) OVER (PARTITION BY client_id, hour ORDER BY s) AS upto FROM l)
+SELECT client_id, hour, count(*) AS requests, count(s) AS answered, avg(s) AS mean_seconds,
+       min(s) FILTER (WHERE upto * 100 >= n * 95) AS p95_seconds, max(s) AS max_seconds
+FROM r GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ over all executors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,37 @@ QUARANTINE = T.StructType([
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
+# <turbine_id>/<exported_at>_<export_id>.csv, with exported_at as 20250315T224552.000000
+FILE_PATH_PATTERN = r"([^/]+)/(\d{8}T\d{6}\.\d{6})_(\d+)\.csv$"
+
+
+def read_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV files in storage, one row each, with what their names say about them.
+
+    Files lie in a folder per turbine and are named by the time and number of the
+    export: ``WT-001/20250315T224552.000000_17.csv``. Files with other names are left
+    out. Bodies stay text, so every file is read by its own header.
+    """
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+    def part(i: int) -> F.Column:
+        return F.regexp_extract("path", FILE_PATH_PATTERN, i)
+
+    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv")
+             .text(folder, wholetext=True).select(path.alias("path"), F.col("value").alias("body")))
+    return files.where(F.col("path").rlike(FILE_PATH_PATTERN)).select(
+        part(3).cast("bigint").alias("export_id"), part(1).alias("turbine_id"),
+        F.col("path").alias("file_name"),
+        F.to_timestamp_ntz(part(2), F.lit("yyyyMMdd'T'HHmmss.SSSSSS")).alias("exported_at"), "body")
+
+
+def first_deliveries(exports: DataFrame) -> DataFrame:
+    """Files without later copies: of equal bodies of one turbine the first export stays."""
+    first = F.min(F.struct("exported_at", "export_id", "file_name", "body")).alias("f")
+    return (exports.groupBy("turbine_id", F.sha2("body", 256), F.octet_length("body")).agg(first)
+            .select("f.export_id", "turbine_id", "f.file_name", "f.exported_at", "f.body"))
+
+
 def number(text: F.Column) -> F.Column:
     """A decimal number, or null for empty cells, NA tokens and other text."""
     t = F.trim(text)
@@ -63,11 +94,11 @@ def file_lines(exports: DataFrame) -> DataFrame:
 def parse_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Landed files -> (typed readings, quarantined lines).
 
-    Readings hold one row per (item_id, timestamp): a file re-exported with
-    the same body adds nothing, and where files disagree the later
-    ``exported_at`` wins, ties to the larger ``export_id``.
+    Readings hold one row per (item_id, timestamp): a file delivered again
+    adds nothing, and where files disagree the later ``exported_at`` wins,
+    ties to the larger ``export_id``.
     """
-    lines = file_lines(exports)
+    lines = file_lines(first_deliveries(exports))
     fields = F.split("line", ",", -1)
     lines = lines.withColumn("fields", fields)
     ok_count = F.size("fields") == F.size("header")

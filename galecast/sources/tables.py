@@ -62,6 +62,12 @@ REQUESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+RESPONSES = T.StructType([
+    T.StructField("response_id", T.LongType()),
+    T.StructField("request_id", T.StringType()),
+    T.StructField("responded_at", T.TimestampNTZType()),
+])
+
 MODELS = T.StructType([
     T.StructField("model_id", T.StringType()),
     T.StructField("version", T.IntegerType()),
@@ -99,6 +105,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "turbines": TURBINES,
     "sites": SITES,
     "forecast_requests": REQUESTS,
+    "forecast_responses": RESPONSES,
     "base_models": MODELS,
     "train_samples": SAMPLES,
     "monthly_energy": MONTHLY_ENERGY,
@@ -134,6 +141,10 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_requests")
 
 
+def responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "forecast_responses")
+
+
 def monthly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "monthly_energy")
 

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["scada_readings", "csv_exports", "turbines", "sites", "forecast_requests",
+TABLES = ["scada_readings", "csv_exports", "turbines", "sites", "forecast_requests", "forecast_responses",
           "base_models", "train_samples", "monthly_energy"]
 
 
