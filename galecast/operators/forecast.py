@@ -49,14 +49,17 @@ def interval_forecast(context: DataFrame, keys: list[str], season: int, horizon:
 
 
 def prediction_interval(forecast: DataFrame, keys: list[str], coverage: float = 0.8,
-                        extra: list[str] | None = None) -> DataFrame:
+                        extra: list[str] | None = None,
+                        levels: list[float] | None = None) -> DataFrame:
     """Pivot long quantile forecasts to low/median/high per key and step.
 
-    Raises when the levels a coverage needs are not in the input. The levels
-    check reads only the distinct levels (a tiny aggregate).
+    Raises when the levels a coverage needs are not in the input. Callers that
+    know the input's ``levels`` pass them; otherwise the input is read for them.
     """
     low, mid, high = coverage_levels(coverage)
-    present = {round(r[0], 10) for r in forecast.select("level").distinct().collect()}
+    if levels is None:
+        levels = [r["level"] for r in forecast.select("level").distinct().collect()]
+    present = {round(q, 10) for q in levels}
     missing = [q for q in (low, mid, high) if round(q, 10) not in present]
     if missing:
         raise ValueError(f"coverage {coverage} needs levels {missing} not present in the forecast")

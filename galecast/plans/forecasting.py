@@ -167,13 +167,13 @@ def forecast_all_turbines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nine quantiles and the mean for 24 steps of each item's own step,
     written to a forecast table."""
     out = shared_folder(spark, "forecast_table")
-    return sinks.write_keyed(forecast_all_turbines_frame(series_from(spark, data_dir)), out,
-                             ["item_id", "step", "level"])
+    # A small table: sorting it by key would run the forecast twice, once for sampling.
+    return sinks.write_table(forecast_all_turbines_frame(series_from(spark, data_dir)), out)
 
 
 def prediction_interval(spark: SparkSession, data_dir: str, coverage: float = 0.8) -> DataFrame:
     fc = forecast_all_turbines_frame(series_from(spark, data_dir))
-    return pivot_interval(fc, ["item_id"], coverage, extra=["timestamp"]).select(
+    return pivot_interval(fc, ["item_id"], coverage, extra=["timestamp"], levels=NINE_LEVELS).select(
         "item_id", "step", "timestamp", "low", "median", "high")
 
 

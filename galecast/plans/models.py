@@ -158,7 +158,8 @@ def compare_model_versions(spark: SparkSession, data_dir: str,
     versions = models.select("version").distinct()
     regular = cut_lineage(regular_10min(spark, data_dir))
     train, holdout = split_and_fill(regular, HORIZON)
-    ctx = S.last_values(train, LAGS)
+    longest = models.agg(F.max(F.size("weights")).alias("l")).first()["l"]
+    ctx = S.last_values(train, longest or LAGS)
     packed = pack_model(models).select("version", "steps", "levels", "lags")
     scored = (ctx.crossJoin(F.broadcast(packed))
               .withColumn("__fc", linear_forecast(F.col("values"), F.col("steps"), F.col("lags"))))
