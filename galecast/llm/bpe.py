@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import re
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -165,13 +166,27 @@ class Vocabulary:
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all chunks in a row, and how many each has."""
-        find, index = regex.compile(self.pattern).findall, _Numbered()
-        cut = [find(chunk) for chunk in chunks]
-        every = np.fromiter(map(index.__getitem__, chain.from_iterable(cut)), np.int64)
-        ids, starts, counts = self.merge([piece.encode() for piece in index])
-        ends = np.concatenate(([0], np.cumsum(counts[every])))
-        pieces = np.concatenate(([0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))))
-        return gather(ids, starts[every], counts[every]), np.diff(ends[pieces])
+        return encode_pieces(chunks, self.pattern, self.merge)
+
+    @cached_property
+    def chunk_ids(self) -> ChunkIds:
+        """Chunks that this process has encoded, for all tasks that it runs."""
+        return ChunkIds(self.encode_chunks)
+
+
+def encode_pieces(chunks: list[str], pattern: str, merge) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all chunks in a row, and how many each has.
+
+    ``merge`` gets the distinct matches of the pattern as bytes and returns what
+    ``Vocabulary.merge`` does.
+    """
+    find, index = regex.compile(pattern).findall, _Numbered()
+    cut = [find(chunk) for chunk in chunks]
+    every = np.fromiter(map(index.__getitem__, chain.from_iterable(cut)), np.int64)
+    ids, starts, counts = merge([piece.encode() for piece in index])
+    ends = np.concatenate(([0], np.cumsum(counts[every])))
+    pieces = np.concatenate(([0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))))
+    return gather(ids, starts[every], counts[every]), np.diff(ends[pieces])
 
 
 class _Numbered(dict):
@@ -251,15 +266,12 @@ def encoder(spark: SparkSession, rank_file: bytes, pattern: str = SPLIT_PATTERN)
     """
     ship_package(spark)
     shared = spark.sparkContext.broadcast(Vocabulary(rank_file, pattern))
-    kept: list[ChunkIds] = []
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        if not kept:
-            kept.append(ChunkIds(shared.value.encode_chunks))
-        parts = []
+        find, parts = shared.value.chunk_ids, []
         for start, stop in slices(texts):
-            ids, counts = kept[0]([t.decode() for t in texts_of(texts, start, stop)])
+            ids, counts = find([t.decode() for t in texts_of(texts, start, stop)])
             parts.append(pa.ListArray.from_arrays(offsets_of(counts), pa.array(ids, pa.int32()),
                                                   mask=texts.slice(start, stop - start).is_null()))
         return joined(parts, pa.list_(pa.int32()))

@@ -11,7 +11,8 @@ numpy call codes an id of every lane. Models start anew with each block.
 from __future__ import annotations
 
 import zlib
-from itertools import chain
+from functools import lru_cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from galecast.llm.bpe import ChunkIds
+from galecast.llm.bpe import SPLIT_PATTERN, ChunkIds, encode_pieces
 from galecast.llm.texts import slices, texts_of
 from galecast.session import ship_package
 
@@ -30,9 +31,16 @@ BLOCK_IDS = 1 << 20
 LANES = 4096
 LEAST_STEPS = 64
 CONTEXT_BITS = 18
-MOST_TRUST = 7
+TRUST_BITS = 3
+MOST_TRUST = (1 << TRUST_BITS) - 1
 REFRESH = 4
 ESCAPE = 2
+ALL = slice(None)
+
+# Byte-level models write each byte as a visible character: itself, or one from 256 on.
+BYTE_LETTERS = np.arange(256, dtype="<u2")
+_unseen = np.r_[0:33, 127:161, 173]
+BYTE_LETTERS[_unseen] = 256 + np.arange(len(_unseen))
 
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 WORD, REST = np.uint64(16), np.uint64(48)
@@ -44,36 +52,45 @@ class _Models:
     """Predictions for the next id of every lane; coder and decoder keep the same ones."""
 
     def __init__(self, alphabet: int, lanes: int):
-        self.counts = np.ones(alphabet, np.int64)
+        self.counts = np.ones(alphabet, np.uint64)
         self.recent: list[np.ndarray] = []
-        self.guess = [np.zeros(alphabet, np.int64), np.zeros(1 << CONTEXT_BITS, np.int64)]
-        self.trust = [np.zeros(alphabet, np.int64), np.zeros(1 << CONTEXT_BITS, np.int64)]
-        self.before = np.zeros((2, lanes), np.int64)
+        # Orders 1 and 2: the id that followed, and in the lowest bits how far it is trusted.
+        self.followed = [np.zeros(size, np.int32) for size in (alphabet, 1 << CONTEXT_BITS)]
+        self.last = self.older = np.zeros(lanes, np.int32)
         # For each pair of trusts: how often order 2, order 1 or neither was right.
         self.right = np.tile(np.array([1, 1, 4], np.int64), ((MOST_TRUST + 1) ** 2, 1))
         self._refresh()
 
     def _refresh(self) -> None:
         if self.recent:
-            self.counts += 16 * np.bincount(np.concatenate(self.recent), minlength=len(self.counts))
+            self.counts += 16 * np.bincount(np.concatenate(self.recent), minlength=len(self.counts)).astype(np.uint64)
             self.recent = []
-        self.sums = np.concatenate(([0], np.cumsum(self.counts)))
-
-    def predict(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        last, older = self.before
-        self.at = last, (last * 40_503 + older * 30_011 >> 2) & ((1 << CONTEXT_BITS) - 1)
-        one, two = (guess[at] for guess, at in zip(self.guess, self.at))
-        self.case = self.trust[1][self.at[1]] * (MOST_TRUST + 1) + self.trust[0][last]
-        return two, one, self.right[self.case]
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.counts)))
+
+    def predict(self) -> tuple[np.ndarray, np.ndarray]:
+        """What orders 2 and 1 expect; ``self.shares`` has the bounds of the three outcomes."""
+        self.at = self.last, (self.last * np.int32(40_503) + self.older * np.int32(30_011) >> 2) & ((1 << CONTEXT_BITS) - 1)
+        self.held = one, two = [followed[at] for followed, at in zip(self.followed, self.at)]
+        self.case = ((two & MOST_TRUST) << TRUST_BITS) + (one & MOST_TRUST)
+        self.shares = np.zeros((4, len(self.right)), np.uint64)
+        np.cumsum(self.right.T, axis=0, out=self.shares[1:], dtype=np.uint64)
+        return two >> TRUST_BITS, one >> TRUST_BITS
+
+    def share(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the part of each lane's outcome starts, and how large it is."""
+        place = outcome * len(self.right) + self.case
+        start = self.shares.ravel()[place]
+        return start, self.shares.ravel()[place + len(self.right)] - start
 
     def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
         self.right += np.bincount(self.case * 3 + outcome, minlength=self.right.size).reshape(-1, 3)
-        for guess, trust, at in zip(self.guess, self.trust, self.at):
-            held = trust[at]
-            same = guess[at] == ids
-            guess[at] = np.where(same | (held > 1), guess[at], ids)
-            trust[at] = np.where(same, np.minimum(held + 1, MOST_TRUST), held >> 1)
-        self.before = np.stack([ids, self.before[0]])
+        new = ids << TRUST_BITS
+        for followed, at, held in zip(self.followed, self.at, self.held):
+            trust = held & MOST_TRUST
+            guess = held - trust
+            followed[at] = np.where(guess == new, guess + np.minimum(trust + 1, MOST_TRUST),
+                                    np.where(trust > 1, guess + (trust >> 1), new))
+        self.last, self.older = ids, self.last
         self.recent.append(ids[outcome == ESCAPE])
         if len(self.recent) == REFRESH:
             self._refresh()
@@ -83,14 +100,15 @@ class _Coder:
     """Range coder states of all lanes, with 64-bit bounds and 16-bit output."""
 
     def __init__(self, lanes: int):
+        self.every = np.arange(lanes)
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, np.uint64(2**64 - 1))
 
-    def narrow(self, lanes: np.ndarray, step: np.ndarray, start: np.ndarray, share: np.ndarray, shift) -> None:
+    def narrow(self, lanes: np.ndarray | slice, step: np.ndarray, start: np.ndarray, share: np.ndarray, shift) -> None:
         """Keep the part of the range that stands for a symbol; hand settled words to ``shift``."""
-        low = self.low[lanes] + step * start.astype(np.uint64)
-        size = step * share.astype(np.uint64)
+        low, size = self.low[lanes] + step * start, step * share
         self.low[lanes], self.range[lanes] = low, size
+        lanes = self.every[lanes]
         while True:
             settled = (low ^ (low + size)) < TOP
             go = np.flatnonzero(settled | (size < BOTTOM))
@@ -110,7 +128,7 @@ def encode_block(ids: np.ndarray, alphabet: int) -> tuple[int, np.ndarray, np.nd
     """Number of lanes, the 16-bit words of all lanes in a row, and where each lane ends."""
     lanes = int(min(LANES, max(1, len(ids) // LEAST_STEPS)))
     steps = _steps(len(ids), lanes)
-    table = np.zeros(steps * lanes, np.int64)
+    table = np.zeros(steps * lanes, np.int32)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     models, coder, every = _Models(alphabet, lanes), _Coder(lanes), np.arange(lanes)
@@ -124,15 +142,13 @@ def encode_block(ids: np.ndarray, alphabet: int) -> tuple[int, np.ndarray, np.nd
         filled[at] += 1
 
     for now in table:
-        two, one, right = models.predict()
+        two, one = models.predict()
         outcome = np.where(now == two, 0, np.where(now == one, 1, ESCAPE))
-        sums = np.cumsum(right, axis=1)
-        share = right[every, outcome]
-        coder.narrow(every, coder.range // sums[:, 2].astype(np.uint64), sums[every, outcome] - share, share, shift)
+        coder.narrow(ALL, coder.range // models.shares[3, models.case], *models.share(outcome), shift)
         rare = np.flatnonzero(outcome == ESCAPE)
         if len(rare):
             own = now[rare]
-            coder.narrow(rare, coder.range[rare] // np.uint64(models.sums[-1]), models.sums[own], models.counts[own], shift)
+            coder.narrow(rare, coder.range[rare] // models.sums[-1], models.sums[own], models.counts[own], shift)
         models.learn(now, outcome)
     for _ in range(4):
         shift(every, coder.low >> REST)
@@ -147,7 +163,7 @@ def decode_block(count: int, alphabet: int, lanes: int, words: np.ndarray, ends:
     words = np.concatenate([words, np.zeros(1, np.uint16)]).astype(np.uint64)
     next_word = np.concatenate(([0], ends[:-1])).astype(np.int64)
     code = np.zeros(lanes, np.uint64)
-    table = np.empty((steps, lanes), np.int64)
+    table = np.empty((steps, lanes), np.int32)
 
     def shift(at: np.ndarray, _: np.ndarray) -> None:
         code[at] = (code[at] << WORD) | words[next_word[at]]
@@ -156,18 +172,16 @@ def decode_block(count: int, alphabet: int, lanes: int, words: np.ndarray, ends:
     for _ in range(4):
         shift(every, every)
     for step in range(steps):
-        two, one, right = models.predict()
-        sums = np.cumsum(right, axis=1)
-        part = coder.range // sums[:, 2].astype(np.uint64)
-        place = ((code - coder.low) // part).astype(np.int64)
-        outcome = (place >= sums[:, 0]).astype(np.int64) + (place >= sums[:, 1])
-        share = right[every, outcome]
-        coder.narrow(every, part, sums[every, outcome] - share, share, shift)
+        two, one = models.predict()
+        part = coder.range // models.shares[3, models.case]
+        ahead = code - coder.low
+        outcome = (ahead >= part * models.shares[1, models.case]).astype(np.int64) + (ahead >= part * models.shares[2, models.case])
+        coder.narrow(ALL, part, *models.share(outcome), shift)
         now = np.where(outcome == 0, two, one)
         rare = np.flatnonzero(outcome == ESCAPE)
         if len(rare):
-            part = coder.range[rare] // np.uint64(models.sums[-1])
-            place = ((code[rare] - coder.low[rare]) // part).astype(np.int64)
+            part = coder.range[rare] // models.sums[-1]
+            place = (code[rare] - coder.low[rare]) // part
             own = np.searchsorted(models.sums, place, "right") - 1
             coder.narrow(rare, part, models.sums[own], models.counts[own], shift)
             now[rare] = own
@@ -180,17 +194,25 @@ def _checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
-def _write(tokenizer: bytes, end_id: int, schema: pa.Schema):
-    def run(batches):
-        model = Tokenizer.from_str(tokenizer.decode())
-        model.encode_special_tokens = True
-        alphabet = model.get_vocab_size()
+@lru_cache(maxsize=1)
+def _encoder(tokenizer: bytes) -> tuple[int, ChunkIds]:
+    """Number of ids, and the encoder that all tasks of this process share."""
+    known = Tokenizer.from_str(tokenizer.decode())
+    tokenize = known.model.tokenize
 
-        def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [e.ids for e in model.encode_batch(chunks, add_special_tokens=False)]
-            return (np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found)))
+    def merge(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        letters = BYTE_LETTERS[np.frombuffer(b"".join(pieces), np.uint8)].tobytes().decode("utf-16-le")
+        ends = [0, *accumulate(map(len, pieces))]
+        found = [[token.id for token in tokenize(letters[start:end])] for start, end in pairwise(ends)]
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32), np.cumsum(counts) - counts, counts
 
-        find = ChunkIds(encode)
+    return known.get_vocab_size(), ChunkIds(lambda chunks: encode_pieces(chunks, SPLIT_PATTERN, merge))
+
+
+def _write(tokenizer: bytes, end_id: int, schema: pa.Schema):
+    def run(batches):
+        alphabet, find = _encoder(tokenizer)
         part, block = TaskContext.get().partitionId(), 0
         keys, lengths, held, size = [], [], [], 0
 
@@ -221,8 +243,8 @@ def _write(tokenizer: bytes, end_id: int, schema: pa.Schema):
 def write_token_files(texts: DataFrame, path: str, tokenizer: bytes, end_id: int = 0, key: str = "doc_id", text: str = "text") -> None:
     """Encode all texts in the order of their keys and write the blocks to a new folder.
 
-    ``tokenizer`` is the content of a tokenizers JSON file with byte-level BPE. Each text
-    ends with ``end_id``; a null text counts as empty. Each row of the Parquet files is one
+    ``tokenizer`` is the content of a tokenizers JSON file with byte-level BPE; its added
+    tokens are ordinary text. Each text ends with ``end_id``; a null text counts as empty. Each row of the Parquet files is one
     block. Other columns are dropped.
     """
     ship_package(texts.sparkSession)
