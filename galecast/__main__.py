@@ -60,7 +60,7 @@ def _train(args, regular, model_id: str, prior_id: str | None) -> None:
     stored = train_model(regular, table, model_id, args.time_limit,
                          report_path=f"{args.model_table.rstrip('/')}/_reports/{model_id}/"
                                      f"{datetime.now():%Y%m%dT%H%M%S.%f}",
-                         prior_model=prior,
+                         prior_model=prior, eval_metric=args.eval_metric,
                          extra_config={"base_model": prior_id} if prior_id else None)
     _report(stored)
 
@@ -162,6 +162,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--model-version", type=int, help="stored version; the latest by default")
     p.add_argument("--responses")
     p.add_argument("--time-limit", type=float, default=100.0)
+    p.add_argument("--eval-metric", choices=["RMSE", "MAE", "WQL"], default="RMSE",
+                   help="holdout score that picks the trained model")
     args = p.parse_args(argv)
     needed = {"prepare-series": ["data", "out"], "train-forecaster": ["data", "model_table"],
               "fine-tune": ["data", "model_table", "base_model"],

@@ -14,8 +14,8 @@ for gaps):
    these (L+1) x (L+1+H) sums reach the driver, whatever the data size;
 4. candidates W = (X'X + lam I)^-1 (X'Y + lam W0) shrink toward a prior W0
    ("repeat the last value", or a base model when fine-tuning). The prior
-   itself is the first candidate; the one with the lowest holdout RMSE is
-   kept. Candidates are tried until the time limit, the first always
+   itself is the first candidate; the one with the best holdout score (RMSE
+   unless another metric is named) is kept. Candidates are tried until the time limit, the first always
    finishes;
 5. per step, percentiles of the scaled training residuals become the
    stored offsets.
@@ -24,8 +24,10 @@ for gaps):
 from __future__ import annotations
 
 import json
+import math
 import time
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -39,6 +41,10 @@ from galecast.operators import series as S
 from galecast.session import cut_lineage, ship_package
 
 
+# Lower is better for all of them.
+METRICS = ("RMSE", "MAE", "WQL")
+
+
 @dataclass
 class FitResult:
     """A fitted model and how it was chosen."""
@@ -47,6 +53,15 @@ class FitResult:
     holdout_rmse: float | None
     candidates: list[dict] = field(default_factory=list)
     examples: int = 0
+    scores: dict[str, float | None] = field(default_factory=dict)  # n and each of METRICS
+
+
+class Candidate(NamedTuple):
+    """A model that was tried and how it did on the holdout."""
+    weights: np.ndarray
+    lam: float | None
+    offsets: list[list[float]] | None
+    scores: dict[str, float | None]
 
 
 def split_and_fill(regular: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
@@ -213,11 +228,12 @@ def _model_steps(w: np.ndarray, offsets: list[list[float]] | None, levels: list[
     return rows
 
 
-def model_frame(spark, w: np.ndarray, levels: list[float]) -> DataFrame:
+def model_frame(spark, w: np.ndarray, levels: list[float],
+                offsets: list[list[float]] | None = None) -> DataFrame:
     """The model as a one-row frame of step structs (H x (L+1) numbers),
     broadcast to the rows it scores."""
-    steps = [(r["step"], r["weights"], r["intercept"], [0.0] * len(levels))
-             for r in _model_steps(w, None, levels)]
+    steps = [(r["step"], r["weights"], r["intercept"], r["offsets"])
+             for r in _model_steps(w, offsets, levels)]
     return spark.createDataFrame(
         [(steps, w.shape[0] - 1)],
         "steps array<struct<step:int,weights:array<double>,intercept:double,"
@@ -232,21 +248,34 @@ def holdout_frame(train: DataFrame, holdout: DataFrame, lags: int) -> DataFrame:
     return ctx.join(actual, "item_id")
 
 
-def holdout_errors(frame: DataFrame, w: np.ndarray, levels: list[float]) -> DataFrame:
-    """Per item and step: model forecast and actual (non-null actuals only)."""
-    model = F.broadcast(model_frame(frame.sparkSession, w, levels))
+def holdout_errors(frame: DataFrame, w: np.ndarray, levels: list[float],
+                   offsets: list[list[float]] | None = None) -> DataFrame:
+    """Per item and step: model forecast and actual (non-null actuals only).
+
+    ``quantiles`` has a value for each level; without offsets all equal the mean."""
+    model = F.broadcast(model_frame(frame.sparkSession, w, levels, offsets))
     fc = linear_forecast(F.col("values"), F.col("steps"), F.col("lags"))
-    return (frame.crossJoin(model).select("item_id", "actual", fc["mean"].alias("mean"))
-            .select("item_id", "actual", F.posexplode("mean").alias("i", "mean"))
-            .select("item_id", (F.col("i") + 1).alias("step"), "mean",
+    return (frame.crossJoin(model).select("item_id", "actual", fc.alias("fc"))
+            .select("item_id", "actual", F.posexplode(F.arrays_zip("fc.mean", "fc.quantiles")).alias("i", "fc"))
+            .select("item_id", (F.col("i") + 1).alias("step"), "fc.mean", "fc.quantiles",
                     F.element_at("actual", F.col("i") + 1).alias("actual"))
             .where(F.col("actual").isNotNull()))
 
 
-def holdout_rmse(frame: DataFrame, w: np.ndarray, levels: list[float]) -> float | None:
+def holdout_scores(frame: DataFrame, w: np.ndarray, levels: list[float],
+                   offsets: list[list[float]] | None = None) -> dict[str, float | None]:
+    """Number of held-out values ``n`` and the score of a model by each of ``METRICS``.
+
+    All values are pooled; items without a training value are left out. WQL is the mean
+    quantile loss over all levels, relative to the size of the actual values."""
     err = F.col("mean") - F.col("actual")
-    row = holdout_errors(frame, w, levels).agg(F.sqrt(F.avg(err * err)).alias("r")).first()
-    return None if row is None or row["r"] is None else float(row["r"])
+    off = F.transform("quantiles", lambda v: F.col("actual") - v)
+    losses = F.zip_with(off, F.array(*map(F.lit, levels)), lambda e, q: 2 * F.greatest(q * e, (q - 1) * e))
+    size = F.sum(F.abs("actual")) * len(levels)
+    return (holdout_errors(frame, w, levels, offsets).where(F.col("mean").isNotNull())
+            .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("RMSE"), F.avg(F.abs(err)).alias("MAE"),
+                 (F.sum(F.aggregate(losses, F.lit(0.0), lambda a, x: a + x)) / F.nullif(size, F.lit(0.0))).alias("WQL"))
+            .first().asDict())
 
 
 def _residual_rows(w: np.ndarray, chunk: int):
@@ -283,16 +312,30 @@ def residual_offsets(chunks: DataFrame, w: np.ndarray, levels: list[float],
 
 
 def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon: int = 24,
-                   prior: np.ndarray | None = None, levels: list[float] | None = None,
-                   time_limit: float = 100.0, step_seconds: int = S.TEN_MINUTES,
-                   extra_config: dict | None = None,
-                   report_path: str | None = None) -> FitResult:
+                   eval_metric: str = "RMSE", **options) -> FitResult:
     """Fit the shared linear forecaster on a regular series table.
 
+    The candidate with the best ``eval_metric`` on the holdout is kept. Options are those
+    of ``fit_by_metric``.
+    """
+    return fit_by_metric(regular, model_id, [eval_metric], lags, horizon, **options)[eval_metric]
+
+
+def fit_by_metric(regular: DataFrame, model_id: str, metrics: list[str], lags: int = 144, horizon: int = 24,
+                  prior: np.ndarray | None = None, levels: list[float] | None = None,
+                  time_limit: float = 100.0, step_seconds: int = S.TEN_MINUTES,
+                  extra_config: dict | None = None,
+                  report_path: str | None = None) -> dict[str, FitResult]:
+    """For each of ``metrics`` the best of the same candidates on the holdout.
+
     ``prior`` is the model to shrink toward ((L+1) x H, intercept last);
-    "repeat the last value" when None. Returns the chosen model's rows with
-    version 0 (the model table assigns the stored version).
+    "repeat the last value" when None. Returns the chosen models' rows with
+    version 0 (the model table assigns the stored version). ``report_path`` gets the
+    holdout RMSE of the first metric's model.
     """
+    unknown = set(metrics) - set(METRICS)
+    if unknown or not metrics:
+        raise ValueError(f"evaluation metrics are {', '.join(METRICS)}, not {', '.join(sorted(unknown)) or 'none'}")
     start = time.monotonic()
     levels = NINE_LEVELS if levels is None else levels
     spark = regular.sparkSession
@@ -303,41 +346,49 @@ def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon:
     train, holdout = split_and_fill(regular, horizon)
     frame = holdout_frame(train, holdout, lags).cache()
     # Chunks hold the filled series once (plus small overlaps); windows are
-    # formed inside each task and never materialised as rows. They feed two
-    # passes (Gram sums, residuals), so they are kept, spilling to disk.
+    # formed inside each task and never materialised as rows. They feed the
+    # Gram sums and the residuals, so they are kept, spilling to disk.
     windows = series_chunks(train, lags, horizon).persist(StorageLevel.MEMORY_AND_DISK)
 
+    candidates: list[Candidate] = []
+
+    def try_candidate(w: np.ndarray, lam: float | None) -> None:
+        # Only the quantile loss needs the offsets of every candidate.
+        offsets = residual_offsets(windows, w, levels) if "WQL" in metrics else None
+        candidates.append(Candidate(w, lam, offsets, holdout_scores(frame, w, levels, offsets)))
+
     # The prior guards against a fit that does worse. One candidate is always fitted; the
     # time limit only stops further ones.
-    best_w, best_rmse, best_lam = w0, holdout_rmse(frame, w0, levels), None
-    tried: list[dict] = [{"lambda": None, "holdout_rmse": best_rmse}]
+    try_candidate(w0, None)
     xtx, xty, n_examples = gram_sums(windows, lags, horizon)
     base = max(np.trace(xtx) / xtx.shape[0], 1e-12)
     for alpha in (1e-2, 1e-1, 1e-3, 1.0, 1e-4) if n_examples else ():
-        if len(tried) > 1 and time.monotonic() - start >= time_limit:
+        if len(candidates) > 1 and time.monotonic() - start >= time_limit:
             break
-        w = solve(xtx, xty, w0, alpha * base)
-        rmse = holdout_rmse(frame, w, levels)
-        tried.append({"lambda": alpha * base, "holdout_rmse": rmse})
-        if rmse is not None and (best_rmse is None or rmse < best_rmse):
-            best_w, best_rmse, best_lam = w, rmse, alpha * base
-    offsets = residual_offsets(windows, best_w, levels)
+        try_candidate(solve(xtx, xty, w0, alpha * base), alpha * base)
+
+    fits = {}
+    for metric in metrics:
+        best = min(candidates, key=lambda c: math.inf if c.scores[metric] is None else c.scores[metric])
+        offsets = best.offsets or residual_offsets(windows, best.weights, levels)
+        tried = [{"lambda": c.lam, f"holdout_{metric.lower()}": c.scores[metric]} for c in candidates]
+        config = {"lags": lags, "prediction_length": horizon, "levels": levels,
+                  "scaling": "mean_abs", "step_seconds": step_seconds, "target": "ActivePower",
+                  "eval_metric": metric, "lambda": best.lam, "holdout_rmse": best.scores["RMSE"],
+                  "examples": n_examples, "candidates": tried, **(extra_config or {})}
+        rows = [(model_id, 0, r["step"], r["weights"], r["intercept"], levels, r["offsets"],
+                 json.dumps(config)) for r in _model_steps(best.weights, offsets, levels)]
+        model = spark.createDataFrame(rows, "model_id string, version int, step int, "
+                                            "weights array<double>, intercept double, "
+                                            "levels array<double>, offsets array<double>, "
+                                            "config string")
+        fits[metric] = FitResult(model, best.weights, best.scores["RMSE"], tried, n_examples, best.scores)
     if report_path:
         # Holdout RMSE of the chosen model per series, and overall (item_id null).
         err = F.col("mean") - F.col("actual")
-        (holdout_errors(frame, best_w, levels).rollup("item_id")
+        (holdout_errors(frame, fits[metrics[0]].weights, levels).rollup("item_id")
          .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("rmse"))
          .write.parquet(report_path))
     frame.unpersist()
     windows.unpersist()
-    config = {"lags": lags, "prediction_length": horizon, "levels": levels,
-              "scaling": "mean_abs", "step_seconds": step_seconds, "target": "ActivePower",
-              "lambda": best_lam, "holdout_rmse": best_rmse, "examples": n_examples,
-              "candidates": tried, **(extra_config or {})}
-    rows = [(model_id, 0, r["step"], r["weights"], r["intercept"], levels, r["offsets"],
-             json.dumps(config)) for r in _model_steps(best_w, offsets, levels)]
-    model = spark.createDataFrame(rows, "model_id string, version int, step int, "
-                                        "weights array<double>, intercept double, "
-                                        "levels array<double>, offsets array<double>, "
-                                        "config string")
-    return FitResult(model, best_w, best_rmse, tried, n_examples)
+    return fits

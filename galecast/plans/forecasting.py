@@ -11,7 +11,7 @@ from galecast.functions.timeparse import bucket_start
 from galecast.operators import series as S
 from galecast.operators.forecast import interval_forecast, prediction_interval as pivot_interval
 from galecast.operators.forecast import quantile_forecast
-from galecast.plans.preparation import context_10min, series_from
+from galecast.plans.preparation import SERIES_SQL, context_10min, series_from
 from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
 
@@ -326,8 +326,6 @@ def approx_interval_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ DuckDB SQL
 # Independent statement of ``capacity_factor_daily`` in DuckDB SQL.
 
-from galecast.plans.preparation import SERIES_SQL  # noqa: E402
-
 CAPACITY_FACTOR_SQL = f"""
 WITH s AS ({SERIES_SQL}),
 b AS (SELECT item_id, time_bucket(INTERVAL '1 hour', timestamp) AS timestamp, avg(target) AS target

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galecast.functions.forecaster import NINE_LEVELS
 from galecast.functions.linear import linear_forecast, pack_model
 from galecast.operators import series as S
 from galecast.operators.models import ModelTable, select_model
-from galecast.operators.training import (fit_forecaster, holdout_errors, holdout_frame,
-                                         prior_from_model, split_and_fill)
+from galecast.operators.training import (METRICS, fit_by_metric, fit_forecaster, holdout_errors, holdout_frame,
+                                         holdout_scores, naive_prior, prior_from_model, split_and_fill)
 from galecast.plans.preparation import regular_10min, series_from
 from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
@@ -86,7 +87,7 @@ def seeded_model_table(spark: SparkSession, data_dir: str) -> ModelTable:
 
 def train_model(regular: DataFrame, table: ModelTable, model_id: str, time_limit: float,
                 report_path: str | None = None, prior_model: DataFrame | None = None,
-                extra_config: dict | None = None) -> DataFrame:
+                extra_config: dict | None = None, eval_metric: str = "RMSE") -> DataFrame:
     """Fit on a regular 10-minute series table, append as a new version,
     and return the stored rows of that version."""
     prior = levels = None
@@ -94,7 +95,7 @@ def train_model(regular: DataFrame, table: ModelTable, model_id: str, time_limit
         rows = prior_model.collect()  # one model version: H rows of L weights
         prior = prior_from_model(rows, LAGS, HORIZON)
         levels = list(rows[0]["levels"])
-    fit = fit_forecaster(regular, model_id, LAGS, HORIZON, prior=prior, levels=levels,
+    fit = fit_forecaster(regular, model_id, LAGS, HORIZON, eval_metric, prior=prior, levels=levels,
                          time_limit=time_limit, extra_config=extra_config,
                          report_path=report_path)
     version = table.save(fit.model, model_id)
@@ -117,6 +118,25 @@ def train_forecaster_time_limited(spark: SparkSession, data_dir: str,
     return train_forecaster(spark, data_dir, time_limit=time_limit)
 
 
+def train_forecaster_by_metric(spark: SparkSession, data_dir: str, model_table: str | None = None,
+                               metrics: tuple[str, ...] = METRICS) -> DataFrame:
+    """The fleet forecaster that each evaluation metric picks from the same candidates.
+
+    One row per metric: its winner's scores on ``n`` held-out values, and in ``naive`` the
+    metric for repeating each turbine's last value. Every winner is appended to the model
+    table; its config names the metric. An unknown metric is an error.
+    """
+    regular = cut_lineage(regular_10min(spark, data_dir))
+    table = ModelTable(spark, model_table or shared_folder(spark, "model_table"))
+    fits = fit_by_metric(regular, FLEET_MODEL, list(metrics), LAGS, HORIZON, time_limit=float("inf"))
+    naive = holdout_scores(holdout_frame(*split_and_fill(regular, HORIZON), LAGS), naive_prior(LAGS, HORIZON), NINE_LEVELS)
+    rows = []
+    for metric, fit in fits.items():
+        table.save(fit.model, FLEET_MODEL)
+        rows.append((metric, fit.scores["n"], *(fit.scores[m] for m in METRICS), naive[metric]))
+    return spark.createDataFrame(rows, "eval_metric string, n bigint, rmse double, mae double, wql double, naive double")
+
+
 def fine_tune_forecaster(spark: SparkSession, data_dir: str, base_model_id: str = BASE_MODEL,
                          time_limit: float = 100.0) -> DataFrame:
     """Fine-tune the latest base version on the fleet and store the next version."""
@@ -172,7 +192,7 @@ def compare_model_versions(spark: SparkSession, data_dir: str,
 
 def baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trained fleet model against repeating the last value, per item and pooled."""
-    regular = regular_10min(spark, data_dir)
+    regular = cut_lineage(regular_10min(spark, data_dir))
     fit = fit_forecaster(regular, FLEET_MODEL, LAGS, HORIZON, time_limit=100.0)
     train, holdout = split_and_fill(regular, HORIZON)
     frame = holdout_frame(train, holdout, LAGS)

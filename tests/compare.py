@@ -63,7 +63,10 @@ def assert_same(spark_pdf: pd.DataFrame, duck_pdf: pd.DataFrame, rtol: float = 1
     a = rows_of(spark_pdf, columns)
     b = rows_of(duck_pdf, columns)
     assert len(a) == len(b), f"row counts differ: spark {len(a)} vs duckdb {len(b)}"
-    key = lambda r: tuple((x is None, str(x)) for x in r)
+
+    def key(row):
+        return tuple((x is None, str(x)) for x in row)
+
     a.sort(key=key)
     b.sort(key=key)
     for x, y in zip(a, b):

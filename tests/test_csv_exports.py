@@ -29,7 +29,10 @@ def test_parse_exports(spark):
             (3, "T1", "exports/site01/T1/w01.csv", dt.datetime(2020, 1, 4), FILE_A)]
     readings, quarantine = parse_exports(spark.createDataFrame(rows, CSV_EXPORTS))
     got = {r["timestamp"]: r.asDict() for r in readings.collect()}
-    t = lambda m: dt.datetime(2020, 1, 1, 0, m)
+
+    def t(minute):
+        return dt.datetime(2020, 1, 1, 0, minute)
+
     assert sorted(got) == [t(0), t(10), t(20), t(40), t(50)]
     assert got[t(0)]["active_power"] is None
     assert got[t(10)]["active_power"] == 2.0

@@ -7,8 +7,11 @@ import pandas as pd
 import pytest
 
 from galecast.functions.forecaster import NINE_LEVELS
-from galecast.plans import forecasting, models, preparation, serving
+from galecast.operators.models import ModelTable
+from galecast.plans import classifier, exports, forecasting, models, monthly, preparation, serving
 from galecast.plans.preparation import series_from
+from galecast.sources import tables
+from galecast.sources.csv_exports import parse_exports
 from test_forecaster import brute_force
 
 
@@ -169,3 +172,125 @@ def test_request_statistics_and_normalised_series(spark, small):
     for r in serving.normalize_request_batches(spark, small).collect():
         raw = pd.Series(parsed[r["request_id"]]["series"][r["series_index"]], dtype="float64")
         assert close(r["values"], raw.astype("float32").ffill().bfill().to_numpy())
+
+
+def test_interval_from_whole_history(spark, small, series):
+    """The mean is exact; each residual quantile lies within a hundredth of its rank."""
+    rows = forecasting.approx_interval_forecast(spark, small).collect()
+    assert len(rows) == len(series) * 24
+    for r in rows:
+        hourly = filled(series[r["item_id"]], "1h")
+        y = hourly.to_numpy()
+        season = 24 if len(y) > 24 else 1
+        mean, _ = brute_force(y, 24, 24, [0.5])
+        assert r["timestamp"] == hourly.index[-1] + pd.Timedelta(hours=r["step"])
+        assert close([r["mean"]], [mean[r["step"] - 1]])
+        residuals = np.sort(y[season:] - y[:-season])
+        if not len(residuals):
+            continue
+        spread = np.sqrt((r["step"] - 1) // season + 1)
+        for name, q in (("low", 0.1), ("median", 0.5), ("high", 0.9)):
+            place, slack = q * (len(residuals) - 1), 0.01 * len(residuals) + 1
+            least = residuals[max(0, int(np.ceil(place - slack)))]
+            most = residuals[min(len(residuals) - 1, int(place + slack))]
+            offset = (r[name] - r["mean"]) / spread + residuals.mean()
+            assert least - 1e-6 <= offset <= most + 1e-6
+
+
+def test_measures_of_csv_exports(spark, small):
+    readings, _ = parse_exports(tables.csv_exports(spark, small))
+    pdf = readings.toPandas().set_index("timestamp").sort_index()
+    want = {}
+    for item, own in pdf.groupby("item_id"):
+        for measure in ("active_power", "wind_ms", "gen_rpm", "air_temp_c"):
+            values = filled(own[measure].astype(float), "10min")
+            want[item, measure] = values.index[-1], brute_force(values.to_numpy()[-512:], 144, 24, [0.1, 0.5, 0.9])
+    rows = exports.predict_multivariate(spark, small).collect()
+    assert len(rows) == len(want) * 24 * 3
+    for r in rows:
+        last, (mean, q) = want[r["item_id"], r["measure"]]
+        assert r["timestamp"] == last + pd.Timedelta(minutes=10 * r["step"])
+        assert close([r["mean"], r["value"]], [mean[r["step"] - 1], q[r["step"] - 1][[0.1, 0.5, 0.9].index(r["level"])]])
+
+
+def test_monthly_chart(spark, small):
+    reports = tables.monthly_energy(spark, small).toPandas()
+    reports["energy_mwh"] = reports["energy_mwh"].astype(float)
+    latest = reports.sort_values(["reported_on", "energy_mwh"], na_position="first").groupby(["turbine_id", "month"]).tail(1)
+    rows = {(r["item_id"], r["idx"]): r for r in monthly.explore_forecast_chart(spark, small).collect()}
+    count = 0
+    for item, own in latest.groupby("turbine_id"):
+        months = pd.PeriodIndex(own["month"].astype(str).str[:7], freq="M")
+        y = pd.Series(own["energy_mwh"].to_numpy(), months).sort_index()
+        y = y.reindex(pd.period_range(y.index[0], y.index[-1], freq="M")).ffill().bfill()
+        _, q = brute_force(y.to_numpy()[-512:], 12, 12, [0.1, 0.5, 0.9])
+        count += len(y) + 12
+        for i in range(len(y) + 12):
+            r = rows[item, i]
+            assert r["month"] == str(y.index[0] + i)
+            band = [r["low"], r["median"], r["high"]]
+            assert (close([r["history"]], [y.iloc[i]]) and band == [None] * 3 if i < len(y)
+                    else r["history"] is None and close(band, q[i - len(y)]))
+    assert len(rows) == count
+
+
+def test_forecaster_by_metric_and_baseline(spark, small, series, tmp_path):
+    """Scores of the stored winners, and of repeating the last value, by numpy."""
+    contexts, actual = {}, {}
+    for item, s in series.items():
+        regular = s.resample("10min").mean()
+        train = regular[:-24].ffill().bfill()
+        if train.notna().any():
+            past = train.to_numpy()[-144:]
+            contexts[item] = np.concatenate([np.full(144 - len(past), past[0]), past])
+            actual[item] = regular[-24:].to_numpy()
+    known = {item: ~np.isnan(y) for item, y in actual.items()}
+    y = np.concatenate([actual[i][known[i]] for i in actual])
+
+    def scores(forecast):
+        """Of a function from a context to the mean and the nine quantiles of each step."""
+        means, quantiles = zip(*(forecast(contexts[i]) for i in actual))
+        mean = np.concatenate([m[known[i]] for i, m in zip(actual, means)])
+        off = y[:, None] - np.concatenate([q[known[i]] for i, q in zip(actual, quantiles)])
+        levels = np.array(NINE_LEVELS)
+        loss = 2 * np.maximum(levels * off, (levels - 1) * off)
+        return [np.sqrt(np.mean((mean - y) ** 2)), np.abs(mean - y).mean(), loss.sum() / (9 * np.abs(y).sum())]
+
+    naive = scores(lambda x: (np.full(24, x[-1]), np.full((24, 9), x[-1])))
+    got = {r["eval_metric"]: r for r in models.train_forecaster_by_metric(spark, small, str(tmp_path / "models")).collect()}
+    table = ModelTable(spark, str(tmp_path / "models"))
+    for i, metric in enumerate(("RMSE", "MAE", "WQL")):
+        steps = sorted(table.load("fleet-10min", i + 1).collect(), key=lambda r: r["step"])
+        assert json.loads(steps[0]["config"])["eval_metric"] == metric
+
+        def stored(x, steps=steps):
+            scale = np.abs(x).mean() or 1.0
+            mean = np.array([scale * (np.dot(r["weights"], x / scale) + r["intercept"]) for r in steps])
+            return mean, mean[:, None] + scale * np.array([r["offsets"] for r in steps])
+
+        row = got[metric]
+        assert row["n"] == len(y)
+        assert close([row["rmse"], row["mae"], row["wql"], row["naive"]], [*scores(stored), naive[i]])
+        name = metric.lower()
+        assert row[name] == min(r[name] for r in got.values())
+    with pytest.raises(ValueError):
+        models.train_forecaster_by_metric(spark, small, metrics=("R2",))
+
+    rows = {r["item_id"]: r for r in models.baseline_comparison(spark, small).collect()}
+    assert set(rows) == {*series, None}
+    assert rows[None]["n"] == len(y)
+    assert close([rows[None]["rmse_model"], rows[None]["rmse_naive"]], [got["RMSE"]["rmse"], naive[0]])
+    for item, own in actual.items():
+        if known[item].any():
+            assert close([rows[item]["rmse_naive"]], [np.sqrt(np.nanmean((own - contexts[item][-1]) ** 2))])
+
+
+def test_classifier_evaluation(spark, small):
+    samples = classifier.as_csv_features(tables.samples(spark, small).where("label is not null"))
+    model = classifier.train(samples.where("sample_id % 5 <> 0"))
+    scored = classifier.score(model, samples.where("sample_id % 5 = 0"), ["sample_id", "label"]).toPandas()
+    label, p = scored["label"].to_numpy(), scored["probability"].to_numpy()
+    good, bad = p[label == 1][:, None], p[label == 0][None, :]
+    want = [len(p), label.sum(), (good > bad).mean() + (good == bad).mean() / 2, ((p > 0.5) == (label == 1)).mean(),
+            -np.log(np.where(label == 1, p, 1 - p)).mean()]
+    assert close(list(classifier.fault_classifier_evaluation(spark, small).first()), want)
