@@ -26,6 +26,8 @@ SENTINELS = [99999.0, -99999.0]
 TEN_MINUTES = 600
 HOUR = 3600
 DAY = 86400
+# Rows of a series that one task handles at a time when windows are cut.
+CHUNK_ROWS = 4096
 
 
 def clean_item_id(c: Column | str) -> Column:
@@ -186,26 +188,55 @@ def scale_context(context: DataFrame) -> DataFrame:
                     F.transform("values", lambda x: x / F.col("scale")).alias("scaled")))
 
 
+def series_chunks(train: DataFrame, lags: int, horizon: int, chunk: int = CHUNK_ROWS,
+                  extra: Sequence[str] = ()) -> DataFrame:
+    """Each item's filled train series cut into bounded, overlapping chunks.
+
+    Chunk k owns the windows ending at rows kC+1..(k+1)C and holds rows
+    kC+1-(L-1) .. (k+1)C+H, so every window lies inside its owner's chunk.
+    A row belongs to at most three chunks; no chunk exceeds C+L+H-1 values,
+    however long the item's history is.
+    Output: item_id, chunk, n (item rows), start (first row number), values and
+    an array for each column in ``extra``.
+    """
+    w = Window.partitionBy("item_id").orderBy("timestamp")
+    ranked = train.select(
+        "item_id", "target", *extra, F.row_number().over(w).alias("rn"),
+        F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
+                                             Window.unboundedFollowing)).alias("n"))
+    k = F.floor((F.col("rn") - 1) / chunk)
+    member = F.filter(F.array(
+        k,
+        F.when(F.col("rn") > (k + 1) * chunk - (lags - 1), k + 1),
+        F.when((k > 0) & (F.col("rn") <= k * chunk + horizon), k - 1)), lambda x: x.isNotNull())
+    rows = ranked.select("item_id", "n", "rn", "target", *extra, F.explode(member).alias("chunk"))
+    packed = rows.groupBy("item_id", "chunk").agg(
+        F.first("n").alias("n"), F.min("rn").alias("start"),
+        F.sort_array(F.collect_list(F.struct("rn", "target", *extra))).alias("pts"))
+    return packed.select("item_id", "chunk", "n", "start", F.col("pts.target").alias("values"),
+                         *[F.col(f"pts.{c}").alias(c) for c in extra])
+
+
 def training_windows(filled_train: DataFrame, lags: int = 144, prediction_length: int = 24,
-                     stride: int = 6) -> DataFrame:
+                     stride: int = 6, chunk: int = CHUNK_ROWS) -> DataFrame:
     """Complete (past ``lags``, next ``prediction_length``) windows per item,
     one per ``stride`` steps, ending at rows lags, lags+stride, ...
 
-    Sliding frames over the item's regular grid; only rows at window ends
-    are kept, so the output is about rows / stride.
+    Windows are sliced from bounded chunks of each series, only where one ends.
     """
-    w = Window.partitionBy("item_id").orderBy("timestamp")
-    pts = F.struct("timestamp", "target")
-    return (filled_train
-            .withColumn("__rn", F.row_number().over(w))
-            .withColumn("__n", F.count(F.lit(1)).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-            .withColumn("__past", F.collect_list(F.struct("target")).over(w.rowsBetween(-(lags - 1), 0)))
-            .withColumn("__future", F.collect_list(F.struct("target")).over(w.rowsBetween(1, prediction_length)))
-            .where((F.col("__rn") >= lags) & (F.pmod(F.col("__rn") - lags, F.lit(stride)) == 0)
-                   & (F.col("__rn") + prediction_length <= F.col("__n")))
-            .select("item_id", F.col("timestamp").alias("origin"),
-                    F.col("__past.target").alias("past"), F.col("__future.target").alias("future")))
+    chunks = series_chunks(filled_train, lags, prediction_length, chunk, extra=["timestamp"])
+    least = F.greatest(F.col("chunk") * chunk + 1, F.lit(lags))
+    first = F.ceil((least - lags) / stride) * stride + lags
+    last = F.least((F.col("chunk") + 1) * chunk, F.col("n") - prediction_length)
+    ends = F.when(first <= last, F.sequence(first, last, F.lit(stride).cast("bigint")))
+
+    def window(end: Column) -> Column:
+        at = (end - F.col("start") + 1).cast("int")
+        return F.struct(F.element_at("timestamp", at).alias("origin"),
+                        F.slice("values", at - lags + 1, F.lit(lags)).alias("past"),
+                        F.slice("values", at + 1, F.lit(prediction_length)).alias("future"))
+
+    return chunks.select("item_id", F.inline(F.transform(ends, window)))
 
 
 def consecutive_gaps(series: DataFrame, chunk_seconds: int = DAY) -> DataFrame:

@@ -92,36 +92,6 @@ def scaled_windows(train: DataFrame, lags: int, horizon: int) -> DataFrame:
     return win.withColumn("scale", S.mean_abs_scale("past"))
 
 
-CHUNK_ROWS = 4096
-
-
-def series_chunks(train: DataFrame, lags: int, horizon: int, chunk: int = CHUNK_ROWS) -> DataFrame:
-    """Each item's filled train series cut into bounded, overlapping chunks.
-
-    Chunk k owns the windows ending at rows kC+1..(k+1)C and holds rows
-    kC+1-(L-1) .. (k+1)C+H, so every window lies inside its owner's chunk.
-    A row belongs to at most three chunks; no chunk exceeds C+L+H-1 values,
-    however long the item's history is.
-    Output: item_id, chunk, n (item rows), start (first row number), values.
-    """
-    w = Window.partitionBy("item_id").orderBy("timestamp")
-    ranked = train.select(
-        "item_id", "target", F.row_number().over(w).alias("rn"),
-        F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
-                                             Window.unboundedFollowing)).alias("n"))
-    k = F.floor((F.col("rn") - 1) / chunk)
-    member = F.filter(F.array(
-        k,
-        F.when(F.col("rn") > (k + 1) * chunk - (lags - 1), k + 1),
-        F.when((k > 0) & (F.col("rn") <= k * chunk + horizon), k - 1)), lambda x: x.isNotNull())
-    rows = ranked.select("item_id", "n", "rn", "target", F.explode(member).alias("chunk"))
-    packed = rows.groupBy("item_id", "chunk").agg(
-        F.first("n").alias("n"), F.min("rn").alias("start"),
-        F.sort_array(F.collect_list(F.struct("rn", "target"))).alias("pts"))
-    return packed.select("item_id", "chunk", "n", "start",
-                         F.transform("pts", lambda p: p["target"]).alias("values"))
-
-
 def _chunk_windows(batch, lags: int, horizon: int, chunk: int):
     """Yield (past, future) matrices of the complete windows each chunk owns."""
     from numpy.lib.stride_tricks import sliding_window_view
@@ -175,7 +145,7 @@ def _gram_partials(lags: int, horizon: int, chunk: int):
 
 
 def gram_sums(chunks: DataFrame, lags: int, horizon: int,
-              chunk: int = CHUNK_ROWS) -> tuple[np.ndarray, np.ndarray, int]:
+              chunk: int = S.CHUNK_ROWS) -> tuple[np.ndarray, np.ndarray, int]:
     """X'X, X'Y and the example count, summed on the executors.
 
     Each task forms its chunks' windows with numpy and reduces them to one
@@ -295,7 +265,7 @@ def _residual_rows(w: np.ndarray, chunk: int):
 
 
 def residual_offsets(chunks: DataFrame, w: np.ndarray, levels: list[float],
-                     chunk: int = CHUNK_ROWS) -> list[list[float]]:
+                     chunk: int = S.CHUNK_ROWS) -> list[list[float]]:
     """Per step, the ``levels`` percentiles of scaled training residuals
     (non-decreasing by construction); zeros when there are no windows.
 
@@ -348,7 +318,7 @@ def fit_by_metric(regular: DataFrame, model_id: str, metrics: list[str], lags: i
     # Chunks hold the filled series once (plus small overlaps); windows are
     # formed inside each task and never materialised as rows. They feed the
     # Gram sums and the residuals, so they are kept, spilling to disk.
-    windows = series_chunks(train, lags, horizon).persist(StorageLevel.MEMORY_AND_DISK)
+    windows = S.series_chunks(train, lags, horizon).persist(StorageLevel.MEMORY_AND_DISK)
 
     candidates: list[Candidate] = []
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from galecast.functions.linear import linear_forecast, pack_model
 from galecast.operators.models import ModelNotFound, ModelTable, select_model
-from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, scaled_windows,
-                                         series_chunks, solve, split_and_fill)
+from galecast.operators.series import series_chunks
+from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, scaled_windows, solve,
+                                         split_and_fill)
 from galecast.session import shared_folder
 
 LAGS, H = 6, 3

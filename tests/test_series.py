@@ -153,3 +153,15 @@ def test_windows_keep_missing_values(spark):
     df = spark.createDataFrame(rows, "item_id string, timestamp timestamp_ntz, target double")
     found = S.training_windows(df, lags=4, prediction_length=2, stride=3).collect()
     assert found and all(r["past"] == [None] * 4 and r["future"] == [None] * 2 for r in found)
+
+
+@pytest.mark.parametrize("n", [5, 6, 7, 13, 14, 15, 40])
+def test_windows_across_chunks(spark, n):
+    start = ts("2025-01-01 00:00:00")
+    times = [start + dt.timedelta(hours=i) for i in range(n)]
+    df = spark.createDataFrame([("a", t, float(i)) for i, t in enumerate(times)],
+                               "item_id string, timestamp timestamp_ntz, target double")
+    found = S.training_windows(df, lags=4, prediction_length=2, stride=3, chunk=7).collect()
+    want = [(times[t - 1], [float(i) for i in range(t - 4, t)], [float(t), float(t + 1)])
+            for t in range(4, n - 1, 3)]
+    assert sorted((r["origin"], r["past"], r["future"]) for r in found) == want
