@@ -19,22 +19,39 @@ CALENDAR_FACTORS = (27, 5_411)
 DATES = {r"\d{4}-\d{2}-\d{2}": "yyyy-MM-dd", r"\d{2}\.\d{2}\.\d{4}": "dd.MM.yyyy", r"\d{2}/\d{2}/\d{4}": "MM/dd/yyyy"}
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
 SOCIAL = r"\d{3}-\d{2}-\d{4}"
-CARD = r"\d(?:[ -]?\d){12,18}"
-PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"
+CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
+# How card numbers are grouped, in the order in which they are tried. Years and numbers
+# with leading zeros often stand in rows of four digits; no such card begins like them.
+CARD_GROUPS = [r"\d{13,19}", *(r"(?!0|1[89]|20)" + "[ -]".join(rf"\d{{{n}}}" for n in groups)
+                               for groups in ("4444", "465", "464", "44443", "88", "4333"))]
+MARKS = "abcdefg"
+# Country codes by the number of digits after them, where that is definite.
+PHONE_DIGITS = {
+    (10,): "1|7|30|44|52|57|90|91|98", (9,): "27|31|33|34|40|41|48|56|61|212|254|351|380|420|421|966",
+    (8,): "45|47|65|216|370|371|852", (10, 11): "49|54|55|86", (9, 10): "39|81|82", (8, 9): "32|36|46|51|886|971|972",
+}
+COUNTRY = rf"\+(?:{'|'.join(PHONE_DIGITS.values())}|\d{{1,3}})"
+ANY_PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+# The definite length comes first, so that a number after the phone is not taken in.
+PHONE = f"(?:{ANY_PHONE}(?:" + "|".join(
+    rf"(?<=\+(?:{codes})" + r"\)?[ .-]?\(?\d" * n + ")" for digits, codes in PHONE_DIGITS.items() for n in digits) + f")|{ANY_PHONE})"
 MAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
 SECRET = r"[0-9A-Fa-f]{16,128}"
+OTHERS = "|".join([
+    *(rf"(?<![\d./-]){date}(?![/-]?\d)" for date in DATES),
+    rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
+    rf"(?<![\d-]){SOCIAL}(?![\d-])",
+])
+# Neighbouring numbers, any of which may belong to a card number. Values of other kinds end
+# the run, and a single number that is too long for a card is none.
+RUN = (r"(?!\d{20}\d*+(?![ -]\d))"
+       rf"\d(?:-?\d| (?!{OTHERS}|[A-Za-z0-9._%+-]{{1,64}}+@)\d){{12,}}+")
 # Each branch begins with a test that fails at once in running text, but for that of
 # mail addresses, which is left out where a text has no @.
 NUMBERS = "|".join([
     rf"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{{16}})"
     rf"(?<=(?:token|secret|key|password|TOKEN|SECRET|KEY|PASSWORD)[\"' ]{{0,3}}[=:][\"' ]{{0,3}}){SECRET}(?![0-9A-Za-z])",
-    "(?=[0-9+])(?:" + "|".join([
-        rf"{PHONE}(?!\d)",
-        *(rf"(?<![\d./-]){date}(?![/-]?\d)" for date in DATES),
-        rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
-        rf"(?<![\d-]){SOCIAL}(?![\d-])",
-        rf"(?<!\d){CARD}(?!\d)",
-    ]) + ")",
+    rf"(?=[0-9+])(?:{PHONE}|{OTHERS}|(?<!\d){RUN})",
 ])
 PATTERN = rf"(?<![A-Za-z0-9._%+-]){MAIL}|{NUMBERS}"
 
@@ -111,8 +128,39 @@ def _card(text: Column, key: str) -> Column:
     return F.when(_luhn(digits) == 0, _laid_out(text, checked)).otherwise(text)
 
 
+def _cards(run: Column, key: str) -> Column:
+    """Neighbouring numbers with the card numbers among them replaced, and how many changed.
+
+    A number that begins a valid card in one of the usual groupings is marked, and the
+    marked cards are taken from the left. Without any, the longest numbers are tried.
+    """
+    def mark(near: Column) -> Column:
+        cards = F.array(*[F.concat(F.lit(m), F.regexp_extract(near, rf"^(?:{groups})(?!\d)", 0))
+                          for m, groups in zip(MARKS, CARD_GROUPS)])
+        valid = F.filter(cards, lambda card: (F.length(card) > 1) & (_luhn(_digits(card)) == 0))
+        return F.coalesce(F.substr(F.get(valid, F.lit(0)), F.lit(1), F.lit(1)), F.lit(""))
+
+    def plain(text: Column) -> Column:
+        return F.translate(text, MARKS, "")
+
+    marked = _bound(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), lambda numbers: F.concat_ws("", F.transform(
+        numbers, lambda number, i: F.concat(mark(F.concat_ws("", F.slice(numbers, i + 1, F.lit(5)))), number))))
+    cards = "|".join(m + groups.replace("[ -]", f"[ -][{MARKS}]?") + r"(?!\d)" for m, groups in zip(MARKS, CARD_GROUPS))
+
+    def replaced(line: Column) -> Column:
+        pattern = F.when(line.rlike(f"[{MARKS}]"), F.lit(cards)).otherwise(F.lit(CARD))
+        pairs = F.transform(F.regexp_extract_all(line, pattern, F.lit(0)),
+                            lambda card: F.struct(plain(card).alias("old"), _card(plain(card), key).alias("new")))
+        return _bound(pairs, lambda p: F.struct(
+            plain(F.concat_ws("", F.zip_with(F.split(line, pattern, -1), p, lambda between, pair: F.concat(
+                between, F.coalesce(pair["new"], F.lit("")))))).alias("new"),
+            F.size(F.filter(p, lambda pair: pair["old"] != pair["new"])).alias("changed")))
+
+    return _bound(marked, replaced)
+
+
 def _phone(text: Column, key: str) -> Column:
-    country = F.regexp_extract(text, r"^\+\d{1,3}", 0)
+    country = F.regexp_extract(text, f"^{COUNTRY}", 0)
     rest = F.substr(text, F.length(country) + 1)
     return F.concat(country, _laid_out(rest, _permuted(_digits(rest), 10, key, "phone")))
 
@@ -149,15 +197,18 @@ def _mail(text: Column, key: str) -> Column:
 
 
 def _pseudonym(found: Column, key: str) -> Column:
+    """Struct of what stands in place of ``found``, and how many values in it changed."""
     def whole(pattern: str) -> Column:
         return found.rlike(f"^(?:{pattern})$")
 
     new = F.when(F.contains(found, F.lit("@")), _mail(found, key)).when(whole(PHONE), _phone(found, key))
     for pattern, layout in DATES.items():
         new = new.when(whole(pattern), _date(found, layout, key))
-    return (new.when(whole(ADDRESS), _address(found, key))
-            .when(whole(SOCIAL), _laid_out(found, _permuted(_digits(found), 10, key, "social")))
-            .when(whole(CARD), _card(found, key)).otherwise(_secret(found, key)))
+    new = (new.when(whole(ADDRESS), _address(found, key))
+           .when(whole(SOCIAL), _laid_out(found, _permuted(_digits(found), 10, key, "social")))
+           .otherwise(_secret(found, key)))
+    single = _bound(new, lambda n: F.struct(n.alias("new"), (n != found).cast("int").alias("changed")))
+    return F.when(whole(RUN), _cards(found, key)).otherwise(single)
 
 
 def pseudonymise(text: Column, key: str) -> Column:
@@ -167,12 +218,13 @@ def pseudonymise(text: Column, key: str) -> Column:
     code (which stays), IPv4 addresses, dates from 1800 to 2199, social security numbers,
     secrets in hexadecimal after a word such as ``token``, and card numbers. Numbers that
     fail their check (Luhn, range, calendar) stay as they are, and a new card number passes
-    it too. Null stays null, and a text without such values stays the same.
+    it too. Numbers beside a card stay, and so do those after a phone number if its country
+    has numbers of a definite length. Null stays null, and a text without such values stays the same.
     """
     found = (F.when(F.contains(text, F.lit("@")), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)))
              .otherwise(F.regexp_extract_all(text, F.lit(NUMBERS), F.lit(0))))
-    pairs = F.transform(found, lambda f: F.struct(f.alias("old"), _pseudonym(f, key).alias("new")))
+    pairs = F.transform(found, lambda f: _pseudonym(f, key))
     return _bound(pairs, lambda p: F.struct(
         F.when(text.isNull() | (F.size(p) == 0), text).otherwise(F.concat_ws("", F.zip_with(
             F.split(text, PATTERN, -1), p, lambda between, pair: F.concat(between, F.coalesce(pair["new"], F.lit("")))))).alias("text"),
-        F.size(F.filter(p, lambda pair: pair["old"] != pair["new"])).alias("n_replaced")))
+        F.aggregate(p, F.lit(0), lambda n, pair: n + pair["changed"]).alias("n_replaced")))
