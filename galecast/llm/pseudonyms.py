@@ -15,6 +15,9 @@ ROUNDS = 8
 # The Gregorian calendar repeats after so many days (400 years).
 CALENDAR_DAYS = 146_097
 CALENDAR_FACTORS = (27, 5_411)
+CALENDAR_MONTHS = 4_800
+# So many of the days, 9 times 9,833, are later than the 12th of their month.
+LATE_DAY_FACTORS = (9, 9_833)
 
 DATES = {r"\d{4}-\d{2}-\d{2}": "yyyy-MM-dd", r"\d{2}\.\d{2}\.\d{4}": "dd.MM.yyyy", r"\d{2}/\d{2}/\d{4}": "MM/dd/yyyy"}
 ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}"
@@ -36,7 +39,7 @@ ANY_PHONE = r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
 PHONE = f"(?:{ANY_PHONE}(?:" + "|".join(
     rf"(?<=\+(?:{codes})" + r"\)?[ .-]?\(?\d" * n + ")" for digits, codes in PHONE_DIGITS.items() for n in digits) + f")|{ANY_PHONE})"
 MAIL = r"[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){1,8}"
-SECRET = r"[0-9A-Fa-f]{16,128}"
+SECRET = r"[0-9A-Fa-f]{16,}+"
 OTHERS = "|".join([
     *(rf"(?<![\d./-]){date}(?![/-]?\d)" for date in DATES),
     rf"(?<![\d.]){ADDRESS}(?!\.?\d)",
@@ -50,7 +53,7 @@ RUN = (r"(?!\d{20}\d*+(?![ -]\d))"
 # mail addresses, which is left out where a text has no @.
 NUMBERS = "|".join([
     rf"(?<![0-9A-Za-z])(?=[0-9A-Fa-f]{{16}})"
-    rf"(?<=(?:token|secret|key|password|TOKEN|SECRET|KEY|PASSWORD)[\"' ]{{0,3}}[=:][\"' ]{{0,3}}){SECRET}(?![0-9A-Za-z])",
+    rf"(?<=(?i:token|secret|key|password)[\"' ]{{0,3}}[=:][\"' ]{{0,3}}){SECRET}(?![0-9A-Za-z])",
     rf"(?=[0-9+])(?:{PHONE}|{OTHERS}|(?<!\d){RUN})",
 ])
 PATTERN = rf"(?<![A-Za-z0-9._%+-]){MAIL}|{NUMBERS}"
@@ -178,7 +181,30 @@ def _date(text: Column, layout: str, key: str) -> Column:
     day = F.unix_date(F.to_date(F.try_to_timestamp(text, F.lit(layout)))) - first
     mixed = _feistel(F.floor(day / columns), day % columns, F.lit(rows), F.lit(columns), key, "date")
     new = _bound(mixed, lambda m: F.date_format(F.date_from_unix_date((m["a"] * columns + m["b"] + first).cast("int")), layout))
-    return F.when(day.between(0, CALENDAR_DAYS - 1), new).otherwise(text)
+    other = _day_first(text, key) if layout == "MM/dd/yyyy" else text
+    return F.when(day.between(0, CALENDAR_DAYS - 1), new).otherwise(other)
+
+
+def _day_first(text: Column, key: str) -> Column:
+    """Permute the dates dd/MM/yyyy whose day is over 12, so that none can be read as MM/dd/yyyy."""
+    start, layout = F.lit("1800-01-01").cast("date"), "dd/MM/yyyy"
+    rows, columns = LATE_DAY_FACTORS
+
+    def before(month: Column) -> Column:
+        """Days over 12 in the months before this one, counted from the first."""
+        return F.datediff(F.add_months(start, month), start) - 12 * month
+
+    def date_at(number: Column) -> Column:
+        near = F.floor(number * CALENDAR_MONTHS / (rows * columns)).cast("int")
+        month = F.array_max(F.filter(F.sequence(near - 1, near + 1), lambda m: before(m) <= number))
+        return _bound(month, lambda m: F.date_format(F.date_add(F.add_months(start, m), (number - before(m)).cast("int") + 12), layout))
+
+    date = F.to_date(F.try_to_timestamp(text, F.lit(layout)))
+    month = (F.year(date) - 1800) * 12 + F.month(date) - 1
+    number = before(month) + F.dayofmonth(date) - 13
+    mixed = _feistel(F.floor(number / columns), number % columns, F.lit(rows), F.lit(columns), key, "late day")
+    new = _bound(mixed, lambda m: _bound(m["a"] * columns + m["b"], date_at))
+    return F.when((F.dayofmonth(date) > 12) & month.between(0, CALENDAR_MONTHS - 1), new).otherwise(text)
 
 
 def _in_pieces(text: Column, base: int, key: str, kind: str) -> Column:
