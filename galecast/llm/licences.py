@@ -47,6 +47,8 @@ UNKNOWN = 0.1
 EXCEPTION = 0.2
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 TOKEN = re.compile(r"\(|\)|[a-z0-9.+:\-]+")
+# In running text, punctuation after an identifier is not part of it.
+NEXT_TOKEN = re.compile(r"[\s\"'`]*(\(|\)|[A-Za-z0-9](?:[A-Za-z0-9.+:\-]*[A-Za-z0-9+])?)")
 
 RESULT = pa.struct([
     ("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
@@ -70,7 +72,8 @@ def family(identifier: str) -> str:
 def postfix(expression: str) -> list[str] | None:
     """Tokens of an and/or/with expression in postfix order; None if it is malformed."""
     out, stack, operand_next = [], [], True
-    for token in TOKEN.findall(expression.lower()):
+    for match in TOKEN.finditer(expression.lower()):
+        token = match[0]
         if token == "(" or token not in PRECEDENCE and token != ")":
             if not operand_next:
                 return None
@@ -118,6 +121,29 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     return stack[0]
 
 
+def leading_expression(text: str) -> str:
+    """The longest valid expression at the start of ``text`` that other text follows.
+
+    It ends before the first token that cannot continue it. A word in lower case is an
+    identifier only if it is a known one or follows an operator in upper case. Empty if
+    there is no such expression, or if the text breaks off within one.
+    """
+    at = end = depth = 0
+    before = ""
+    while match := NEXT_TOKEN.match(text, at):
+        token = match[1]
+        operator, operand_next = token.lower() in PRECEDENCE, before == "(" or before.lower() in ("", *PRECEDENCE)
+        if operand_next == (operator or token == ")") or token == ")" and not depth:
+            break
+        if operand_next and token.isalpha() and token.islower() and family(token) not in FREEDOM and not before.isupper():
+            break
+        depth += (token == "(") - (token == ")")
+        at, before = match.end(), token
+        if not depth and not operator:
+            end = at
+    return text[:end] if at == end or text[at:].strip() else ""
+
+
 def _scan(text: bytes, phrases: ahocorasick.Automaton, tags: ahocorasick.Automaton) -> tuple:
     words = text.translate(PLAIN_WORDS).split()
     line = " " + b" ".join(words).decode("latin-1") + " "
@@ -130,10 +156,11 @@ def _scan(text: bytes, phrases: ahocorasick.Automaton, tags: ahocorasick.Automat
             longest[at] = max(phrase, longest.get(at, ""), key=len)
     labels = {NOTICES[phrase] for phrase in longest.values()}
     freedom = [FREEDOM[label] for label in base_labels | labels]
-    lower = text.lower().decode("latin-1")
+    given, lower = text.decode("latin-1"), text.lower().decode("latin-1")
     for end, _ in tags.iter(lower):
         stop = lower.find("\n", end)
-        terms = evaluate(lower[end + 1:stop if stop >= 0 else None].rstrip("\r */>-"))
+        rest = given[end + 1:stop if stop >= 0 else None].rstrip("\r */>-.,;")
+        terms = evaluate(rest) or evaluate(leading_expression(rest))
         if terms:
             labels |= terms[0]
             freedom.append(terms[1])

@@ -40,6 +40,16 @@ def test_odd_texts(spark):
     assert [found[k]["score"] for k in (0, 1, 5, 6)] == [1.0, 0.0, 0.4, 1.0]
 
 
+# Made-up lines with prose or code after the tag.
+@pytest.mark.parametrize("line, labels", [
+    ("MIT Copyright 2020 X", "mit"), ("MIT */ package x;", "mit"), ("(MIT OR GPL-2.0-only) AND BSD-3-Clause import os", "bsd,gpl,mit"),
+    ("MIT and see the file", "mit"), ("Apache-2.0. More (in short) here", "apache"), ("MIT OR zlib --> <p>", "mit,zlib"),
+    ('"MIT" OR "ISC", x', "isc,mit"), ("MIT) x", "mit"), ("(MIT x", ""), ("goes first in a file", ""), ("MIT", "mit"), ("MIT.", "mit")])
+def test_text_after_a_tag(line, labels):
+    phrases, tags = licences._automaton([" no such phrase "]), licences._automaton(licences.TAGS)
+    assert licences._scan(f"/* SPDX-License-Identifier: {line}".encode(), phrases, tags)[5] == labels
+
+
 @pytest.mark.parametrize("expression, labels, freedom", [
     ("MIT", {"mit"}, 1.0), ("GPL-3.0-only WITH Classpath-exception-2.0", {"gpl"}, 0.6), ("mit and gpl-2.0 or isc", {"mit", "gpl", "isc"}, 1.0),
     ("mit and (gpl-2.0 or lgpl-2.1)", {"mit", "gpl", "lgpl"}, 0.6), ("odd-1.0", {"odd-1.0"}, 0.1)])
