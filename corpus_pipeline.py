@@ -3,6 +3,11 @@
 Documents of low quality go, then exact and near copies, then documents that hold
 benchmark phrases; the rest is turned into token ids. ``run`` applies all stages to the
 documents of a data folder and writes the result of each to the shared store.
+
+Every stage decides on rows, not on ids: of a document that was delivered twice one row is
+left, different texts under one id are judged each for itself, and documents without an id
+are treated like all others. A stage reads its documents several times, so they must be a
+stored table or another source that gives the same rows in the same order each time.
 """
 
 from __future__ import annotations
@@ -15,27 +20,40 @@ from galecast.llm.texts import keep_table, read_texts, tokenizer_file
 from galecast.sources.tables import table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row in ``row``, the same whenever a stored table is read."""
+    return docs.withColumn("row", F.monotonically_increasing_id())
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the ranking learnt from ``labels`` accepts."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
-    return docs.join(quality.rank_texts(docs, labels).filter("accepted"), "doc_id", "left_semi")
+    docs = _numbered(docs)
+    ranked = quality.rank_texts(docs, labels, also=("row",)).filter("accepted").select("row")
+    return docs.join(ranked, "row", "left_semi").drop("row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the largest id of those with the same text."""
-    return docs.join(naming.exact_duplicates(docs).filter("kept"), "doc_id", "left_semi")
+    """Keep one row of those with the same text: that with the largest id."""
+    docs = _numbered(docs)
+    found = naming.exact_duplicates(docs.select(F.struct("doc_id", "row").alias("place"), "text"), key="place")
+    return docs.join(found.filter("kept").select("place.row"), "row", "left_semi").drop("row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of close fingerprints."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=3)
-    return docs.join(groups.filter("doc_id = component"), "doc_id", "left_semi")
+    """Keep one row of each group of close fingerprints: that with the smallest id, if any has one."""
+    docs = _numbered(docs)
+    groups = simhash.near_duplicates(docs, key="row", shingle_words=3, radius=3)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component").agg(first.alias("first"))
+    return docs.join(kept.select("first.row"), "row", "left_semi").drop("row")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a 10-word phrase of a benchmark item."""
-    found = decontamination.contamination(docs, read_texts(spark, data_dir, "benchmark", "item_id"), size=10)
-    return docs.join(found.filter("contaminated"), "doc_id", "left_anti")
+    docs = _numbered(docs)
+    found = decontamination.contamination(docs, read_texts(spark, data_dir, "benchmark", "item_id"), key="row", size=10)
+    return docs.join(found.filter("contaminated").select("row"), "row", "left_anti").drop("row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -111,14 +111,15 @@ def score(values: Column, weights: list[float], cut: float) -> Column:
     return 1 / (1 + F.exp(F.lit(cut - math.log(CUT_SCORE / (1 - CUT_SCORE))) - _dot(values, weights)))
 
 
-def rank_texts(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def rank_texts(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+               also: tuple[str, ...] = ()) -> DataFrame:
     """``key, score, accepted`` of each text; ``labels`` has ``key`` and ``label``.
 
-    Only the text enters the score. Other columns are dropped.
+    Only the text enters the score. The columns named in ``also`` follow, others are dropped.
     """
-    measured = cut_lineage(texts.select(F.col(key).alias("id"), features(texts.sparkSession)(text).alias("features")))
+    measured = cut_lineage(texts.select(F.col(key).alias("id"), *also, features(texts.sparkSession)(text).alias("features")))
     known = labels.select(F.col(key).alias("id"), "label")
     weights, cut = fit_ranking(measured.join(known, "id"))
     # A score at the cut itself counts as accepted whatever the rounding.
     scored = F.round(score(F.col("features"), weights, cut), 12)
-    return measured.select(F.col("id").alias(key), scored.alias("score"), (scored >= CUT_SCORE).alias("accepted"))
+    return measured.select(F.col("id").alias(key), scored.alias("score"), (scored >= CUT_SCORE).alias("accepted"), *also)

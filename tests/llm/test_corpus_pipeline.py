@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from galecast.llm.texts import keep_table
 
@@ -29,3 +31,21 @@ def test_odd_rows(spark, data_root):
         for _, stage in corpus_pipeline.STAGES:
             some = keep_table(stage(spark, some, folder), "odd")
         some.collect()
+
+
+def test_repeated_rows_and_missing_ids(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    given = spark.read.parquet(f"{folder}/documents.parquet")
+
+    def left(docs):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            docs = keep_table(stage(spark, docs, folder), name.replace(" ", "-"))
+        return sorted((r["doc_id"] or 0, r["text"]) for r in docs.collect())
+
+    # Some documents come twice, and some of those that stay lose their id.
+    before = left(given)
+    (twice, _), *_, (unnamed, text) = before
+    changed = given.withColumn("doc_id", F.when(F.col("doc_id") != unnamed, F.col("doc_id")))
+    after = left(keep_table(changed.union(changed.filter(F.col("doc_id") <= twice + 50)), "changed"))
+    assert len(set(after)) == len(after) and (0, text) in after
+    assert len({t for _, t in after} & {t for _, t in before}) > 0.9 * len(before)
