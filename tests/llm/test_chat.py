@@ -50,3 +50,19 @@ def test_odd_turns(spark):
     check(found, rows)
     assert max(r["n_turns"] for r in found) <= chat.TURNS_IN_PART
     assert chat.perspectives(df.limit(0)).count() == 0
+
+
+def test_parts(spark, monkeypatch):
+    # Made-up turns: many, numbered across a multiple of 256, and numbered by time.
+    rows = [(key, start + i * step, "ab"[i % 2] if i else "system", str(i)) for key, start, step, n in
+            ((1, 0, 1, 600), (2, 250, 1, 10), (3, 1_700_000_000, 977, 20)) for i in range(n)]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = chat.perspectives(df).collect()
+    assert len(found) == 6
+    check(found, rows)
+    monkeypatch.setattr(chat, "TURNS_IN_PART", 8)
+    parts = [r for r in chat.perspectives(df).collect() if r["conv_id"] == 3 and r["assistant"] == "a"]
+    assert sorted(r["n_turns"] for r in parts) == [4, 8, 8]
+    for r in parts:
+        assert r["rendered"].startswith("<|im_start|>system\n0<|im_end|>") and r["rendered"].count("system") == 1
+        assert sum(m["length"] for m in r["mask"]) == len(r["rendered"])
