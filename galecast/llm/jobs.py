@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.llm import bpe, chat, decontamination, licences, naming, passages, pseudonyms, quality, simhash, token_files
+from galecast.llm import (bpe, chat, decontamination, licences, naming, outliers, passages, pseudonyms, quality, simhash,
+                          token_files, whitening)
 from galecast.llm.texts import read_texts, tokenizer_file
 from galecast.session import shared_folder
 from galecast.sources.tables import table_path
@@ -108,3 +109,33 @@ def documents_as_token_files(spark: SparkSession, data_dir: str, tokenizer_dir:
     token_files.write_token_files(read_texts(spark, data_dir), path, tokenizer, end_id=0)
     found = token_files.read_token_files(spark, path, tokenizer)
     return found.select("doc_id", "start", F.floor(F.octet_length("ids") / 4).alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding on the first eight principal axes, one row for each axis.
+
+    Entries are put on a grid of 1/1024. Embeddings that are null or hold a null, NaN or
+    infinite entry are left out.
+    """
+    table = spark.read.parquet(table_path(data_dir, "embeddings"))
+    grid = table.select("vec_id", whitening.on_grid("embedding", scale=1024, shift=100000).alias("x"))
+    found = whitening.whiten(grid.filter("x is not null"), components=8)
+    axes = F.arrays_zip("whitened", "explained")
+    return (found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(axes).alias("place", "axis"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), "n", "deviation", "axis.whitened", "axis.explained",
+                    "identity_error"))
+
+
+def rule_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of every document, and whether it passes the quality rules.
+
+    A document fails if it has fewer than 20 words, if more than 30% of them stand in
+    repeated windows, or if it looks unlike other documents of its language and source.
+    """
+    docs = spark.read.parquet(table_path(data_dir, "documents"))
+    counts = docs.select("doc_id", "lang", "source", outliers.statistics(spark)("text").alias("found"))
+    found = outliers.mark_outliers(counts.select("doc_id", "lang", "source", "found.*"), ["lang", "source"])
+    failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return (found.withColumn("base_failed", failed)
+            .select("doc_id", *outliers.COUNTS, "base_failed",
+                    (~F.col("base_failed") & ~F.coalesce("outlier", F.lit(True))).alias("kept"), "distance"))
