@@ -6,8 +6,8 @@ documents of a data folder and writes the result of each to the shared store.
 
 Every stage decides on rows, not on ids: of a document that was delivered twice one row is
 left, different texts under one id are judged each for itself, and documents without an id
-are treated like all others. A stage reads its documents several times, so they must be a
-stored table or another source that gives the same rows in the same order each time.
+are treated like all others. For this a stage first stores its documents with a number for
+each row: numbers given anew at each reading would change with the cluster's size.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from galecast.sources.tables import table_path
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number for each row in ``row``, the same whenever a stored table is read."""
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    """Store ``docs`` with a number for each row in ``row``, and read them from there."""
+    return keep_table(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
