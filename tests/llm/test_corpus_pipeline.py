@@ -49,3 +49,19 @@ def test_repeated_rows_and_missing_ids(spark, data_root):
     after = left(keep_table(changed.union(changed.filter(F.col("doc_id") <= twice + 50)), "changed"))
     assert len(set(after)) == len(after) and (0, text) in after
     assert len({t for _, t in after} & {t for _, t in before}) > 0.9 * len(before)
+
+
+def test_other_splits(spark, data_root):
+    """A cluster that grows or shrinks splits the files anew; the same documents must stay."""
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").repartition(3)
+    docs = keep_table(docs, "documents")
+    setting = "spark.sql.files.minPartitionNum"
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        texts = []
+        for parts in ("1", "7"):
+            left = stage(spark, docs, folder)
+            spark.conf.set(setting, parts)
+            texts.append(sorted((r["doc_id"], r["text"] or "") for r in left.collect()))
+            spark.conf.unset(setting)
+        assert texts[0] == texts[1] != []
