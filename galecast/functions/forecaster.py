@@ -173,18 +173,21 @@ def forward_fill_array(values: Column) -> Column:
     """Fill nulls in an array with the nearest earlier value; leading nulls
     take the first non-null value. An all-null array stays all null.
 
-    Implemented with ``aggregate`` carrying the last seen value, so it runs
-    in one pass over the array without Python.
+    Each value is repeated up to the place of the next one, so the work grows
+    with the length of the array only.
     """
-    first = F.filter(values, lambda x: x.isNotNull())
-    seed = F.struct(F.element_at(F.concat(first, F.array(F.lit(None).cast("double"))), 1)
-                    .alias("last"),
-                    F.array().cast("array<double>").alias("out"))
-    filled = F.aggregate(
-        values.cast("array<double>"), seed,
-        lambda acc, x: F.struct(
-            F.coalesce(x, acc["last"]).alias("last"),
-            F.concat(acc["out"], F.array(F.coalesce(x, acc["last"]))).alias("out")),
-        lambda acc: acc["out"])
+    def fill(v: Column) -> Column:
+        placed = F.transform(v, lambda x, i: F.struct(i.alias("at"), x.alias("x")))
+
+        def repeat(known: Column) -> Column:
+            later = F.transform(F.slice(known, 2, F.greatest(F.lit(0), F.size(known) - 1)), lambda p: p["at"])
+            starts, ends = F.concat(F.array(F.lit(0)), later), F.concat(later, F.array(F.size(v)))
+            lengths = F.zip_with(starts, ends, lambda a, b: b - a)
+            return F.when(F.size(known) == 0, v).otherwise(
+                F.flatten(F.zip_with(known, lengths, lambda p, n: F.array_repeat(p["x"], n))))
+
+        return let(F.filter(placed, lambda p: p["x"].isNotNull()), repeat)
+
+    doubles = values.cast("array<double>")
     # Only arrays that hold a null pay for the pass.
-    return F.when(F.exists(values, lambda x: x.isNull()), filled).otherwise(values.cast("array<double>"))
+    return F.when(F.exists(values, lambda x: x.isNull()), let(doubles, fill)).otherwise(doubles)

@@ -16,6 +16,7 @@ from galecast.functions.forecaster import NINE_LEVELS, forward_fill_array, naive
 
 DEFAULT_PREDICTION_LENGTH = 3
 MAX_PREDICTION_LENGTH = 1024
+LARGEST_FLOAT = 3.4028234663852886e38
 SERVING_CONTEXT = 512
 
 _NUMBER = r"(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\)|VOID)"
@@ -30,19 +31,19 @@ ERRORS = ["invalid_json", "missing_series", "invalid_series", "empty_series",
 def _with_json(df: DataFrame, body: Column, name: str) -> DataFrame:
     """Add the JSON value that makes up the whole text as a variant; null if there is none.
 
-    The parser itself stops after the first value. Text behind it breaks the object or
-    the array that the body is put into. Of repeated keys the last one counts.
+    The parser itself stops after the first value, so the body is put into an array, in
+    front of its own checksum: text behind the value moves the checksum or cuts it off.
+    Of repeated keys the last one counts.
     """
-    inside = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit(',"end":true}')))
-    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    inside = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), F.crc32(body).cast("string"), F.lit("]")))
     # The session decides on repeated keys at the time when a column is resolved.
     conf, setting = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
     before = conf.get(setting, "false")
     conf.set(setting, "true")
     out = df.withColumn(name, inside)
     conf.set(setting, before)
-    whole = alone & F.try_variant_get(name, "$.end", "boolean")
-    return out.withColumn(name, F.when(whole, F.variant_get(name, "$.body", "variant")))
+    whole = F.try_variant_get(name, "$[1]", "bigint") == F.crc32(body)
+    return out.withColumn(name, F.when(whole, F.variant_get(name, "$[0]", "variant")))
 
 
 def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
@@ -81,8 +82,13 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
 
 def normalized_series(series: Column) -> Column:
     """Round every value to float32 and fill nulls forward (leading nulls
-    back-filled) within each series; all-null series stay null."""
-    as_float = F.transform(series, lambda s: s.cast("array<float>").cast("array<double>"))
+    back-filled) within each series; all-null series stay null. Values beyond
+    the range of float32 become its largest or smallest number, so that no
+    forecast is infinite."""
+    def in_range(x: Column) -> Column:
+        return F.when(x > LARGEST_FLOAT, LARGEST_FLOAT).when(x < -LARGEST_FLOAT, -LARGEST_FLOAT).otherwise(x)
+
+    as_float = F.transform(series, lambda s: F.transform(s, in_range).cast("array<float>").cast("array<double>"))
     return F.transform(as_float, forward_fill_array)
 
 

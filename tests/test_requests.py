@@ -1,4 +1,6 @@
 import json
+import random
+import time
 
 import pytest
 
@@ -90,3 +92,22 @@ def test_whole_text_must_be_one_object(spark):
               ' {"series":[1,2]}\n': None, '{"series":[1,2],"note":"a","note":"b"}': None}
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     assert {r["body"]: r["error"] for r in parse_bodies(df).collect()} == bodies
+
+
+def test_long_series_with_gaps_and_values_beyond_float32(spark):
+    """One null in a long series costs no more than one pass; huge values keep answers finite."""
+    rng = random.Random(3)
+    long = [None, *(rng.random() for _ in range(60000)), None, 5.0, None]
+    bodies = [("long", json.dumps({"series": long})), ("huge", '{"series": [1e39, -1e300, 2.0]}')]
+    df = spark.createDataFrame(bodies, "request_id string, body string")
+    start = time.monotonic()
+    found = {r["request_id"]: json.loads(r["response"]) for r in score_requests(df).collect()}
+    assert time.monotonic() - start < 20
+    quantiles, mean = found["huge"]["forecast"]
+    assert all(isinstance(v, float) and abs(v) < 1e40 for v in [*mean[0], *sum(quantiles[0], [])])
+    filled = list(long)
+    for i, value in enumerate(long):
+        filled[i] = value if value is not None else (filled[i - 1] if i else long[1])
+    want = [r["response"] for r in score_requests(spark.createDataFrame(
+        [("x", json.dumps({"series": filled}))], "request_id string, body string")).collect()]
+    assert json.loads(want[0]) == found["long"]
