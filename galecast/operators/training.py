@@ -92,25 +92,28 @@ def scaled_windows(train: DataFrame, lags: int, horizon: int) -> DataFrame:
     return win.withColumn("scale", S.mean_abs_scale("past"))
 
 
-def _chunk_windows(batch, lags: int, horizon: int, chunk: int):
-    """Yield (past, future) matrices of the complete windows each chunk owns."""
+def chunk_windows(batch, columns: list[str], lags: int, horizon: int, chunk: int):
+    """For each chunk, the complete windows that it owns: a matrix for each of ``columns``
+    with a row of ``lags + horizon`` values per window."""
     from numpy.lib.stride_tricks import sliding_window_view
-    values = batch.column("values")
-    offsets = values.offsets.to_numpy()
-    flat = values.values.to_numpy(zero_copy_only=False).astype(np.float64)
-    ks = batch.column("chunk").to_numpy()
-    ns = batch.column("n").to_numpy()
-    starts = batch.column("start").to_numpy()
+    arrays = [(c.offsets.to_numpy(), c.values.to_numpy(zero_copy_only=False).astype(np.float64))
+              for c in map(batch.column, columns)]
+    ks, ns, starts = (batch.column(c).to_numpy() for c in ("chunk", "n", "start"))
     width = lags + horizon
     for i in range(batch.num_rows):
-        vals = flat[offsets[i]:offsets[i + 1]]
         k, n, start = int(ks[i]), int(ns[i]), int(starts[i])
         lo = max(k * chunk + 1, lags)
         hi = min((k + 1) * chunk, n - horizon)
-        if lo > hi or len(vals) < width:
+        values = [flat[offsets[i]:offsets[i + 1]] for offsets, flat in arrays]
+        if lo > hi or len(values[0]) < width:
             continue
-        view = sliding_window_view(vals, width)      # row j covers rows start+j .. start+j+L+H-1
-        block = view[lo - lags + 1 - start: hi - lags + 2 - start]
+        # Row j of a view covers rows start+j .. start+j+L+H-1 of the series.
+        yield [sliding_window_view(v, width)[lo - lags + 1 - start: hi - lags + 2 - start] for v in values]
+
+
+def _chunk_windows(batch, lags: int, horizon: int, chunk: int):
+    """Yield (past, future) matrices of the complete windows each chunk owns."""
+    for block, in chunk_windows(batch, ["values"], lags, horizon, chunk):
         block = block[~np.isnan(block).any(axis=1)]
         if len(block):
             yield block[:, :lags], block[:, lags:]

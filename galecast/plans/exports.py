@@ -10,14 +10,18 @@ from galecast.functions.forecaster import INTERVAL_LEVELS
 from galecast.functions.timeparse import bucket_start
 from galecast.operators import series as S
 from galecast.operators.forecast import quantile_forecast
+from galecast.operators.joint import contexts, fit_jointly, forecast_jointly, regular_measures, standardised
 from galecast.operators.models import ModelTable
-from galecast.plans.models import CSV_MODEL, train_model
-from galecast.session import shared_folder
+from galecast.plans.models import CSV_MODEL, HORIZON, train_model
+from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
 from galecast.sources.csv_exports import MEASURES, parse_exports, read_export_files
 from galecast.sources.series_csv import (assign_item_id, read_series_csv, select_series_columns,
                                          to_series_frame)
 
+JOINT_MODEL = "joint-10min"
+JOINT_LAGS = 24
+
 
 def ingest(exports: DataFrame, out: str) -> DataFrame:
     """Parse landed files, write readings and quarantine under ``out``."""
@@ -61,6 +65,28 @@ def predict_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
                              levels=INTERVAL_LEVELS, step_seconds=S.TEN_MINUTES)
 
 
+def forecast_measures_jointly(spark: SparkSession, data_dir: str, model_table: str | None = None) -> DataFrame:
+    """Power, wind, rotor speed and temperature of each turbine, each forecast from all of them.
+
+    Part 'holdout' forecasts each turbine's last 24 buckets from those before, part 'next' the
+    24 buckets after the last. The model is stored as a new version; the holdout RMSE of each
+    measure goes to the table ``holdout_rmse`` beside it.
+    """
+    out = shared_folder(spark, "joint_forecast")
+    readings, _ = parse_exports(tables.csv_exports(spark, data_dir))
+    measures = list(MEASURES.values())
+    grid = cut_lineage(regular_measures(readings, measures))
+    model, report = fit_jointly(grid, measures, JOINT_MODEL, JOINT_LAGS, HORIZON)
+    report.write.parquet(f"{out}/holdout_rmse")
+    table = ModelTable(spark, model_table or f"{out}/models")
+    stored = table.load(JOINT_MODEL, table.save(model, JOINT_MODEL))
+
+    before = S.holdout_split(grid, HORIZON).where(F.col("split") == "train").drop("split")
+    parts = [contexts(standardised(rows, measures), measures, JOINT_LAGS).withColumn("part", F.lit(part))
+             for part, rows in (("holdout", before), ("next", grid))]
+    return forecast_jointly(parts[0].unionByName(parts[1]), stored, ["item_id", "part"])
+
+
 def regular_power(readings: DataFrame) -> DataFrame:
     """Parsed readings -> active power on a 10-minute grid."""
     series = readings.select("item_id", "timestamp", F.col("active_power").alias("target"))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.functions.forecaster import NINE_LEVELS
 from galecast.functions.linear import linear_forecast, pack_model
 from galecast.operators import series as S
+from galecast.operators.ensemble import fit_ensemble
 from galecast.operators.models import ModelTable, select_model
+from galecast.operators.quantile_training import fit_quantiles
 from galecast.operators.training import (METRICS, fit_by_metric, fit_forecaster, holdout_errors, holdout_frame,
                                          holdout_scores, naive_prior, prior_from_model, split_and_fill)
 from galecast.plans.preparation import regular_10min, series_from
@@ -18,6 +22,8 @@ from galecast.sources import sinks, tables
 BASE_MODEL = "base-10min"
 FLEET_MODEL = "fleet-10min"
 CSV_MODEL = "csv-10min"
+ENSEMBLE_MODEL = "fleet-ensemble"
+QUANTILE_MODEL = "fleet-quantile"
 LAGS = 144
 HORIZON = 24
 
@@ -137,6 +143,38 @@ def train_forecaster_by_metric(spark: SparkSession, data_dir: str, model_table:
     return spark.createDataFrame(rows, "eval_metric string, n bigint, rmse double, mae double, wql double, naive double")
 
 
+def train_forecaster_ensemble(spark: SparkSession, data_dir: str, model_table: str | None = None,
+                              time_limit: float = 100.0) -> DataFrame:
+    """Unlike forecasters, weighted into one by their errors on the holdout.
+
+    One row for each member and one for the ensemble: ``model, weight, n, rmse`` over ``n``
+    held-out values. Members and weights are stored together as a new version of
+    'fleet-ensemble'.
+    """
+    start = time.monotonic()
+    regular = cut_lineage(regular_10min(spark, data_dir))
+    linear = fit_forecaster(regular, ENSEMBLE_MODEL, LAGS, HORIZON, time_limit=time_limit)
+    model, report = fit_ensemble(regular, linear, ENSEMBLE_MODEL, HORIZON,
+                                 time_left=lambda: start + time_limit - time.monotonic())
+    ModelTable(spark, model_table or shared_folder(spark, "model_table")).save(model, ENSEMBLE_MODEL)
+    return spark.createDataFrame(report, "model string, weight double, n bigint, rmse double")
+
+
+def train_quantile_forecaster(spark: SparkSession, data_dir: str, model_table: str | None = None,
+                              time_limit: float = 100.0) -> DataFrame:
+    """Fit the nine quantile levels of every step directly and store them as a new version.
+
+    One row for each step and level of 'fleet-quantile'. The mean loss of each level on the holdout
+    goes to the table ``holdout_loss``.
+    """
+    out = shared_folder(spark, "train_quantiles")
+    model, report = fit_quantiles(regular_10min(spark, data_dir), QUANTILE_MODEL, NINE_LEVELS, LAGS, HORIZON, time_limit)
+    report.write.parquet(f"{out}/holdout_loss")
+    table = ModelTable(spark, model_table or f"{out}/models")
+    stored = table.load(QUANTILE_MODEL, table.save(model, QUANTILE_MODEL))
+    return stored.select("model_id", "version", "step", F.element_at("levels", 1).alias("level"), "weights", "intercept", "config")
+
+
 def fine_tune_forecaster(spark: SparkSession, data_dir: str, base_model_id: str = BASE_MODEL,
                          time_limit: float = 100.0) -> DataFrame:
     """Fine-tune the latest base version on the fleet and store the next version."""
