@@ -2,16 +2,20 @@
 
 Layout on storage: Parquet partitioned by ``model_id`` and ``version``, so
 loading one version reads one folder (partition pruning). Saving always
-appends a new version one above the highest stored; stored versions are
-never rewritten.
+appends a new version above the highest stored; stored versions are
+never rewritten. A writer first claims its version number by creating a file
+under ``_claims``, which only one of several writers can, and a version is one
+Parquet file, which appears as a whole.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galecast.sources.storage import list_subfolders
+from galecast.sources.storage import claim, has_files, list_subfolders
 from galecast.sources.tables import MODELS, conform
 
 MODEL_COLUMNS = [f.name for f in MODELS.fields]
@@ -42,6 +46,11 @@ def select_model(models: DataFrame, model_id: str, version: int | None = None) -
     return rows.select(*MODEL_COLUMNS)
 
 
+def _folder(model_id: str) -> str:
+    """Folder name of a model id, with special characters escaped as Spark does."""
+    return "model_id=" + re.sub(r"""["#%'*/:=?\\{}\[\]^\x00-\x1f\x7f]""", lambda m: f"%{ord(m[0]):02X}", model_id)
+
+
 class ModelTable:
     """A model table rooted at ``root`` (partitioned by model_id, version)."""
 
@@ -50,12 +59,21 @@ class ModelTable:
         self.root = root.rstrip("/")
 
     def versions(self, model_id: str) -> list[int]:
-        names = list_subfolders(self.spark, f"{self.root}/model_id={model_id}")
-        return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+        """Numbers of the versions that are stored as a whole."""
+        folder = f"{self.root}/{_folder(model_id)}"
+        return sorted(int(n.split("=", 1)[1]) for n in list_subfolders(self.spark, folder)
+                      if n.startswith("version=") and has_files(self.spark, f"{folder}/{n}", ".parquet"))
+
+    def _next_version(self, model_id: str) -> int:
+        """Claim the first number above all stored versions that no other writer has."""
+        version = max(self.versions(model_id), default=0) + 1
+        while not claim(self.spark, f"{self.root}/_claims/{_folder(model_id)}/version={version}"):
+            version += 1
+        return version
 
     def frame(self) -> DataFrame:
         """All stored rows (empty with the model schema when nothing is stored)."""
-        if not list_subfolders(self.spark, self.root):
+        if not any(n.startswith("model_id=") for n in list_subfolders(self.spark, self.root)):
             return self.spark.createDataFrame([], MODELS)
         return conform(self.spark.read.parquet(self.root), MODELS, "model table")
 
@@ -63,21 +81,18 @@ class ModelTable:
         """Store ``rows`` as the next version of their model id; return it.
 
         ``rows`` is one model (one row per step) in the model layout; its
-        own ``version`` column is ignored. Writing appends a new partition
-        folder, so earlier versions are never touched.
+        own ``version`` column is ignored. Several jobs may save at the same
+        time; each gets a version of its own. A number whose job fails stays unused.
         """
         if model_id is None:
             ids = [r[0] for r in rows.select("model_id").distinct().collect()]
             if len(ids) != 1:
                 raise ValueError("save one model id at a time")
             model_id = ids[0]
-        existing = self.versions(model_id)
-        version = (existing[-1] + 1) if existing else 1
-        out = (rows.withColumn("model_id", F.lit(model_id))
-               .withColumn("version", F.lit(version).cast("int"))
-               .select(*MODEL_COLUMNS))
-        (out.coalesce(1).write.mode("append").partitionBy("model_id", "version")
-         .parquet(self.root))
+        version = self._next_version(model_id)
+        columns = [c for c in MODEL_COLUMNS if c not in ("model_id", "version")]
+        (rows.select(*columns).coalesce(1).write.mode("append")
+         .parquet(f"{self.root}/{_folder(model_id)}/version={version}"))
         return version
 
     def load(self, model_id: str, version: int | None = None) -> DataFrame:
@@ -88,6 +103,6 @@ class ModelTable:
         v = stored[-1] if version is None else int(version)
         if v not in stored:
             raise ModelNotFound(f"model {model_id!r} has no version {v}")
-        rows = self.spark.read.parquet(f"{self.root}/model_id={model_id}/version={v}")
+        rows = self.spark.read.parquet(f"{self.root}/{_folder(model_id)}/version={v}")
         return conform(rows.withColumn("model_id", F.lit(model_id))
                        .withColumn("version", F.lit(v)), MODELS, "model table")

@@ -278,6 +278,26 @@ def infer_frequency(series: DataFrame) -> DataFrame:
                     F.coalesce("irregular", F.lit(False)).alias("irregular")))
 
 
+def detect_season(regular: DataFrame, seasons: dict[str, int], horizon: int) -> DataFrame:
+    """Per item, which season repeats best: ``season`` in steps, 1 for none, and the errors.
+
+    ``rmse_<name>`` is the error of repeating the value one season earlier; ``rmse_none`` that of
+    repeating the last value over all steps up to ``horizon``. Both values must be known; an error
+    without any such pair is null. Equal errors go to the shorter season.
+    """
+    w = Window.partitionBy("item_id").orderBy("timestamp")
+    steps = sorted({*range(1, horizon + 1), *seasons.values()})
+    changes = regular.select("item_id", *[(F.col("target") - F.lag("target", k).over(w)).alias(f"c{k}") for k in steps])
+    squares = changes.groupBy("item_id").agg(*[F.avg(F.col(f"c{k}") * F.col(f"c{k}")).alias(f"v{k}") for k in steps])
+    all_steps = F.array(*[F.col(f"v{k}") for k in range(1, horizon + 1)])
+    errors = {"rmse_none": F.sqrt(F.aggregate(all_steps, F.lit(0.0), lambda a, v: a + v) / horizon),
+              **{f"rmse_{name}": F.sqrt(F.col(f"v{k}")) for name, k in seasons.items()}}
+    found = squares.select("item_id", *[e.alias(name) for name, e in errors.items()])
+    least = F.least(*errors) * (1 + 1e-9)
+    season = F.coalesce(*[F.when(F.col(name) <= least, k) for name, k in zip(errors, [1, *seasons.values()])], F.lit(1))
+    return found.select("item_id", season.alias("season"), *errors)
+
+
 def future_index(series: DataFrame, freq: DataFrame, prediction_length: int = 24) -> DataFrame:
     """Forecast positions n-1+h and timestamps last + h * step for h = 1..H."""
     stats = series.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"),

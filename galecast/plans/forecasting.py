@@ -9,7 +9,7 @@ from galecast.functions.forecaster import (INTERVAL_LEVELS, NINE_LEVELS, explode
                                            seasonal_naive)
 from galecast.functions.timeparse import bucket_start
 from galecast.operators import series as S
-from galecast.operators.forecast import interval_forecast, prediction_interval as pivot_interval
+from galecast.operators.forecast import coverage_levels, interval_forecast, prediction_interval as pivot_interval
 from galecast.operators.forecast import quantile_forecast
 from galecast.plans.preparation import SERIES_SQL, context_10min, series_from
 from galecast.session import cut_lineage, shared_folder
@@ -216,23 +216,31 @@ def _origin_errors(ranked: DataFrame, origins: int, levels: list[float]) -> Data
     """Forecast errors for held-out days: origin o holds out ranks
     24(o-1)+1..24o and forecasts them from all earlier hours.
 
-    Output: item_id, origin, actual, mean, low, high (rows for non-null actuals).
+    Each item's last hours are packed once; every origin takes its history and its day
+    from there. Output: item_id, origin, actual, mean, low, high (rows for non-null actuals).
     """
-    o = ranked.select("*", F.explode(F.sequence(F.lit(1), F.lit(origins))).alias("origin"))
-    hist = S.fill_forward(o.where(F.col("rn") > F.col("origin") * 24).drop("rn"),
-                          key=["item_id", "origin"])
-    ctx = S.last_values(hist, HOURLY_CONTEXT, key=["item_id", "origin"])
+    w = Window.partitionBy("item_id").orderBy("timestamp")
+    known = F.when(F.col("target").isNotNull(), F.struct("rn", "target"))
+    filled = (ranked.withColumn("filled", F.last("target", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("earliest", F.first(known, ignorenulls=True).over(
+                  w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))))
+    packed = filled.where(F.col("rn") <= HOURLY_CONTEXT + 24 * origins).groupBy("item_id").agg(
+        F.first("earliest").alias("earliest"), F.sort_array(F.collect_list(F.struct("timestamp", "target", "filled"))).alias("hours"))
+    held_out = 24 * F.col("origin")
+    size = F.size("hours") - held_out
+    # Hours before the first value take this value, if it lies in the history.
+    lead = F.when(F.col("earliest.rn") > held_out, F.col("earliest.target"))
+    history = F.transform(F.slice("hours.filled", F.greatest(F.lit(1), size - HOURLY_CONTEXT + 1), F.least(size, F.lit(HOURLY_CONTEXT))),
+                          lambda x: F.coalesce(x, lead))
+    ctx = packed.select("*", F.explode(F.sequence(F.lit(1), F.lit(origins))).alias("origin")).where(size > 0).select(
+        "item_id", "origin", history.alias("values"), F.slice("hours.target", size + 1, 24).alias("actual"))
     fc = seasonal_naive(ctx, "values", 24, 24, levels)
     steps = fc.select("item_id", "origin", F.inline(F.transform(
         "quantiles", lambda qs, i: F.struct(
-            (i + 1).alias("step"), F.element_at("mean", i + 1).alias("mean"),
+            F.get("actual", i).alias("actual"), F.element_at("mean", i + 1).alias("mean"),
             F.element_at(qs, 1).alias("low"), F.element_at(qs, -1).alias("high")))))
-    held = (o.where((F.col("rn") <= F.col("origin") * 24) & (F.col("rn") > (F.col("origin") - 1) * 24)
-                    & F.col("target").isNotNull())
-            .select("item_id", "origin", (F.col("origin") * 24 + 1 - F.col("rn")).alias("step"),
-                    F.col("target").alias("actual")))
     # Errors feed the per-item and pooled aggregates: materialised once.
-    return cut_lineage(held.join(steps, ["item_id", "origin", "step"]))
+    return cut_lineage(steps.where(F.col("actual").isNotNull()))
 
 
 def _with_pooled(per_key: DataFrame, errors: DataFrame, group: list[str], aggs) -> DataFrame:
@@ -284,6 +292,35 @@ def rolling_origin_backtest(spark: SparkSession, data_dir: str, origins: int = 7
                       "rmse")
 
 
+def calibrated_power_interval(spark: SparkSession, data_dir: str, coverage: float = 0.8, origins: int = 7) -> DataFrame:
+    """Interval of each turbine's next 24 hours, widened or narrowed by its past errors.
+
+    The same forecaster also forecasts the last ``origins`` days, each from the hours before it. An
+    hour's score tells how far its mean lay outside the band (negative inside). The band moves by
+    ``margin``, the score that the wanted share of the ``n`` scores does not exceed: split
+    conformal prediction, which holds whatever the errors' distribution.
+    """
+    hours = cut_lineage(series_from(spark, data_dir))
+    errors = _origin_errors(_hourly_ranked(hours), origins, coverage_levels(coverage))
+    scores = errors.select("item_id", F.greatest(F.col("low") - F.col("actual"), F.col("actual") - F.col("high")).alias("score"))
+    # At most 24 scores for each origin.
+    sorted_scores = scores.groupBy("item_id").agg(F.array_sort(F.collect_list("score")).alias("scores"))
+    n = F.size("scores")
+    rank = F.least(n, F.ceil(F.round(F.lit(coverage) * (n + 1), 9)).cast("int"))
+    margins = sorted_scores.where(n > 0).select("item_id", F.element_at("scores", rank).alias("margin"), n.cast("long").alias("n"))
+    return (hourly_interval(hours, coverage).join(margins, "item_id", "left").select(
+        "item_id", "step", "timestamp",
+        F.when(F.col("n") > 0, F.least("median", F.col("low") - F.col("margin"))).alias("low"), "median",
+        F.when(F.col("n") > 0, F.greatest("median", F.col("high") + F.col("margin"))).alias("high"),
+        "margin", F.coalesce("n", F.lit(0)).alias("n")))
+
+
+def detect_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each turbine's hourly power repeats best by day, by week or not at all."""
+    hours = S.insert_missing(hourly_buckets(series_from(spark, data_dir)), S.HOUR)
+    return S.detect_season(hours, {"daily": 24, "weekly": 168}, horizon=24)
+
+
 def approx_interval_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly interval forecast from each item's whole history.
 
@@ -545,3 +582,22 @@ SELECT item_id AS site_id, step, timestamp,
 FROM ({_forecast_sql(_last_values_sql(_SITE_HOURLY_SQL, 512), "1 hour", 24, 24, [0.1, 0.5, 0.9])})
 GROUP BY 1, 2, 3
 """
+
+
+# Errors of repeating each hour's power a number of hours later, and the season with the least.
+SEASON_SQL = f"""
+WITH s AS ({SERIES_SQL}),
+h AS (SELECT item_id, date_trunc('hour', timestamp) AS t, avg(target) AS p FROM s GROUP BY ALL),
+v AS (SELECT a.item_id, k, avg((a.p - b.p) ** 2) AS v
+      FROM h a CROSS JOIN (SELECT unnest(range(1, 25) || [168]) AS k) JOIN h b
+        ON b.item_id = a.item_id AND b.t = a.t - k * INTERVAL 1 HOUR
+      WHERE a.p IS NOT NULL AND b.p IS NOT NULL GROUP BY ALL),
+e AS (SELECT i.item_id,
+             sqrt(CASE WHEN count(*) FILTER (WHERE k <= 24) = 24 THEN avg(v) FILTER (WHERE k <= 24) END) AS rmse_none,
+             sqrt(max(v) FILTER (WHERE k = 24)) AS rmse_daily, sqrt(max(v) FILTER (WHERE k = 168)) AS rmse_weekly
+      FROM (SELECT DISTINCT item_id FROM h) i LEFT JOIN v USING (item_id) GROUP BY ALL)
+SELECT item_id, CASE least(rmse_none, rmse_daily, rmse_weekly)
+                WHEN rmse_none THEN 1 WHEN rmse_daily THEN 24 WHEN rmse_weekly THEN 168 ELSE 1 END AS season,
+       rmse_none, rmse_daily, rmse_weekly
+FROM e
+"""

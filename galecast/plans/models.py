@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +84,19 @@ def save_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.frame()
 
 
+def save_models_at_once(spark: SparkSession, data_dir: str, writers: int = 10) -> DataFrame:
+    """Store variants of 'base-hourly' v1 under one id from several threads at the same time.
+
+    Variant i has i added to every intercept. Returns all rows of the table.
+    """
+    source = select_model(tables.stored_models(spark, data_dir), "base-hourly", 1).cache()
+    table = ModelTable(spark, shared_folder(spark, "model_table"))
+    with ThreadPoolExecutor(writers) as pool:
+        list(pool.map(lambda i: table.save(source.withColumn("intercept", F.col("intercept") + i), "shared-hourly"),
+                      range(1, writers + 1)))
+    return table.frame()
+
+
 def seeded_model_table(spark: SparkSession, data_dir: str) -> ModelTable:
     """A model table holding every stored base model, for jobs that add versions."""
     table = ModelTable(spark, shared_folder(spark, "model_table"))

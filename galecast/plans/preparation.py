@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from galecast.functions.timeparse import offset_seconds, wall_clock, zone_suffix
 from galecast.operators import series as S
+from galecast.operators.smoothing import fill_smoothed
 from galecast.operators.upsert import SeriesStore
 from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
@@ -77,6 +78,11 @@ def fill_gaps_ffill(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.fill_forward(regular_10min(spark, data_dir))
 
 
+def fill_gaps_smoothed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular series with estimates in their gaps that rest on the readings around them."""
+    return fill_smoothed(regular_10min(spark, data_dir))
+
+
 def fill_gaps_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.fill_zero(regular_10min(spark, data_dir))
 

@@ -18,12 +18,12 @@ from galecast.sources.csv_exports import number
 
 
 def read_series_csv(spark: SparkSession, uri: str) -> DataFrame:
-    """Headered CSV files -> all columns as strings, the unnamed first column
+    """Headered CSV files -> all columns as strings, the column without a name
     renamed ``timestamp``. Files must share one header (order included)."""
     raw = spark.read.option("header", True).option("inferSchema", False).csv(uri)
-    first = raw.columns[0]
-    return raw.withColumnRenamed(first, "timestamp") if first.startswith("_c") or first == "" \
-        else raw
+    # Spark names a column without a header after its place.
+    unnamed = [c for i, c in enumerate(raw.columns) if c.strip() in ("", f"_c{i}")]
+    return raw.withColumnRenamed(unnamed[0], "timestamp") if unnamed else raw
 
 
 def assign_item_id(df: DataFrame, value_or_column: str | Column) -> DataFrame:

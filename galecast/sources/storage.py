@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +30,33 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_folder(spark: SparkSession, path: str) -> bool:
     p, fs = _fs(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def has_files(spark: SparkSession, path: str, ending: str) -> bool:
+    """Whether the folder holds a file whose name ends so."""
+    p, fs = _fs(spark, path)
+    return fs.exists(p) and any(s.getPath().getName().endswith(ending) for s in fs.listStatus(p))
+
+
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that must not exist yet; False if another writer was first.
+
+    Stores create new files atomically; Hadoop's local file system does not, so local files are
+    created by the operating system.
+    """
+    p, fs = _fs(spark, path)
+    if fs.getUri().getScheme() == "file":
+        local = p.toUri().getPath()
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            os.close(os.open(local, os.O_CREAT | os.O_EXCL | os.O_WRONLY))
+        except FileExistsError:
+            return False
+        return True
+    try:
+        fs.create(p, False).close()
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    return True

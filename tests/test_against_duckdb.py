@@ -37,6 +37,7 @@ CASES = [
      forecasting.DAILY_ENERGY_FORECAST_SQL),
     ("site_hourly_forecast", forecasting.site_hourly_forecast,
      forecasting.SITE_HOURLY_FORECAST_SQL),
+    ("detect_season", forecasting.detect_season, forecasting.SEASON_SQL),
     ("backtest_rmse", forecasting.backtest_rmse, forecasting.BACKTEST_RMSE_SQL),
     ("interval_coverage", forecasting.interval_coverage, forecasting.INTERVAL_COVERAGE_SQL),
     ("validate_requests", serving.validate_requests, serving.REQUEST_ERRORS_SQL),

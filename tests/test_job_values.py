@@ -294,3 +294,27 @@ def test_classifier_evaluation(spark, small):
     want = [len(p), label.sum(), (good > bad).mean() + (good == bad).mean() / 2, ((p > 0.5) == (label == 1)).mean(),
             -np.log(np.where(label == 1, p, 1 - p)).mean()]
     assert close(list(classifier.fault_classifier_evaluation(spark, small).first()), want)
+
+
+def test_calibrated_interval(spark, small, series):
+    """Margins from forecasts of the last seven days, each from the hours before it."""
+    plain = {(r["item_id"], r["step"]): r for r in forecasting.hourly_power_interval(spark, small).collect()}
+    found = forecasting.calibrated_power_interval(spark, small).collect()
+    assert len(found) == len(plain)
+    margins = {}
+    for item, s in series.items():
+        hours, scores = s.resample("h").mean(), []
+        for origin in range(1, 8):
+            history, held = hours[:-24 * origin], hours[len(hours) - 24 * origin:len(hours) - 24 * (origin - 1)]
+            if len(hours) < 24 * origin or not history.notna().any():
+                continue
+            _, quantiles = brute_force(history.ffill().bfill().to_numpy()[-512:], 24, 24, [0.1, 0.5, 0.9])
+            scores += [max(q[0] - y, y - q[2]) for q, y in zip(quantiles, held) if not np.isnan(y)]
+        n = len(scores)
+        margins[item] = (sorted(scores)[min(n, -(-4 * (n + 1) // 5)) - 1] if n else None, n)
+    for r in found:
+        margin, n = margins[r["item_id"]]
+        p = plain[r["item_id"], r["step"]]
+        assert r["n"] == n and r["timestamp"] == p["timestamp"]
+        want = (margin, min(p["median"], p["low"] - margin), max(p["median"], p["high"] + margin)) if n else (None,) * 3
+        assert close([r["median"], r["margin"], r["low"], r["high"]], [np.nan if v is None else v for v in (p["median"], *want)])

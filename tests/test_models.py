@@ -1,16 +1,19 @@
 import datetime as dt
 import json
+import os
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from galecast.functions.linear import linear_forecast, pack_model
-from galecast.operators.models import ModelNotFound, ModelTable, select_model
+from galecast.operators.models import ModelNotFound, ModelTable, _folder, select_model
 from galecast.operators.series import series_chunks
 from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, scaled_windows, solve,
                                          split_and_fill)
+from galecast.plans import models
 from galecast.session import shared_folder
+from galecast.sources.storage import claim
 
 LAGS, H = 6, 3
 
@@ -44,6 +47,29 @@ def test_model_table_versions(spark):
         select_model(stored, "missing")
 
 
+def test_saves_at_the_same_time(spark, data_root):
+    """Ten writers: each variant is stored once, as a whole, under a version of its own."""
+    source = {r["step"]: r for r in models.load_latest_model(spark, os.path.join(data_root, "sf0.001"), "base-hourly", 1).collect()}
+    versions = {}
+    for r in models.save_models_at_once(spark, os.path.join(data_root, "sf0.001")).collect():
+        same = source[r["step"]]
+        assert [r[c] for c in ("weights", "levels", "offsets", "config")] == [same[c] for c in ("weights", "levels", "offsets", "config")]
+        versions.setdefault(r["version"], []).append(round(r["intercept"] - same["intercept"], 6))
+    assert sorted(versions) == list(range(1, 11)) and all(len(v) == len(source) for v in versions.values())
+    assert sorted(v[0] for v in versions.values()) == list(range(1, 11)) and all(len(set(v)) == 1 for v in versions.values())
+
+
+def test_unfinished_save_and_odd_names(spark):
+    """A version that a writer has claimed but not written yet is not loaded; names may hold any character."""
+    table = ModelTable(spark, shared_folder(spark, "models"))
+    name = "base/WT 1=ü%"
+    assert table.save(model_rows(spark), name) == 1
+    claim(spark, f"{table.root}/_claims/{_folder(name)}/version=2")
+    assert table.load(name).first()["version"] == 1
+    assert table.save(model_rows(spark), name) == 3
+    assert {(r["model_id"], r["version"]) for r in table.frame().collect()} == {(name, 1), (name, 3)}
+
+
 def test_linear_forecast_matches_numpy(spark):
     rows = model_rows(spark).collect()
     ctx = [5.0, 7.0, 6.0, 9.0]          # shorter than LAGS: left-padded with 5.0

@@ -1,6 +1,9 @@
 import datetime as dt
 
+import pytest
+
 from galecast.operators import series as S
+from galecast.plans.exports import series_from_file
 from galecast.sources.series_csv import (assign_item_id, read_series_csv, select_series_columns,
                                          to_series_frame)
 
@@ -41,3 +44,11 @@ def test_evaluate_rmse(spark):
                                 "item_id string, timestamp timestamp_ntz, target double")
     got = {r["item_id"]: (r["n"], r["rmse"]) for r in evaluate_rmse(fc, act).collect()}
     assert got == {"A": (1, 1.0), "B": (0, None), None: (1, 1.0)}
+
+
+def test_column_order_does_not_matter(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Turbines,,ActivePower\n1,2025-03-01 00:10:00+02:00,7.25\n2,2025-03-01 00:00:00+02:00,NA\n")
+    found = series_from_file(spark, str(tmp_path), "T", "ActivePower").orderBy("timestamp").collect()
+    assert [(r["timestamp"].minute, r["target"]) for r in found] == [(0, None), (10, 7.25)]
+    with pytest.raises(ValueError, match="Wind"):
+        series_from_file(spark, str(tmp_path), "T", "Wind")
