@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galecast.operators import series as S
-from galecast.operators.training import chunk_windows
+from galecast.operators.training import chunk_windows, summed_places
 from galecast.session import cut_lineage, ship_package
 from galecast.sources.tables import MODELS
 
@@ -145,11 +145,8 @@ def fit_jointly(grid: DataFrame, measures: list[str], model_id: str, lags: int =
                          *[F.col(m).alias(f"m{i}") for i, m in enumerate(measures) if i])
     chunks = S.series_chunks(named, lags, horizon, chunk, extra=[f"m{i}" for i in range(1, size)])
     p = size * lags + 1
-    total = np.zeros(size * (p + horizon + 1) * p)
     parts = chunks.mapInArrow(_products(size, lags, horizon, chunk), "place long, value double")
-    for row in parts.groupBy("place").agg(F.sum("value").alias("value")).collect():
-        total[row["place"]] = row["value"]
-    total = total.reshape(size, p + horizon + 1, p)
+    total = summed_places(parts, size * (p + horizon + 1) * p).reshape(size, p + horizon + 1, p)
 
     candidates = [np.zeros((size, p, horizon))]
     for share in SHRINKAGE if total.any() else ():

@@ -25,7 +25,7 @@ from pyspark.storagelevel import StorageLevel
 from galecast.functions.linear import fit_context, mean_abs
 from galecast.operators import series as S
 from galecast.operators.training import (_chunk_windows, _scale, fit_forecaster, holdout_frame, naive_prior,
-                                         split_and_fill)
+                                         split_and_fill, summed_places)
 from galecast.session import cut_lineage, ship_package
 from galecast.sources.tables import MODELS
 
@@ -51,11 +51,7 @@ def _summed(chunks: DataFrame, reduce, lags: int, horizon: int, chunk: int, size
                 total += reduce(np.hstack([past / scale, np.ones_like(scale)]), future / scale)
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(size)), pa.array(total)], ["place", "value"])
 
-    total = np.zeros(size)
-    parts = chunks.mapInArrow(run, "place long, value double")
-    for row in parts.groupBy("place").agg(F.sum("value").alias("value")).collect():
-        total[row["place"]] = row["value"]
-    return total
+    return summed_places(chunks.mapInArrow(run, "place long, value double"), size)
 
 
 def _gradient(weights: np.ndarray, levels: np.ndarray):
@@ -108,9 +104,7 @@ def holdout_loss(frame: DataFrame, weights: np.ndarray, levels: np.ndarray) -> t
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(2 * q + 1)), pa.array(np.concatenate([[n], own, last]))],
                                          ["place", "value"])
 
-    total = np.zeros(2 * q + 1)
-    for row in ready.mapInArrow(run, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).collect():
-        total[row["place"]] = row["value"]
+    total = summed_places(ready.mapInArrow(run, "place long, value double"), 2 * q + 1)
     return int(total[0]), total[1:q + 1], total[q + 1:]
 
 

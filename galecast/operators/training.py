@@ -75,23 +75,6 @@ def split_and_fill(regular: DataFrame, horizon: int) -> tuple[DataFrame, DataFra
     return train, holdout
 
 
-def scaled_windows(train: DataFrame, lags: int, horizon: int) -> DataFrame:
-    """Every complete window: ``past`` (L), ``future`` (H) and ``scale``.
-
-    Windows holding a null (items that are entirely null) are skipped.
-    """
-    w = Window.partitionBy("item_id").orderBy("timestamp")
-    win = (train.withColumn("__rn", F.row_number().over(w))
-           .withColumn("__n", F.count(F.lit(1)).over(
-               w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-           .withColumn("past", F.collect_list("target").over(w.rowsBetween(-(lags - 1), 0)))
-           .withColumn("future", F.collect_list("target").over(w.rowsBetween(1, horizon)))
-           .where((F.col("__rn") >= lags) & (F.col("__rn") + horizon <= F.col("__n"))
-                  & (F.size("past") == lags) & (F.size("future") == horizon))
-           .select("past", "future"))
-    return win.withColumn("scale", S.mean_abs_scale("past"))
-
-
 def chunk_windows(batch, columns: list[str], lags: int, horizon: int, chunk: int):
     """For each chunk, the complete windows that it owns: a matrix for each of ``columns``
     with a row of ``lags + horizon`` values per window."""
@@ -147,6 +130,17 @@ def _gram_partials(lags: int, horizon: int, chunk: int):
     return run
 
 
+def summed_places(parts: DataFrame, size: int) -> np.ndarray:
+    """Sum of the tasks' values for each of ``size`` places; absent places are 0.
+
+    ``parts`` has columns ``place`` and ``value``. The driver receives one number per place.
+    """
+    total = np.zeros(size)
+    for row in parts.groupBy("place").agg(F.sum("value").alias("value")).collect():
+        total[row["place"]] = row["value"]
+    return total
+
+
 def gram_sums(chunks: DataFrame, lags: int, horizon: int,
               chunk: int = S.CHUNK_ROWS) -> tuple[np.ndarray, np.ndarray, int]:
     """X'X, X'Y and the example count, summed on the executors.
@@ -159,11 +153,7 @@ def gram_sums(chunks: DataFrame, lags: int, horizon: int,
     ship_package(chunks.sparkSession)
     schema = T.StructType([T.StructField("part", T.ArrayType(T.DoubleType()))])
     parts = chunks.mapInArrow(_gram_partials(lags, horizon, chunk), schema)
-    summed = (parts.select(F.posexplode("part").alias("i", "v"))
-              .groupBy("i").agg(F.sum("v").alias("v")).collect())
-    vec = np.zeros(p * p + p * horizon + 1)
-    for r in summed:
-        vec[r["i"]] = r["v"]
+    vec = summed_places(parts.select(F.posexplode("part").alias("place", "value")), p * p + p * horizon + 1)
     xtx = vec[:p * p].reshape(p, p)
     xty = vec[p * p:p * p + p * horizon].reshape(p, horizon)
     return xtx, xty, int(round(vec[-1]))
@@ -201,16 +191,14 @@ def _model_steps(w: np.ndarray, offsets: list[list[float]] | None, levels: list[
     return rows
 
 
-def model_frame(spark, w: np.ndarray, levels: list[float],
-                offsets: list[list[float]] | None = None) -> DataFrame:
-    """The model as a one-row frame of step structs (H x (L+1) numbers),
-    broadcast to the rows it scores."""
-    steps = [(r["step"], r["weights"], r["intercept"], r["offsets"])
-             for r in _model_steps(w, offsets, levels)]
+def model_frame(spark, models: list[tuple[np.ndarray, list[list[float]] | None]], levels: list[float]) -> DataFrame:
+    """Models (weights, offsets) as one row each of step structs (H x (L+1) numbers),
+    broadcast to the rows they score."""
+    rows = [(i, [(r["step"], r["weights"], r["intercept"], r["offsets"]) for r in _model_steps(w, offsets, levels)],
+             w.shape[0] - 1) for i, (w, offsets) in enumerate(models)]
     return spark.createDataFrame(
-        [(steps, w.shape[0] - 1)],
-        "steps array<struct<step:int,weights:array<double>,intercept:double,"
-        "offsets:array<double>>>, lags int")
+        rows, "candidate int, steps array<struct<step:int,weights:array<double>,intercept:double,"
+              "offsets:array<double>>>, lags int")
 
 
 def holdout_frame(train: DataFrame, holdout: DataFrame, lags: int) -> DataFrame:
@@ -221,49 +209,57 @@ def holdout_frame(train: DataFrame, holdout: DataFrame, lags: int) -> DataFrame:
     return ctx.join(actual, "item_id")
 
 
-def holdout_errors(frame: DataFrame, w: np.ndarray, levels: list[float],
-                   offsets: list[list[float]] | None = None) -> DataFrame:
-    """Per item and step: model forecast and actual (non-null actuals only).
+def _errors(frame: DataFrame, models: list, levels: list[float]) -> DataFrame:
+    """Per model, item and step: forecast and actual (non-null actuals only).
 
     ``quantiles`` has a value for each level; without offsets all equal the mean."""
-    model = F.broadcast(model_frame(frame.sparkSession, w, levels, offsets))
+    model = F.broadcast(model_frame(frame.sparkSession, models, levels))
     fc = linear_forecast(F.col("values"), F.col("steps"), F.col("lags"))
-    return (frame.crossJoin(model).select("item_id", "actual", fc.alias("fc"))
-            .select("item_id", "actual", F.posexplode(F.arrays_zip("fc.mean", "fc.quantiles")).alias("i", "fc"))
-            .select("item_id", (F.col("i") + 1).alias("step"), "fc.mean", "fc.quantiles",
+    return (frame.crossJoin(model).select("candidate", "item_id", "actual", fc.alias("fc"))
+            .select("candidate", "item_id", "actual", F.posexplode(F.arrays_zip("fc.mean", "fc.quantiles")).alias("i", "fc"))
+            .select("candidate", "item_id", (F.col("i") + 1).alias("step"), "fc.mean", "fc.quantiles",
                     F.element_at("actual", F.col("i") + 1).alias("actual"))
             .where(F.col("actual").isNotNull()))
 
 
-def holdout_scores(frame: DataFrame, w: np.ndarray, levels: list[float],
-                   offsets: list[list[float]] | None = None) -> dict[str, float | None]:
-    """Number of held-out values ``n`` and the score of a model by each of ``METRICS``.
+def holdout_errors(frame: DataFrame, w: np.ndarray, levels: list[float]) -> DataFrame:
+    """Per item and step: a model's forecast and the actual value (non-null actuals only)."""
+    return _errors(frame, [(w, None)], levels).drop("candidate")
+
 
-    All values are pooled; items without a training value are left out. WQL is the mean
-    quantile loss over all levels, relative to the size of the actual values."""
+def candidate_scores(frame: DataFrame, models: list, levels: list[float]) -> list[dict[str, float | None]]:
+    """For each model (weights, offsets) the number of held-out values ``n`` and its score by each of ``METRICS``.
+
+    All models are scored in one pass. All values are pooled; items without a training value are
+    left out. WQL is the mean quantile loss over all levels, relative to the size of the actual values."""
     err = F.col("mean") - F.col("actual")
     off = F.transform("quantiles", lambda v: F.col("actual") - v)
     losses = F.zip_with(off, F.array(*map(F.lit, levels)), lambda e, q: 2 * F.greatest(q * e, (q - 1) * e))
     size = F.sum(F.abs("actual")) * len(levels)
-    return (holdout_errors(frame, w, levels, offsets).where(F.col("mean").isNotNull())
-            .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("RMSE"), F.avg(F.abs(err)).alias("MAE"),
-                 (F.sum(F.aggregate(losses, F.lit(0.0), lambda a, x: a + x)) / F.nullif(size, F.lit(0.0))).alias("WQL"))
-            .first().asDict())
+    found = (_errors(frame, models, levels).where(F.col("mean").isNotNull()).groupBy("candidate")
+             .agg(F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(err * err)).alias("RMSE"), F.avg(F.abs(err)).alias("MAE"),
+                  (F.sum(F.aggregate(losses, F.lit(0.0), lambda a, x: a + x)) / F.nullif(size, F.lit(0.0))).alias("WQL"))
+             .collect())
+    scores = {r["candidate"]: {k: r[k] for k in ("n", *METRICS)} for r in found}
+    return [scores.get(i, {"n": 0, **dict.fromkeys(METRICS)}) for i in range(len(models))]
 
 
-def _residual_rows(w: np.ndarray, chunk: int):
+def _residual_counts(w: np.ndarray, edges: np.ndarray, chunk: int):
+    """Number of scaled residuals of each step between its neighbouring ``edges`` (H x M)."""
     lags, horizon = w.shape[0] - 1, w.shape[1]
+    bins = edges.shape[1] + 1
 
     def run(batches):
         import pyarrow as pa
+        counts = np.zeros((horizon, bins), np.int64)
         for batch in batches:
             for past, fut in _chunk_windows(batch, lags, horizon, chunk):
                 s = _scale(past)
-                z = np.hstack([past / s, np.ones((len(past), 1))])
-                res = fut / s - z @ w                      # scaled residuals, rows x H
-                steps = np.tile(np.arange(horizon, dtype=np.int32), len(past))
-                yield pa.RecordBatch.from_pydict({"i": pa.array(steps, pa.int32()),
-                                                  "r": pa.array(res.ravel(), pa.float64())})
+                residuals = fut / s - np.hstack([past / s, np.ones((len(past), 1))]) @ w
+                for h in range(horizon):
+                    counts[h] += np.bincount(np.searchsorted(edges[h], residuals[:, h], "right"), minlength=bins)
+        places = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts.ravel()[places])], ["place", "value"])
     return run
 
 
@@ -272,16 +268,26 @@ def residual_offsets(chunks: DataFrame, w: np.ndarray, levels: list[float],
     """Per step, the ``levels`` percentiles of scaled training residuals
     (non-decreasing by construction); zeros when there are no windows.
 
-    Residuals are computed with numpy per chunk and reduced by a grouped
-    ``percentile_approx``, whose partial sketches merge after the shuffle."""
+    Tasks only count residuals between edges: first between coarse ones of all sizes, then
+    between fine ones around each percentile. The result is exact to about a millionth of its size."""
     horizon = w.shape[1]
     ship_package(chunks.sparkSession)
-    res = (chunks.mapInArrow(_residual_rows(w, chunk), "i int, r double")
-           .groupBy("i").agg(F.percentile_approx("r", levels, 10000).alias("q")).collect())
-    out = [[0.0] * len(levels) for _ in range(horizon)]
-    for r in res:
-        out[int(r["i"])] = [float(x) for x in r["q"]]
-    return out
+    edges = np.tile(np.sinh(np.linspace(-40, 40, 2048)) * 1e-4, (horizon, 1))
+    found = np.zeros((horizon, len(levels)))
+    for _ in range(2):
+        bins = edges.shape[1] + 1
+        parts = chunks.mapInArrow(_residual_counts(w, edges, chunk), "place long, value long")
+        reached = summed_places(parts, horizon * bins).reshape(horizon, bins).cumsum(axis=1)
+        if not reached[0, -1]:
+            return found.tolist()
+        finer = []
+        for h in range(horizon):
+            at = np.searchsorted(reached[h], np.ceil(np.array(levels) * reached[h, -1]))
+            low, high = edges[h, np.maximum(at - 1, 0)], edges[h, np.minimum(at, bins - 2)]
+            found[h] = (low + high) / 2
+            finer.append(np.sort(np.linspace(low, high, 256).ravel()))
+        edges = np.stack(finer)
+    return found.tolist()
 
 
 def fit_forecaster(regular: DataFrame, model_id: str, lags: int = 144, horizon: int = 24,
@@ -323,22 +329,20 @@ def fit_by_metric(regular: DataFrame, model_id: str, metrics: list[str], lags: i
     # Gram sums and the residuals, so they are kept, spilling to disk.
     windows = S.series_chunks(train, lags, horizon).persist(StorageLevel.MEMORY_AND_DISK)
 
-    candidates: list[Candidate] = []
-
-    def try_candidate(w: np.ndarray, lam: float | None) -> None:
-        # Only the quantile loss needs the offsets of every candidate.
-        offsets = residual_offsets(windows, w, levels) if "WQL" in metrics else None
-        candidates.append(Candidate(w, lam, offsets, holdout_scores(frame, w, levels, offsets)))
-
     # The prior guards against a fit that does worse. One candidate is always fitted; the
     # time limit only stops further ones.
-    try_candidate(w0, None)
     xtx, xty, n_examples = gram_sums(windows, lags, horizon)
     base = max(np.trace(xtx) / xtx.shape[0], 1e-12)
-    for alpha in (1e-2, 1e-1, 1e-3, 1.0, 1e-4) if n_examples else ():
-        if len(candidates) > 1 and time.monotonic() - start >= time_limit:
+    tried = [(w0, None)] + [(solve(xtx, xty, w0, alpha * base), alpha * base)
+                            for alpha in ((1e-2, 1e-1, 1e-3, 1.0, 1e-4) if n_examples else ())]
+    offsets: list = []
+    for w, _ in tried:
+        if len(offsets) > 1 and time.monotonic() - start >= time_limit:
             break
-        try_candidate(solve(xtx, xty, w0, alpha * base), alpha * base)
+        # Only the quantile loss needs the offsets of every candidate.
+        offsets.append(residual_offsets(windows, w, levels) if "WQL" in metrics else None)
+    scores = candidate_scores(frame, [(w, o) for (w, _), o in zip(tried, offsets)], levels)
+    candidates = [Candidate(w, lam, o, s) for (w, lam), o, s in zip(tried, offsets, scores)]
 
     fits = {}
     for metric in metrics:

@@ -14,8 +14,8 @@ from galecast.operators import series as S
 from galecast.operators.ensemble import fit_ensemble
 from galecast.operators.models import ModelTable, select_model
 from galecast.operators.quantile_training import fit_quantiles
-from galecast.operators.training import (METRICS, fit_by_metric, fit_forecaster, holdout_errors, holdout_frame,
-                                         holdout_scores, naive_prior, prior_from_model, split_and_fill)
+from galecast.operators.training import (METRICS, candidate_scores, fit_by_metric, fit_forecaster, holdout_errors,
+                                         holdout_frame, naive_prior, prior_from_model, split_and_fill)
 from galecast.plans.preparation import regular_10min, series_from
 from galecast.session import cut_lineage, shared_folder
 from galecast.sources import sinks, tables
@@ -149,7 +149,7 @@ def train_forecaster_by_metric(spark: SparkSession, data_dir: str, model_table:
     regular = cut_lineage(regular_10min(spark, data_dir))
     table = ModelTable(spark, model_table or shared_folder(spark, "model_table"))
     fits = fit_by_metric(regular, FLEET_MODEL, list(metrics), LAGS, HORIZON, time_limit=float("inf"))
-    naive = holdout_scores(holdout_frame(*split_and_fill(regular, HORIZON), LAGS), naive_prior(LAGS, HORIZON), NINE_LEVELS)
+    naive = candidate_scores(holdout_frame(*split_and_fill(regular, HORIZON), LAGS), [(naive_prior(LAGS, HORIZON), None)], NINE_LEVELS)[0]
     rows = []
     for metric, fit in fits.items():
         table.save(fit.model, FLEET_MODEL)

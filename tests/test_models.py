@@ -4,12 +4,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from galecast.functions.linear import linear_forecast, pack_model
 from galecast.operators.models import ModelNotFound, ModelTable, _folder, select_model
-from galecast.operators.series import series_chunks
-from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, scaled_windows, solve,
+from galecast.operators.series import mean_abs_scale, series_chunks
+from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, residual_offsets, solve,
                                          split_and_fill)
 from galecast.plans import models
 from galecast.session import shared_folder
@@ -96,6 +97,23 @@ def seasonal_frame(spark, items=4, n=600, period=12):
     return spark.createDataFrame(rows, "item_id string, timestamp timestamp_ntz, target double")
 
 
+def scaled_windows(train: DataFrame, lags: int, horizon: int) -> DataFrame:
+    """Every complete window: ``past`` (L), ``future`` (H) and ``scale``.
+
+    Windows holding a null (items that are entirely null) are skipped.
+    """
+    w = Window.partitionBy("item_id").orderBy("timestamp")
+    win = (train.withColumn("__rn", F.row_number().over(w))
+           .withColumn("__n", F.count(F.lit(1)).over(
+               w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+           .withColumn("past", F.collect_list("target").over(w.rowsBetween(-(lags - 1), 0)))
+           .withColumn("future", F.collect_list("target").over(w.rowsBetween(1, horizon)))
+           .where((F.col("__rn") >= lags) & (F.col("__rn") + horizon <= F.col("__n"))
+                  & (F.size("past") == lags) & (F.size("future") == horizon))
+           .select("past", "future"))
+    return win.withColumn("scale", mean_abs_scale("past"))
+
+
 def test_chunked_gram_equals_row_windows(spark):
     reg = seasonal_frame(spark, items=3, n=300)
     train, _ = split_and_fill(reg, H)
@@ -142,3 +160,15 @@ def test_time_limit_leaves_a_fitted_model(spark):
     assert fit.holdout_rmse <= fit.candidates[0]["holdout_rmse"]
     for row in fit.model.collect():
         assert row["offsets"] == sorted(row["offsets"]) and any(row["offsets"])
+
+
+def test_residual_offsets_are_the_percentiles(spark):
+    train, _ = split_and_fill(seasonal_frame(spark, items=3, n=300), H)
+    w = naive_prior(24, H)
+    windows = scaled_windows(train, 24, H).toPandas()
+    past, future = np.stack(windows.past.to_numpy()), np.stack(windows.future.to_numpy())
+    residuals = np.sort((future - past[:, -1:]) / windows.scale.to_numpy()[:, None], axis=0)
+    levels = [0.1, 0.5, 0.9]
+    want = residuals[np.ceil(np.array(levels) * len(residuals)).astype(int) - 1].T
+    assert np.array(residual_offsets(series_chunks(train, 24, H, 50), w, levels, 50)) == pytest.approx(want, rel=1e-4, abs=1e-7)
+    assert residual_offsets(series_chunks(train.limit(0), 24, H), w, levels) == [[0.0] * 3] * H
