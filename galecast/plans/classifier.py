@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from galecast.operators.boosting import TREES_SCHEMA, feature_importance, fit_trees, tree_probability
 from galecast.session import shared_folder
 from galecast.sources import tables
 from galecast.sources.storage import exists
@@ -167,3 +168,17 @@ def fault_classifier_evaluation(spark: SparkSession, data_dir: str) -> DataFrame
     scored.unpersist()
     return stats.withColumn("auc", F.lit(auc).cast("double")).select(
         "n", "positives", "auc", "accuracy", "log_loss")
+
+
+def fault_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features drive a fault classifier that uses missing readings as they are.
+
+    The trees are saved, and the reloaded ones score all samples, those with missing readings too.
+    """
+    out = shared_folder(spark, "fault_trees")
+    labelled = tables.samples(spark, data_dir).where(F.col("label").isNotNull())
+    fit_trees(labelled, SAMPLE_FEATURES, ROUNDS).coalesce(1).write.parquet(f"{out}/trees")
+    trees = spark.read.schema(TREES_SCHEMA).parquet(f"{out}/trees")
+    scored = tables.samples(spark, data_dir).select("sample_id", "label", tree_probability(trees).alias("probability"))
+    scored.write.parquet(f"{out}/scores")
+    return feature_importance(trees, labelled, SAMPLE_FEATURES)
