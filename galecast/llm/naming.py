@@ -22,6 +22,8 @@ from galecast.session import cut_lineage, ship_package
 BLOCK_BYTES = 4096
 # A task forgets the blocks it has numbered when they exceed this size.
 NUMBERED_BYTES = 64 << 20
+# Rows of one text are joined with their group in so many parts.
+PARTS = 16
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 CUT = pa.schema([
@@ -100,8 +102,11 @@ def exact_duplicates(texts: DataFrame, key: str = "doc_id", text: str = "text")
         identities = identities.union(places.filter("left = 1").select("row", F.lit(level), "name"))
         places = places.filter("left > 1")
 
-    rows = cut_lineage(cut.select("id", "row", "text_sha256").join(identities, "row"))
-    groups = rows.groupBy("level", "name").agg(F.max(F.struct("id", "row")).alias("last"), F.count("*").alias("group_size"))
-    return rows.join(groups, ["level", "name"]).select(
-        F.col("id").alias(key), F.col("last.id").alias("keep_id"), "group_size",
-        (F.col("row") == F.col("last.row")).alias("kept"), "text_sha256")
+    rows = cut_lineage(cut.select("id", "row", "text_sha256", (F.col("row") % PARTS).cast("int").alias("part")).join(identities, "row"))
+    # Only texts that stand twice or more need their group, and its rows look for it in several parts.
+    groups = (rows.groupBy("level", "name").agg(F.max(F.struct("id", "row")).alias("last"), F.count("*").alias("group_size"))
+              .filter("group_size > 1").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))))
+    last = F.coalesce("last", F.struct("id", "row"))
+    return rows.join(groups, ["level", "name", "part"], "left").select(
+        F.col("id").alias(key), last["id"].alias("keep_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("row") == last["row"]).alias("kept"), "text_sha256")
