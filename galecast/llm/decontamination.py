@@ -17,7 +17,7 @@ from galecast.llm.texts import PLAIN_WORDS, keep_table, slices, texts_of
 from galecast.session import ship_package
 
 SEGMENT_BYTES = 8 << 20
-# Phrases that are searched for at a time; each task holds their words in memory.
+# Phrases that are searched for at a time; each task holds their term numbers in memory.
 PHRASES_AT_ONCE = 200_000
 # Positions left free between two texts of a segment, so that no phrase spans both.
 GAP = 1000
@@ -145,27 +145,30 @@ def contamination(texts: DataFrame, items: DataFrame, key: str = "doc_id", text:
     with a phrase in the text; an array) and ``contaminated``. Null has no words. Keys of
     texts must be unique; items may share a key. Other columns are dropped.
     """
-    ship_package(texts.sparkSession)
-    phrases = keep_table(phrases_of(items, item_key, "text", size), "phrases")
+    spark = texts.sparkSession
+    ship_package(spark)
+    phrases = keep_table(phrases_of(items, item_key, "text", size).withColumn("number", F.monotonically_increasing_id()), "phrases")
+    terms = {r[0]: i for i, r in enumerate(phrases.select(F.explode("phrase")).distinct().collect())}
+    index = build_index(texts, key, text, [word.encode() for word in terms])
+    total = index.select(F.inline(F.arrays_zip("keys", "words"))).toDF(key, "n_words")
+
+    # The driver gets the words of some phrases at a time, never the items that share them.
     blocks = -(-phrases.count() // PHRASES_AT_ONCE) or 1
-    total = hits = None
+    hits = None
     for block in range(blocks):
         part = phrases.filter(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == block)
-        rows = part.collect()
-        vocabulary: dict[str, int] = {}
-        numbered = [[vocabulary.setdefault(w, len(vocabulary)) for w in r["phrase"]] for r in rows]
-        index = build_index(texts, key, text, [w.encode() for w in vocabulary])
-        total = index.select(F.inline(F.arrays_zip("keys", "words"))).toDF(key, "n_words")
-        found = find_phrases(index, numbered, len(vocabulary), slack)
-        names = texts.sparkSession.createDataFrame(
-            [(i, len(r["phrase"]), r["items"]) for i, r in enumerate(rows)],
-            f"number long, length int, items array<{items.schema[item_key].dataType.simpleString()}>")
-        found = found.join(names, "number").select("key", "place", "length", "items")
+        rows = part.select("number", "phrase").collect()
+        found = find_phrases(index, [[terms[w] for w in r["phrase"]] for r in rows], len(terms), slack)
+        sizes = spark.createDataFrame([(i, r["number"], len(r["phrase"])) for i, r in enumerate(rows)],
+                                      "number long, phrase long, length int")
+        found = found.join(sizes, "number").select("key", "place", "length", "phrase")
         hits = found if hits is None else hits.union(found)
     hits = keep_table(hits, "phrase-hits")
     covered = (hits.select("key", F.explode(F.sequence("place", F.col("place") + F.col("length") - 1)).alias("word"))
                .distinct().groupBy("key").agg(F.count("*").alias("n_hit")))
-    named = hits.select("key", F.explode("items").alias("item")).distinct().groupBy("key").agg(F.collect_set("item").alias("items"))
+    owners = phrases.select(F.col("number").alias("phrase"), F.explode("items").alias("item"))
+    named = (hits.select("key", "phrase").distinct().join(owners, "phrase").select("key", "item").distinct()
+             .groupBy("key").agg(F.collect_set("item").alias("items")))
     every = covered.join(named, "key", "left").withColumnRenamed("key", key)
     return total.join(every, key, "left").select(
         key, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
