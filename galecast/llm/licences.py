@@ -27,8 +27,23 @@ NOTICES = {
     "permission is hereby granted free of charge": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "bsd license": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
+    "free and unencumbered software released into the public domain": "unlicense",
+    "boost software license": "bsl",
+    "zlib license": "zlib",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "artistic license": "artistic",
+    "european union public licence": "eupl",
     "lesser general public license": "lgpl",
+    "affero general public license": "agpl",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution share alike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution non commercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons attribution noderivs": "cc-by-nd",
     "cc by": "cc-by",
     "cc by sa": "cc-by-sa",
     "cc by nc": "cc-by-nc",
@@ -40,8 +55,8 @@ TAGS = ("spdx-license-identifier:", "license-expression:")
 
 # How freely text under a licence may be used again, from 0 (not at all) to 1.
 FREEDOM = {
-    "cc0": 1.0, "mit": 1.0, "bsd": 1.0, "isc": 1.0, "apache": 1.0, "cc-by": 0.9, "mpl": 0.7, "lgpl": 0.6,
-    "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "reserved": 0.0,
+    "cc0": 1.0, "unlicense": 1.0, "mit": 1.0, "bsd": 1.0, "isc": 1.0, "bsl": 1.0, "zlib": 1.0, "apache": 1.0,
+    "cc-by": 0.9, "artistic": 0.8, "mpl": 0.7, "epl": 0.7, "lgpl": 0.6, "eupl": 0.5, "cc-by-sa": 0.5, "gpl": 0.4, "agpl": 0.3, "cc-by-nd": 0.2, "cc-by-nc": 0.2, "reserved": 0.0,
 }
 UNKNOWN = 0.1
 EXCEPTION = 0.2

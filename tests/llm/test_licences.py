@@ -61,3 +61,15 @@ def test_expressions(expression, labels, freedom):
 @pytest.mark.parametrize("expression", ["", "and", "mit gpl", "(mit", "mit)", "mit or", "()"])
 def test_malformed_expressions(expression):
     assert licences.evaluate(expression) is None
+
+
+# Opening words of the licences' own notices.
+@pytest.mark.parametrize("notice, labels", [
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose", "isc"),
+    ("This is free and unencumbered software released into the public domain.", "unlicense"),
+    ("Distributed under the Boost Software License, Version 1.0.", "bsl"), ("the Eclipse Public License v2.0", "epl"),
+    ("Creative Commons Attribution-ShareAlike 4.0 International", "cc-by-sa"), ("Creative Commons Attribution 4.0", "cc-by"),
+    ("under the terms of the GNU Affero General Public License", "agpl,gpl")])
+def test_notices(spark, notice, labels):
+    found = spark.createDataFrame([(notice,)], "text string").select(licences.scanner(spark)("text").alias("x")).first()["x"]
+    assert found["labels"] == labels and found["score"] > 0
