@@ -60,3 +60,9 @@ def claim(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder with its files. Only for folders that the caller made itself."""
+    p, fs = _fs(spark, path)
+    fs.delete(p, True)
