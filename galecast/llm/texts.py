@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.session import shared_folder
+from galecast.sources.storage import remove
 from galecast.sources.tables import table_path
 
 # Python code holds the texts of one slice at a time, so its memory depends on
@@ -79,6 +80,24 @@ def joined(parts: list[pa.Array], kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], kind)
 
 
+# Tables written by ``keep_table`` since each open call of ``settled``.
+_WRITTEN: list[list[str]] = []
+
+
+def settled(spark: SparkSession, work: Callable[[], DataFrame]) -> DataFrame:
+    """Store the table that ``work`` returns, then remove those that it kept on the way."""
+    written: list[str] = []
+    _WRITTEN.append(written)
+    try:
+        found = work()
+    finally:
+        _WRITTEN.pop()
+    result = keep_table(found, "settled")
+    for path in written:
+        remove(spark, path)
+    return result
+
+
 def keep_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder of the shared store and read it back from there.
 
@@ -86,5 +105,7 @@ def keep_table(df: DataFrame, name: str) -> DataFrame:
     bring back the work behind them.
     """
     path = shared_folder(df.sparkSession, name)
+    if _WRITTEN:
+        _WRITTEN[-1].append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
