@@ -7,7 +7,8 @@ documents of a data folder and writes the result of each to the shared store.
 Every stage decides on rows, not on ids: of a document that was delivered twice one row is
 left, different texts under one id are judged each for itself, and documents without an id
 are treated like all others. For this a stage first stores its documents with a number for
-each row: numbers given anew at each reading would change with the cluster's size.
+each row: numbers given anew at each reading would change with the cluster's size. The tables
+behind a stage's decisions are removed once these are stored.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.llm import bpe, decontamination, naming, quality, simhash
-from galecast.llm.texts import keep_table, read_texts, tokenizer_file
+from galecast.llm.texts import keep_table, read_texts, settled, tokenizer_file
 from galecast.sources.tables import table_path
 
 
@@ -29,21 +30,22 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Keep the documents that the ranking learnt from ``labels`` accepts."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
     docs = _numbered(docs)
-    ranked = quality.rank_texts(docs, labels, also=("row",)).filter("accepted").select("row")
+    ranked = settled(spark, lambda: quality.rank_texts(docs, labels, also=("row",)).filter("accepted").select("row"))
     return docs.join(ranked, "row", "left_semi").drop("row")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of those with the same text: that with the largest id."""
     docs = _numbered(docs)
-    found = naming.exact_duplicates(docs.select(F.struct("doc_id", "row").alias("place"), "text"), key="place")
-    return docs.join(found.filter("kept").select("place.row"), "row", "left_semi").drop("row")
+    places = docs.select(F.struct("doc_id", "row").alias("place"), "text")
+    kept = settled(spark, lambda: naming.exact_duplicates(places, key="place").filter("kept").select("place.row"))
+    return docs.join(kept, "row", "left_semi").drop("row")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of close fingerprints: that with the smallest id, if any has one."""
     docs = _numbered(docs)
-    groups = simhash.near_duplicates(docs, key="row", shingle_words=3, radius=3)
+    groups = settled(spark, lambda: simhash.near_duplicates(docs, key="row", shingle_words=3, radius=3))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component").agg(first.alias("first"))
     return docs.join(kept.select("first.row"), "row", "left_semi").drop("row")
@@ -52,8 +54,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that hold a 10-word phrase of a benchmark item."""
     docs = _numbered(docs)
-    found = decontamination.contamination(docs, read_texts(spark, data_dir, "benchmark", "item_id"), key="row", size=10)
-    return docs.join(found.filter("contaminated").select("row"), "row", "left_anti").drop("row")
+    items = read_texts(spark, data_dir, "benchmark", "item_id")
+    found = settled(spark, lambda: decontamination.contamination(docs, items, key="row", size=10)
+                    .filter("contaminated").select("row"))
+    return docs.join(found, "row", "left_anti").drop("row")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
