@@ -7,6 +7,8 @@ returns one row for each document unless it says otherwise.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,12 +86,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "score", F.col("accepted").cast("int").alias("predicted"))
 
 
-def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str = "replace this key") -> DataFrame:
+def pseudonymous_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal numbers, dates and addresses replaced.
 
-    Runs that shall agree on the pseudonyms need the same ``key``, which is a secret.
+    Runs that shall agree on the pseudonyms need the same ``key``, which is a secret. Without
+    one, a new key is drawn that nobody keeps.
     """
-    new = pseudonyms.pseudonymise(F.col("text"), key)
+    new = pseudonyms.pseudonymise(F.col("text"), key or secrets.token_hex(32))
     return read_texts(spark, data_dir).select("doc_id", new.alias("new")).select("doc_id", "new.*")
 
 
