@@ -11,6 +11,7 @@ Parquet file, which appears as a whole.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +96,21 @@ class ModelTable:
          .parquet(f"{self.root}/{_folder(model_id)}/version={version}"))
         return version
 
+    def save_all(self, rows: DataFrame) -> DataFrame:
+        """Store many models at once, each as the next version of its id; return ``rows`` with ``version``.
+
+        The driver handles only the model ids.
+        """
+        ids = [r[0] for r in rows.select("model_id").distinct().collect()]
+        with ThreadPoolExecutor(16) as pool:
+            versions = list(zip(ids, pool.map(self._next_version, ids)))
+        known = self.spark.createDataFrame(versions, "model_id string, version int")
+        numbered = rows.drop("version").join(known, "model_id")
+        # All rows of a model are in one task, so that its version is one file.
+        (numbered.select(*MODEL_COLUMNS).repartition("model_id").write.mode("append")
+         .partitionBy("model_id", "version").parquet(self.root))
+        return numbered
+
     def load(self, model_id: str, version: int | None = None) -> DataFrame:
         """One stored version (the highest by default); raises when missing."""
         stored = self.versions(model_id)

@@ -64,6 +64,10 @@ class Candidate(NamedTuple):
     scores: dict[str, float | None]
 
 
+# How strongly candidates shrink toward the prior, in the order in which they are tried.
+SHRINKAGE = (1e-2, 1e-1, 1e-3, 1.0, 1e-4)
+
+
 def split_and_fill(regular: DataFrame, horizon: int) -> tuple[DataFrame, DataFrame]:
     """(filled train rows, holdout rows with their step 1..H)."""
     w = Window.partitionBy("item_id").orderBy(F.col("timestamp").desc())
@@ -334,7 +338,7 @@ def fit_by_metric(regular: DataFrame, model_id: str, metrics: list[str], lags: i
     xtx, xty, n_examples = gram_sums(windows, lags, horizon)
     base = max(np.trace(xtx) / xtx.shape[0], 1e-12)
     tried = [(w0, None)] + [(solve(xtx, xty, w0, alpha * base), alpha * base)
-                            for alpha in ((1e-2, 1e-1, 1e-3, 1.0, 1e-4) if n_examples else ())]
+                            for alpha in (SHRINKAGE if n_examples else ())]
     offsets: list = []
     for w, _ in tried:
         if len(offsets) > 1 and time.monotonic() - start >= time_limit:

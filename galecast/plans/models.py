@@ -13,6 +13,7 @@ from galecast.functions.linear import linear_forecast, pack_model
 from galecast.operators import series as S
 from galecast.operators.ensemble import fit_ensemble
 from galecast.operators.models import ModelTable, select_model
+from galecast.operators.per_item import fine_tune_items
 from galecast.operators.quantile_training import fit_quantiles
 from galecast.operators.training import (METRICS, candidate_scores, fit_by_metric, fit_forecaster, holdout_errors,
                                          holdout_frame, naive_prior, prior_from_model, split_and_fill)
@@ -200,6 +201,20 @@ def fine_tune_forecaster(spark: SparkSession, data_dir: str, base_model_id: str
                                                        "base_version": base_version})
 
 
+def fine_tune_per_turbine(spark: SparkSession, data_dir: str, base_model_id: str = BASE_MODEL,
+                          time_limit: float = 100.0) -> DataFrame:
+    """Fine-tune the latest base version for every turbine by itself and store one model for each.
+
+    A model's id is that of the base, a slash and the item. The RMSE of each turbine on its
+    holdout, and that of the base model there, go to the table ``holdout_rmse``.
+    """
+    table = seeded_model_table(spark, data_dir)
+    fitted, report = fine_tune_items(regular_10min(spark, data_dir), table.load(base_model_id), time_limit)
+    report.write.parquet(f"{shared_folder(spark, 'fine_tune_per_turbine')}/holdout_rmse")
+    return table.save_all(cut_lineage(fitted)).select(
+        "item_id", "model_id", "version", "step", "weights", "intercept", "levels", "offsets", "config")
+
+
 def fit_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, store, reload, and forecast every item 24 ten-minute steps."""
     out = shared_folder(spark, "fit_and_forecast")
