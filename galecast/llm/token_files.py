@@ -243,6 +243,8 @@ def _write(tokenizer: bytes, end_id: int, schema: pa.Schema):
 def write_token_files(texts: DataFrame, path: str, tokenizer: bytes, end_id: int = 0, key: str = "doc_id", text: str = "text") -> None:
     """Encode all texts in the order of their keys and write the blocks to a new folder.
 
+    Texts under the same key stand in their own order, null first.
+
     ``tokenizer`` is the content of a tokenizers JSON file with byte-level BPE; its added
     tokens are ordinary text. Each text ends with ``end_id``; a null text counts as empty. Each row of the Parquet files is one
     block. Other columns are dropped.
@@ -252,7 +254,7 @@ def write_token_files(texts: DataFrame, path: str, tokenizer: bytes, end_id: int
     columns = BLOCKS.format(key=kind.simpleString())
     schema = to_arrow_schema(StructType.fromDDL(columns))
     ordered = (texts.select(F.col(key).alias("key"), F.col(text).alias("text"))
-               .repartitionByRange("key").sortWithinPartitions("key"))
+               .repartitionByRange("key").sortWithinPartitions("key", "text"))
     ordered.mapInArrow(_write(tokenizer, end_id, schema), columns).write.option("compression", "none").parquet(path)
 
 

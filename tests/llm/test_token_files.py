@@ -40,6 +40,15 @@ def test_documents(spark, data_root, monkeypatch):
     check(jobs.documents_as_token_files(spark, folder).collect(), [tuple(r) for r in texts.read_texts(spark, folder).collect()], model)
 
 
+def test_texts_under_one_key_have_an_order(spark, tmp_path):
+    # Made-up texts.
+    rows = [(1, "b b b"), (1, "a"), (1, None), (0, "c"), (1, "b b b")]
+    tokenizer = texts.tokenizer_file("byte_bpe_50k.json")
+    token_files.write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), str(tmp_path / "x"), tokenizer)
+    found = token_files.read_token_files(spark, str(tmp_path / "x"), tokenizer).orderBy("start").collect()
+    assert [(r["doc_id"], r["start"], len(r["ids"]) // 4) for r in found] == [(0, 0, 2), (1, 2, 1), (1, 3, 2), (1, 5, 4), (1, 9, 4)]
+
+
 def test_odd_texts(spark, tmp_path):
     # Made-up texts: null, empty, a special token as plain text, a long one.
     rows = [(3, None), (1, ""), (2, "<|endoftext|> a \n  b"), (7, "ab " * 50_000), (5, "é"), (9, "é")]
