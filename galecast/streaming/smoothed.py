@@ -1,99 +1,62 @@
 """Each turbine's expected power for the next day, kept current from a small running state.
 
 The forecast of an hour is the weighted mean of the power at the same hour on the days before
-it, each day counting half as much as the next. The state of a turbine holds its readings of
-the days that a forecast still needs, one entry per day, and their hourly means; so late
-readings and corrections count, and the telemetry is never read again. Older days are dropped.
+it, each day counting half as much as the next. The state holds the readings of the hours that a
+forecast still needs, so late readings and corrections count, and the telemetry is never read
+again. Older hours are dropped.
+
+Every micro-batch writes the state after it to a folder of its own, made from the batch and the
+state before; a replay overwrites it with the same rows. Readings are merged by turbine and time, so
+the work on one turbine spreads over many tasks.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from galecast.functions.timeparse import from_epoch_seconds
+from galecast.functions.timeparse import bucket_start
 from galecast.operators import series as S
+from galecast.operators.upsert import winners
 from galecast.session import shared_folder
+from galecast.sources.storage import remove
 from galecast.streaming.jobs import _write_batch, latest_per_key, read_log, run, stream_table
 
 DAYS = 28
 STEPS = 24
-HOUR = 3600 * 10 ** 6
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SCHEMA = "item_id string, timestamp timestamp_ntz, target double, received_at timestamp_ntz, reading_id bigint"
 SMOOTHED_SCHEMA = "item_id string, step int, timestamp timestamp_ntz, mean double"
 
 
-def merge_readings(*parts: tuple[np.ndarray, ...]) -> tuple[np.ndarray, ...]:
-    """One reading for each time from (time, received, id, target) arrays: the one received last,
-    of those the one with the largest id."""
-    time, received, number, target = (np.concatenate(c) for c in zip(*parts))
-    order = np.lexsort((number, received, time))
-    last = order[np.append(time[order][1:] != time[order][:-1], True)]
-    return time[last], received[last], number[last], target[last]
-
-
-def hourly_means(time: np.ndarray, target: np.ndarray) -> dict[int, float]:
-    """Mean of the known targets of each hour that has a reading; NaN if it has none."""
-    hours, place = np.unique(time // HOUR, return_inverse=True)
-    known = ~np.isnan(target)
-    total, n = (np.bincount(place[known], w, len(hours)) for w in (target[known], None))
-    return dict(zip(hours.tolist(), np.where(n > 0, total / np.maximum(n, 1), np.nan).tolist()))
-
-
-def smoothed_forecast(hours: dict[int, float]) -> tuple[list[int], list[float | None]]:
-    """Hours after the latest one and their expected power."""
-    ahead = [max(hours) + step for step in range(1, STEPS + 1)]
-    means: list[float | None] = []
-    for hour in ahead:
-        past = np.array([hours.get(hour - 24 * d, np.nan) for d in range(1, DAYS + 1)])
-        weight = np.where(np.isnan(past), 0.0, 0.5 ** np.arange(1, DAYS + 1))
-        means.append(float(np.nansum(weight * past) / weight.sum()) if weight.any() else None)
-    return ahead, means
-
-
-class RecentPower(StatefulProcessor):
-    """Takes a turbine's new readings and gives its forecast."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.days = handle.getMapState(
-            "days", "day long", "time array<long>, received array<long>, number array<long>, target array<double>")
-        self.hours = handle.getValueState("hours", "hour array<long>, mean array<double>")
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        stored = self.hours.get()
-        hours = dict(zip(stored[0], stored[1])) if stored else {}
-        for batch in rows:
-            new = [batch[c].to_numpy() for c in ("time", "received", "number", "target")]
-            day = new[0] // (24 * HOUR)
-            for d in np.unique(day).tolist():
-                parts = [tuple(c[day == d] for c in new)]
-                if self.days.containsKey((d,)):
-                    old = self.days.getValue((d,))
-                    parts.append(tuple(np.array(c, dtype=kind) for c, kind in zip(old, (np.int64,) * 3 + (np.float64,))))
-                merged = merge_readings(*parts)
-                self.days.updateValue((d,), tuple(c.tolist() for c in merged))
-                hours |= hourly_means(merged[0], merged[3])
-        # No later forecast looks further back than this.
-        oldest = max(hours) + 1 - 24 * DAYS
-        for (d,) in list(self.days.keys()):
-            if 24 * (d + 1) <= oldest:
-                self.days.removeKey((d,))
-        hours = {hour: hours[hour] for hour in sorted(hours) if hour >= oldest}
-        self.hours.update((list(hours), list(hours.values())))
-        ahead, means = smoothed_forecast(hours)
-        yield pd.DataFrame({"item_id": key[0], "step": np.arange(1, STEPS + 1, dtype=np.int32), "hour": ahead,
-                            "mean": pd.array(means, "Float64")})
-
-    def close(self) -> None:
-        pass
+def hour() -> Column:
+    return bucket_start("timestamp", S.HOUR)
+
+
+def latest_hours(readings: DataFrame) -> DataFrame:
+    return readings.groupBy("item_id").agg(F.max(hour()).alias("latest"))
+
+
+def still_needed(readings: DataFrame) -> DataFrame:
+    """Readings of the hours that a forecast after each turbine's latest hour looks back to."""
+    # One row per turbine, so the readings stay where they are.
+    recent = readings.join(F.broadcast(latest_hours(readings)), "item_id")
+    return recent.where(hour() > F.timestamp_add("HOUR", F.lit(-24 * DAYS), F.col("latest"))).drop("latest")
+
+
+def smoothed_forecast(state: DataFrame) -> DataFrame:
+    """``item_id, step, timestamp, mean`` for the hours after each turbine's latest one."""
+    latest = latest_hours(state)
+    hours = state.groupBy("item_id", hour().alias("hour")).agg(F.avg("target").alias("power")).where(F.col("power").isNotNull())
+    # An hour lies whole days before exactly one of the next 24 hours.
+    back = F.timestamp_diff("HOUR", F.col("hour"), F.col("latest"))
+    day = F.floor(back / STEPS) + 1
+    weight = F.pow(F.lit(0.5), day)
+    past = (hours.join(F.broadcast(latest), "item_id")
+            .groupBy("item_id", (STEPS * day - back).cast("int").alias("step"))
+            .agg((F.sum(weight * F.col("power")) / F.sum(weight)).alias("mean")))
+    steps = latest.select("item_id", "latest", F.explode(F.sequence(F.lit(1), F.lit(STEPS))).alias("step"))
+    return steps.join(past, ["item_id", "step"], "left").select(
+        "item_id", "step", F.timestamp_add("HOUR", F.col("step"), F.col("latest")).alias("timestamp"), "mean")
 
 
 def smoothed_forecast_stream(spark: SparkSession, data_dir: str, out: str, max_files: int | None = None) -> DataFrame:
@@ -101,32 +64,27 @@ def smoothed_forecast_stream(spark: SparkSession, data_dir: str, out: str, max_f
 
     A stopped stream resumes from its checkpoint under ``out``.
     """
-    # The state's processor also starts in a process that gets no files of the session: its code
-    # travels with it.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     log = f"{out}/forecasts"
-
-    def micros(column: str):
-        return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(column).cast("timestamp_ntz"))
-
-    readings = S.keyed_readings(stream_table(spark, data_dir, "scada_readings", max_files)).where(F.col("timestamp").isNotNull())
-    forecasts = (readings.select("item_id", micros("timestamp").alias("time"), micros("received_at").alias("received"),
-                                 F.col("reading_id").alias("number"), "target")
-                 .groupBy("item_id").transformWithStateInPandas(
-                     RecentPower(), "item_id string, step int, hour long, mean double", "Update", "None"))
-    rows = forecasts.select("item_id", "step", from_epoch_seconds(F.col("hour") * 3600).alias("timestamp"), "mean")
-
-    # State with more than one variable needs this store.
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ROCKSDB)
-    try:
-        run(rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: _write_batch(batch, log, number)),
-            f"{out}/checkpoint")
-    finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+    written: list[str] = []
+
+    def update(batch: DataFrame, number: int) -> None:
+        readings = S.keyed_readings(batch).where(F.col("timestamp").isNotNull()).select(
+            "item_id", "timestamp", "target", "received_at", "reading_id")
+        known = readings
+        if number:
+            before = batch.sparkSession.read.schema(STATE_SCHEMA).parquet(f"{out}/state/{number - 1}")
+            known = readings.unionByName(before)
+        folder = f"{out}/state/{number}"
+        winners(still_needed(known)).write.mode("overwrite").parquet(folder)
+        state = batch.sparkSession.read.schema(STATE_SCHEMA).parquet(folder)
+        changed = readings.select("item_id").distinct()
+        _write_batch(smoothed_forecast(state.join(F.broadcast(changed), "item_id", "left_semi")), log, number)
+        # Only the state before a batch is needed to repeat it.
+        written.append(folder)
+        if len(written) > 2:
+            remove(spark, written.pop(0))
+
+    run(stream_table(spark, data_dir, "scada_readings", max_files).writeStream.foreachBatch(update), f"{out}/checkpoint")
     return latest_per_key(read_log(spark, log, SMOOTHED_SCHEMA), ["item_id", "step"])
 
 

@@ -41,3 +41,20 @@ def test_state_gives_the_batch_result(spark, medium, tmp_path, monkeypatch):
     for r in found:
         assert r["mean"] == (pytest.approx(want[r["item_id"], r["step"]][1]))
     assert {tuple(r) for r in early} != {tuple(r) for r in found}
+
+
+def test_state_holds_only_what_a_forecast_needs(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(smoothed, "DAYS", 2)
+    data, out = tmp_path / "data", tmp_path / "out"
+    folder, pieces = split_table(small, "scada_readings", data)
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, folder / f"part-{i}.parquet")
+    smoothed.smoothed_forecast_stream(spark, str(data), str(out), max_files=1)
+    assert sorted(f.name for f in (out / "state").iterdir()) == ["1", "2"]
+    hour = bucket_start("timestamp", 3600)
+    readings = prepare_series(tables.telemetry(spark, small)).withColumn("hour", hour)
+    latest = readings.groupBy("item_id").agg(F.max("hour").alias("latest"))
+    want = readings.join(latest, "item_id").where(F.timestamp_diff("HOUR", F.col("hour"), F.col("latest")) < 48)
+    keys = ["item_id", "timestamp", "target"]
+    assert sorted(map(str, spark.read.parquet(str(out / "state/2")).select(keys).collect())) == sorted(
+        map(str, want.select(keys).collect()))
