@@ -7,14 +7,21 @@ the first value when shorter), s = mean |x| (1 when 0) and z = x / s:
 
     mean[h]     = s * (weights_h . z + intercept_h)
     value[h, j] = s * (weights_h . z + intercept_h + offsets_h[j])
+
+``linear_forecast`` takes the model from columns of the row. ``add_forecasts`` applies one
+model to many lists of series: whole batches at a time, in Arrow, with the same sums in the same order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from galecast.functions.forecaster import let
+from galecast.session import ship_package
 
 
 def pack_model(model_rows: DataFrame) -> DataFrame:
@@ -66,3 +73,57 @@ def linear_forecast(values: Column, steps: Column, lags: Column, horizon: Column
         return let(mean_abs(x), with_s)
 
     return let(fit_context(values, lags), with_x)
+
+
+def forecast_lists(model: Row, series: pa.ListArray, horizon: pa.Array) -> pa.ListArray:
+    """Forecast each list of series for its own horizon. A series has no null or nothing but nulls."""
+    weights, offsets = (np.array([s[c] for s in model["steps"]], dtype=np.float64) for c in ("weights", "offsets"))
+    intercept = np.array([s["intercept"] for s in model["steps"]], dtype=np.float64)
+    each = series.flatten()
+    ends = np.append(0, np.cumsum(each.value_lengths().to_numpy(zero_copy_only=False))).astype(np.int64)
+    values = each.flatten().to_numpy(zero_copy_only=False)
+    # The last values of each series; the first one stands in for those before it.
+    back = np.arange(-model["lags"], 0)
+    x = values[np.maximum(ends[1:, None] + back, ends[:-1, None])]
+    total, core = np.zeros(len(x)), np.zeros((len(x), len(weights)))
+    for lag in x.T:
+        total += np.abs(lag)
+    scale = total / model["lags"]
+    scale[scale == 0] = 1.0
+    for lag, w in zip((x / scale[:, None]).T, weights.T):
+        core += lag[:, None] * w
+    core += intercept
+    lengths = series.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    steps = np.minimum(np.repeat(horizon.fill_null(0).to_numpy(zero_copy_only=False), lengths), len(weights))
+    row, step = np.nonzero(np.arange(len(weights)) < steps[:, None])
+    core, scale, unknown = core[row, step], scale[row], np.isnan(total)[row]
+    quantiles = scale[:, None] * (core[:, None] + offsets[step])
+
+    def lists(sizes: np.ndarray, items: pa.Array, mask: pa.Array | None = None) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()), items, mask=mask)
+
+    levels = offsets.shape[1]
+    per_step = lists(np.full(len(row), levels), pa.array(quantiles.ravel(), mask=np.repeat(unknown, levels)))
+    forecasts = pa.StructArray.from_arrays(
+        [lists(steps, pa.array(scale * core, mask=unknown)), lists(steps, per_step)], ["mean", "quantiles"])
+    return lists(lengths, forecasts, series.is_null())
+
+
+def add_forecasts(requests: DataFrame, models: dict[str, Row]) -> DataFrame:
+    """Forecast the arrays of series in ``series`` for ``prediction_length`` steps with each model.
+
+    Adds a column of ``array<struct(mean, quantiles)>``, as ``linear_forecast`` gives them, under the
+    name of each model, a row of ``pack_model``.
+    """
+    ship_package(requests.sparkSession)
+
+    def run(batches):
+        for batch in batches:
+            series, horizon = batch.column("series"), batch.column("prediction_length")
+            for name, model in models.items():
+                batch = batch.append_column(name, forecast_lists(model, series, horizon))
+            yield batch
+
+    steps = T.ArrayType(T.DoubleType())
+    forecasts = T.ArrayType(T.StructType([T.StructField("mean", steps), T.StructField("quantiles", T.ArrayType(steps))]))
+    return requests.mapInArrow(run, T.StructType(requests.schema.fields + [T.StructField(name, forecasts) for name in models]))

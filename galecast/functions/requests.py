@@ -80,6 +80,16 @@ def parse_bodies(df: DataFrame, body: str = "body") -> DataFrame:
     return out.withColumn("error", error).drop("__v", "__has_series", "__has_pl")
 
 
+def valid_requests(parsed: DataFrame, *columns: Column | str, where: Column | None = None) -> DataFrame:
+    """The columns of the valid requests, of those only the ones that also meet ``where``.
+
+    One struct or none is unpacked for each row. A filter would move in front of the parser, which
+    would then parse a body again for every mention of its parts.
+    """
+    valid = F.col("error").isNull() if where is None else F.col("error").isNull() & where
+    return parsed.select(F.inline(F.when(valid, F.array(F.struct(*columns)))))
+
+
 def normalized_series(series: Column) -> Column:
     """Round every value to float32 and fill nulls forward (leading nulls
     back-filled) within each series; all-null series stay null. Values beyond

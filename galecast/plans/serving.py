@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galecast.functions.forecaster import NINE_LEVELS, let
-from galecast.functions.linear import fit_context, linear_forecast, mean_abs, pack_model
+from galecast.functions.linear import add_forecasts, fit_context, mean_abs, pack_model
 from galecast.functions.requests import (forecast_batch, full_response, mean_response,
-                                         normalized_series, parse_bodies)
+                                         normalized_series, parse_bodies, valid_requests)
 from galecast.functions.timeparse import bucket_start
 from galecast.operators.models import ModelNotFound, select_model
 from galecast.operators.series import HOUR
@@ -101,18 +101,17 @@ def score_with_model(requests: DataFrame, model_rows: DataFrame,
                      keep: Sequence[str] = ()) -> DataFrame:
     """Score requests with one stored linear model version.
 
-    The packed model (steps x lags numbers) is broadcast; a horizon beyond
-    the model's stored steps is an ``invalid_prediction_length`` error.
+    The model (steps x lags numbers) travels with the code of the tasks; a horizon beyond
+    its stored steps is an ``invalid_prediction_length`` error.
     """
-    packed = pack_model(model_rows).select("steps", "levels", "lags")
-    parsed = parse_bodies(requests).crossJoin(F.broadcast(packed))
-    too_long = F.col("error").isNull() & (F.col("prediction_length") > F.size("steps"))
+    model = pack_model(model_rows).first()
+    parsed = parse_bodies(requests)
+    too_long = F.col("error").isNull() & (F.col("prediction_length") > len(model["steps"]))
     parsed = parsed.withColumn("error", F.when(too_long, "invalid_prediction_length")
                                .otherwise(F.col("error")))
     valid = F.col("error").isNull()
-    per = F.transform(normalized_series(F.col("series")), lambda s: linear_forecast(
-        s, F.col("steps"), F.col("lags"), F.col("prediction_length")))
-    scored = parsed.withColumn("__fc", F.when(valid, per))
+    series = F.when(valid, normalized_series(F.col("series"))).alias("series")
+    scored = add_forecasts(parsed.select("request_id", "error", "prediction_length", series, *keep), {"__fc": model})
     response = full_response(F.transform("__fc", lambda f: f["quantiles"]),
                              F.transform("__fc", lambda f: f["mean"]))
     return scored.select("request_id", "error", F.when(valid, response).alias("response"), *keep)
@@ -153,22 +152,18 @@ def answer_changes(requests: DataFrame, new_model: DataFrame, old_model: DataFra
     A change is the distance between the mean forecasts of one step, divided by the mean
     size of the series' recent values, so that large and small series count alike.
     """
-    new, old = [F.broadcast(pack_model(rows).select(F.col("steps").alias(f"{name}_steps"),
-                                                    F.col("lags").alias(f"{name}_lags")))
-                for name, rows in (("new", new_model), ("old", old_model))]
-    horizon = F.col("prediction_length")
-    valid = (parse_bodies(requests).crossJoin(new).crossJoin(old)
-             .where(F.col("error").isNull() & (horizon <= F.size("new_steps"))))
-
-    def changes(s: F.Column) -> F.Column:
-        means = [linear_forecast(s, F.col(f"{v}_steps"), F.col(f"{v}_lags"), horizon)["mean"]
-                 for v in ("new", "old")]
-        return let(mean_abs(fit_context(s, F.col("new_lags"))), lambda scale: F.zip_with(
-            *means, lambda a, b: F.abs(a - b) / scale))
-
+    new, old = [pack_model(rows).first() for rows in (new_model, old_model)]
     # Filling leaves nulls only in series without any value.
     known = F.filter(normalized_series(F.col("series")), lambda s: F.element_at(s, 1).isNotNull())
-    per_request = valid.select("client_id", F.flatten(F.transform(known, changes)).alias("c"))
+    valid = valid_requests(parse_bodies(requests), "client_id", "prediction_length", known.alias("series"),
+                           where=F.col("prediction_length") <= len(new["steps"]))
+    both = add_forecasts(valid, {"new": new, "old": old})
+
+    def changes(s: F.Column, i: F.Column) -> F.Column:
+        return let(mean_abs(fit_context(s, new["lags"])), lambda scale: F.zip_with(
+            F.get("new", i)["mean"], F.get("old", i)["mean"], lambda a, b: F.abs(a - b) / scale))
+
+    per_request = both.select("client_id", F.flatten(F.transform("series", changes)).alias("c"))
     total = F.aggregate("c", F.lit(0.0), lambda a, x: a + x)
     sums = per_request.select("client_id", F.size("c").alias("points"), total.alias("total"),
                               F.array_max("c").alias("largest"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galecast.functions.linear import linear_forecast, pack_model
+from galecast.functions.linear import add_forecasts, linear_forecast, pack_model
 from galecast.operators.models import ModelNotFound, ModelTable, _folder, select_model
 from galecast.operators.series import mean_abs_scale, series_chunks
 from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, residual_offsets, solve,
@@ -172,3 +172,15 @@ def test_residual_offsets_are_the_percentiles(spark):
     want = residuals[np.ceil(np.array(levels) * len(residuals)).astype(int) - 1].T
     assert np.array(residual_offsets(series_chunks(train, 24, H, 50), w, levels, 50)) == pytest.approx(want, rel=1e-4, abs=1e-7)
     assert residual_offsets(series_chunks(train.limit(0), 24, H), w, levels) == [[0.0] * 3] * H
+
+
+def test_batches_of_series_match_single_forecasts(spark):
+    """Requests of several, one and no series, with a horizon below, at and above the stored steps."""
+    model = pack_model(model_rows(spark))
+    steps = len(model.first()["steps"])
+    rows = [(0, [[5.0, 7.0, 6.0, 9.0], [0.0] * 4], 1), (1, [[float(i) for i in range(20)]], steps),
+            (2, None, 3), (3, [[None, None], [1.5, -2.0]], steps + 5), (4, [], 2)]
+    df = spark.createDataFrame(rows, "id int, series array<array<double>>, prediction_length int").coalesce(1)
+    got = {r["id"]: r["found"] for r in add_forecasts(df, {"found": model.first()}).collect()}
+    single = F.transform("series", lambda s: linear_forecast(s, F.col("steps"), F.col("lags"), F.col("prediction_length")))
+    assert got == {r["id"]: r["want"] for r in df.crossJoin(model).select("id", single.alias("want")).collect()}

@@ -59,3 +59,12 @@ def test_replay_compares_mean_forecasts(spark):
 def test_replay_needs_two_versions(spark, small):
     with pytest.raises(ModelNotFound):
         serving.replay_requests_by_version(spark, small, "no-such-model")
+
+
+def parses(df):
+    """How often the plan of a query parses a body."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(")
+
+
+def test_replay_parses_each_body_once(spark, small):
+    assert parses(serving.replay_requests_by_version(spark, small)) == 1
