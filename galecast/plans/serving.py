@@ -41,7 +41,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_request_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    ok = parse_bodies(distinct_requests(spark, data_dir)).where(F.col("error").isNull())
+    ok = valid_requests(parse_bodies(distinct_requests(spark, data_dir)), "request_id", "prediction_length", "series")
     return ok.select("request_id", "prediction_length",
                      F.posexplode(normalized_series(F.col("series"))).alias("series_index", "v")
                      ).select("request_id", "series_index", "prediction_length",
@@ -81,9 +81,9 @@ def serve_requests_mean_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the service logs per valid request, as columns."""
     scored = score_parsed(parse_bodies(distinct_requests(spark, data_dir)))
-    ok = scored.where(F.col("error").isNull())
     first = F.element_at(F.col("__fc.quantiles"), 1)
-    return ok.select(
+    return valid_requests(
+        scored,
         "request_id",
         F.size("series").alias("batch_size"),
         F.size(F.element_at("series", 1)).alias("series_length"),

@@ -66,5 +66,10 @@ def parses(df):
     return df._jdf.queryExecution().optimizedPlan().toString().count("parseJson(")
 
 
+def test_statistics_parse_each_body_once(spark, small):
+    assert parses(serving.request_stats(spark, small)) == 1
+    assert parses(serving.normalize_request_batches(spark, small)) == 1
+
+
 def test_replay_parses_each_body_once(spark, small):
     assert parses(serving.replay_requests_by_version(spark, small)) == 1
