@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -6,6 +7,8 @@ from pyspark.sql import functions as F
 
 from galecast.functions.forecaster import (NINE_LEVELS, forward_fill_array, naive_forecast,
                                            seasonal_naive)
+from galecast.plans.forecasting import own_step_context
+from galecast.plans.preparation import series_from
 
 
 def brute_force(y, m, h_max, levels):
@@ -105,3 +108,10 @@ def test_levels_outside_unit_interval_rejected(spark):
     df = spark.createDataFrame([([1.0, 2.0],)], "values array<double>")
     with pytest.raises(ValueError):
         seasonal_naive(df, "values", 1, 2, [0.0, 0.5])
+
+
+def test_own_step_context_spreads_one_item_over_tasks(spark, small):
+    """Buckets are dealt by item and time, not by item alone."""
+    context = own_step_context(series_from(spark, small))
+    plan = context._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(item_id#\d+, timestamp#\d+", plan)
