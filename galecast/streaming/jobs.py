@@ -173,11 +173,10 @@ def ingest_stream(spark: SparkSession, data_dir: str, out: str, on_merge=None,
     store = SeriesStore(spark, f"{out}/series")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        # Not cached: each of the two passes reads a few columns of the files, in splits of bounded size.
         bad = S.keyed_readings(batch).where(F.col("timestamp").isNull())
         _write_batch(bad.select("reading_id", "ts_text", "received_at"), f"{out}/quarantine", batch_id)
         store.merge(batch, batch_id)
-        batch.unpersist()
         if on_merge is not None:
             on_merge(store, batch_id)
 

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from galecast.functions.timeparse import bucket_start
 from galecast.operators.models import select_model
@@ -185,3 +186,11 @@ def test_stream_answers_with_a_stored_model(spark, small, tmp_path):
     for r in want:
         assert got[r["request_id"]]["error"] == r["error"]
         assert got[r["request_id"]]["response"] == r["response"]
+
+
+def test_telemetry_is_merged_without_a_cache(spark, small, tmp_path, monkeypatch):
+    """A cached part of a file can be many times as large as the columns that a merge needs."""
+    cached = []
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: cached.append(df) or df)
+    ingest_stream(spark, small, str(tmp_path))
+    assert not cached
