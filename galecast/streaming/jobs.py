@@ -104,7 +104,8 @@ def request_stream(spark: SparkSession, data_dir: str, out: str, handle, schema:
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         new = unseen_requests(batch, read_log(spark, path, schema), batch_id)
-        (handle(new).write.mode("overwrite").partitionBy("sent_on")
+        # Each date's answers go to few files, not to one from every task.
+        (handle(new).hint("rebalance", "sent_on").write.mode("overwrite").partitionBy("sent_on")
          .parquet(f"{path}/batch_id={batch_id}"))
         batch.unpersist()
 

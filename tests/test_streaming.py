@@ -188,6 +188,16 @@ def test_stream_answers_with_a_stored_model(spark, small, tmp_path):
         assert got[r["request_id"]]["response"] == r["response"]
 
 
+def test_answers_of_a_date_lie_in_one_file(spark, small, tmp_path):
+    """However many tasks answer the requests."""
+    def answer(new):
+        return new.select("request_id", "sent_on").repartition(4)
+
+    jobs.request_stream(spark, small, str(tmp_path), answer, "request_id string")
+    dates = list((tmp_path / "log" / "batch_id=0").glob("sent_on=*"))
+    assert dates and all(len(list(d.glob("*.parquet"))) == 1 for d in dates)
+
+
 def test_telemetry_is_merged_without_a_cache(spark, small, tmp_path, monkeypatch):
     """A cached part of a file can be many times as large as the columns that a merge needs."""
     cached = []
