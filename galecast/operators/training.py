@@ -248,20 +248,22 @@ def candidate_scores(frame: DataFrame, models: list, levels: list[float]) -> lis
     return [scores.get(i, {"n": 0, **dict.fromkeys(METRICS)}) for i in range(len(models))]
 
 
-def _residual_counts(w: np.ndarray, edges: np.ndarray, chunk: int):
-    """Number of scaled residuals of each step between its neighbouring ``edges`` (H x M)."""
-    lags, horizon = w.shape[0] - 1, w.shape[1]
-    bins = edges.shape[1] + 1
+def _residual_counts(models: list[np.ndarray], edges: np.ndarray, chunk: int):
+    """Number of scaled residuals of each model and step between its neighbouring ``edges`` (K x H x M)."""
+    lags, horizon = models[0].shape[0] - 1, models[0].shape[1]
+    bins = edges.shape[2] + 1
 
     def run(batches):
         import pyarrow as pa
-        counts = np.zeros((horizon, bins), np.int64)
+        counts = np.zeros((len(models), horizon, bins), np.int64)
         for batch in batches:
             for past, fut in _chunk_windows(batch, lags, horizon, chunk):
                 s = _scale(past)
-                residuals = fut / s - np.hstack([past / s, np.ones((len(past), 1))]) @ w
-                for h in range(horizon):
-                    counts[h] += np.bincount(np.searchsorted(edges[h], residuals[:, h], "right"), minlength=bins)
+                x, scaled = np.hstack([past / s, np.ones((len(past), 1))]), fut / s
+                for k, w in enumerate(models):
+                    residuals = scaled - x @ w
+                    for h in range(horizon):
+                        counts[k, h] += np.bincount(np.searchsorted(edges[k, h], residuals[:, h], "right"), minlength=bins)
         places = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts.ravel()[places])], ["place", "value"])
     return run
@@ -270,27 +272,33 @@ def _residual_counts(w: np.ndarray, edges: np.ndarray, chunk: int):
 def residual_offsets(chunks: DataFrame, w: np.ndarray, levels: list[float],
                      chunk: int = S.CHUNK_ROWS) -> list[list[float]]:
     """Per step, the ``levels`` percentiles of scaled training residuals
-    (non-decreasing by construction); zeros when there are no windows.
+    (non-decreasing by construction); zeros when there are no windows."""
+    return offsets_of_models(chunks, [w], levels, chunk)[0]
+
+
+def offsets_of_models(chunks: DataFrame, models: list[np.ndarray], levels: list[float],
+                      chunk: int = S.CHUNK_ROWS) -> list[list[list[float]]]:
+    """``residual_offsets`` of several models, which share each pass over the windows.
 
     Tasks only count residuals between edges: first between coarse ones of all sizes, then
     between fine ones around each percentile. The result is exact to about a millionth of its size."""
-    horizon = w.shape[1]
+    horizon = models[0].shape[1]
     ship_package(chunks.sparkSession)
-    edges = np.tile(np.sinh(np.linspace(-40, 40, 2048)) * 1e-4, (horizon, 1))
-    found = np.zeros((horizon, len(levels)))
+    edges = np.tile(np.sinh(np.linspace(-40, 40, 2048)) * 1e-4, (len(models), horizon, 1))
+    found = np.zeros((len(models), horizon, len(levels)))
     for _ in range(2):
-        bins = edges.shape[1] + 1
-        parts = chunks.mapInArrow(_residual_counts(w, edges, chunk), "place long, value long")
-        reached = summed_places(parts, horizon * bins).reshape(horizon, bins).cumsum(axis=1)
-        if not reached[0, -1]:
+        bins = edges.shape[2] + 1
+        parts = chunks.mapInArrow(_residual_counts(models, edges, chunk), "place long, value long")
+        reached = summed_places(parts, len(models) * horizon * bins).reshape(-1, horizon, bins).cumsum(axis=2)
+        if not reached[0, 0, -1]:
             return found.tolist()
-        finer = []
-        for h in range(horizon):
-            at = np.searchsorted(reached[h], np.ceil(np.array(levels) * reached[h, -1]))
-            low, high = edges[h, np.maximum(at - 1, 0)], edges[h, np.minimum(at, bins - 2)]
-            found[h] = (low + high) / 2
-            finer.append(np.sort(np.linspace(low, high, 256).ravel()))
-        edges = np.stack(finer)
+        finer = np.empty((len(models), horizon, 256 * len(levels)))
+        for k, h in np.ndindex(len(models), horizon):
+            at = np.searchsorted(reached[k, h], np.ceil(np.array(levels) * reached[k, h, -1]))
+            low, high = edges[k, h, np.maximum(at - 1, 0)], edges[k, h, np.minimum(at, bins - 2)]
+            found[k, h] = (low + high) / 2
+            finer[k, h] = np.sort(np.linspace(low, high, 256).ravel())
+        edges = finer
     return found.tolist()
 
 
@@ -340,11 +348,14 @@ def fit_by_metric(regular: DataFrame, model_id: str, metrics: list[str], lags: i
     tried = [(w0, None)] + [(solve(xtx, xty, w0, alpha * base), alpha * base)
                             for alpha in (SHRINKAGE if n_examples else ())]
     offsets: list = []
-    for w, _ in tried:
+    # Only a time limit needs one candidate after the other.
+    together = len(tried) if math.isinf(time_limit) else 1
+    for at in range(0, len(tried), together):
         if len(offsets) > 1 and time.monotonic() - start >= time_limit:
             break
+        models = [w for w, _ in tried[at:at + together]]
         # Only the quantile loss needs the offsets of every candidate.
-        offsets.append(residual_offsets(windows, w, levels) if "WQL" in metrics else None)
+        offsets += offsets_of_models(windows, models, levels) if "WQL" in metrics else [None] * len(models)
     scores = candidate_scores(frame, [(w, o) for (w, _), o in zip(tried, offsets)], levels)
     candidates = [Candidate(w, lam, o, s) for (w, lam), o, s in zip(tried, offsets, scores)]
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from galecast.functions.linear import add_forecasts, linear_forecast, pack_model
 from galecast.operators.models import ModelNotFound, ModelTable, _folder, select_model
 from galecast.operators.series import mean_abs_scale, series_chunks
-from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, residual_offsets, solve,
+from galecast.operators.training import (fit_forecaster, gram_sums, naive_prior, offsets_of_models, residual_offsets, solve,
                                          split_and_fill)
 from galecast.plans import models
 from galecast.session import shared_folder
@@ -172,6 +172,9 @@ def test_residual_offsets_are_the_percentiles(spark):
     want = residuals[np.ceil(np.array(levels) * len(residuals)).astype(int) - 1].T
     assert np.array(residual_offsets(series_chunks(train, 24, H, 50), w, levels, 50)) == pytest.approx(want, rel=1e-4, abs=1e-7)
     assert residual_offsets(series_chunks(train.limit(0), 24, H), w, levels) == [[0.0] * 3] * H
+    # Models that share the passes over the windows keep their own offsets.
+    chunks, other = series_chunks(train, 24, H, 50), w * 0.5
+    assert offsets_of_models(chunks, [w, other], levels, 50) == [residual_offsets(chunks, m, levels, 50) for m in (w, other)]
 
 
 def test_batches_of_series_match_single_forecasts(spark):
