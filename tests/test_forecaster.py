@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from galecast.functions.forecaster import (NINE_LEVELS, forward_fill_array, naive_forecast,
                                            seasonal_naive)
+from galecast.operators import series as S
 from galecast.plans.forecasting import own_step_context
 from galecast.plans.preparation import series_from
 
@@ -115,3 +116,23 @@ def test_own_step_context_spreads_one_item_over_tasks(spark, small):
     context = own_step_context(series_from(spark, small))
     plan = context._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(item_id#\d+, timestamp#\d+", plan)
+
+
+def test_context_of_a_long_series_needs_few_buckets(spark, monkeypatch):
+    """Made-up series: gaps, unknown values before and inside the context, and a short one."""
+    times = {"full": (range(3000), ()), "gap": ([*range(2000), *range(2900, 3000)], range(1990, 2950)),
+             "late": (range(3000), range(2800)), "short": (range(7), (0, 3)), "none": (range(900), range(900)), "one": ([5], ())}
+    rows = [(item, 60 * i + 7, None if i in empty else float(i % 101)) for item, (places, empty) in times.items() for i in places]
+    series = spark.createDataFrame(rows, "item_id string, at long, target double").select(
+        "item_id", F.timestamp_seconds("at").cast("timestamp_ntz").alias("timestamp"), "target")
+    sizes, pack = [], S.tail_context
+
+    def counted(buckets, *more):
+        sizes.extend(r["count"] for r in buckets.groupBy("item_id").count().collect())
+        return pack(buckets, *more)
+
+    monkeypatch.setattr(S, "tail_context", counted)
+    found = {r["item_id"]: (r["last_timestamp"], r["values"]) for r in own_step_context(series, 50).collect()}
+    whole = series.withColumn("step", F.lit(60))
+    assert found == {r["item_id"]: (r["last_timestamp"], r["values"]) for r in pack(whole, 50, "step").collect()}
+    assert len(sizes) == len(times) and max(sizes) <= 52
