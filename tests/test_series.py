@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from galecast.operators import series as S
-from galecast.plans.preparation import quarantine
+from galecast.plans.preparation import quarantine, series_from
 from galecast.sources.tables import TELEMETRY
 
 NAN = float("nan")
@@ -165,3 +165,9 @@ def test_windows_across_chunks(spark, n):
     want = [(times[t - 1], [float(i) for i in range(t - 4, t)], [float(t), float(t + 1)])
             for t in range(4, n - 1, 3)]
     assert sorted((r["origin"], r["past"], r["future"]) for r in found) == want
+
+
+def test_gaps_are_found_without_a_join(spark, small):
+    """The readings are not joined with the ends of their days, which would sort them once more."""
+    gaps = S.consecutive_gaps(series_from(spark, small))
+    assert "Join" not in gaps._jdf.queryExecution().executedPlan().toString()
