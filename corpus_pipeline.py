@@ -8,7 +8,8 @@ Every stage decides on rows, not on ids: of a document that was delivered twice
 left, different texts under one id are judged each for itself, and documents without an id
 are treated like all others. For this a stage first stores its documents with a number for
 each row: numbers given anew at each reading would change with the cluster's size. The tables
-behind a stage's decisions are removed once these are stored.
+behind a stage's decisions are removed once these are stored. The decisions reach the texts as
+one bit for each row, so no text is shuffled for them.
 """
 
 from __future__ import annotations
@@ -26,12 +27,27 @@ def _numbered(docs: DataFrame) -> DataFrame:
     return keep_table(docs.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
 
 
+def _marked(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``docs`` with ``marked``: whether their number is among those of ``rows``."""
+    bits = (rows.groupBy(F.bitmap_bucket_number("row").alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("row")).alias("bits")))
+    place = F.bitmap_bit_position("row")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return (docs.withColumn("bucket", F.bitmap_bucket_number("row")).join(F.broadcast(bits), "bucket", "left")
+            .withColumn("marked", marked).drop("bucket", "bits"))
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return _marked(docs, rows).filter("marked").drop("row", "marked")
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the ranking learnt from ``labels`` accepts."""
     labels = spark.read.parquet(table_path(data_dir, "labels")).select("doc_id", F.col("quality").alias("label"))
     docs = _numbered(docs)
     ranked = settled(spark, lambda: quality.rank_texts(docs, labels, also=("row",)).filter("accepted").select("row"))
-    return docs.join(ranked, "row", "left_semi").drop("row")
+    return _only(docs, ranked)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +55,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     docs = _numbered(docs)
     places = docs.select(F.struct("doc_id", "row").alias("place"), "text")
     kept = settled(spark, lambda: naming.exact_duplicates(places, key="place").filter("kept").select("place.row"))
-    return docs.join(kept, "row", "left_semi").drop("row")
+    return _only(docs, kept)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -48,7 +64,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     groups = settled(spark, lambda: simhash.near_duplicates(docs, key="row", shingle_words=3, radius=3))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     kept = docs.select("row", "doc_id").join(groups, "row").groupBy("component").agg(first.alias("first"))
-    return docs.join(kept.select("first.row"), "row", "left_semi").drop("row")
+    return _only(docs, kept.select("first.row"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,7 +73,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     items = read_texts(spark, data_dir, "benchmark", "item_id")
     found = settled(spark, lambda: decontamination.contamination(docs, items, key="row", size=10)
                     .filter("contaminated").select("row"))
-    return docs.join(found, "row", "left_anti").drop("row")
+    return _marked(docs, found).filter("not marked").drop("row", "marked")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

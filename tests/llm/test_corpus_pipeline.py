@@ -1,6 +1,7 @@
 """The corpus pipeline: what each stage keeps."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,18 @@ def test_other_splits(spark, data_root):
             texts.append(sorted((r["doc_id"], r["text"] or "") for r in left.collect()))
             spark.conf.unset(setting)
         assert texts[0] == texts[1] != []
+
+
+def test_decisions_do_not_shuffle_the_texts(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")  # as if the decisions were too many to be sent to all tasks
+    try:
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            plan = stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+            # The outermost join is that of the texts with the decisions.
+            assert re.search(r"\w+Join", plan).group() == "BroadcastHashJoin"
+    finally:
+        spark.conf.set(setting, before)
