@@ -12,15 +12,16 @@ import base64
 import heapq
 import re
 from functools import cached_property
-from itertools import chain
+from itertools import count, islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import SparkSession
 from pyspark.sql.functions import arrow_udf
 
-from galecast.llm.texts import gather, joined, offsets_of, sizes, slices, texts_of
+from galecast.llm.texts import gather, joined, offsets_of, sizes, slices, texts_of, values_of
 from galecast.session import ship_package
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -180,21 +181,17 @@ def encode_pieces(chunks: list[str], pattern: str, merge) -> tuple[np.ndarray, n
     ``merge`` gets the distinct matches of the pattern as bytes and returns what
     ``Vocabulary.merge`` does.
     """
-    find, index = regex.compile(pattern).findall, _Numbered()
-    cut = [find(chunk) for chunk in chunks]
-    every = np.fromiter(map(index.__getitem__, chain.from_iterable(cut)), np.int64)
-    ids, starts, counts = merge([piece.encode() for piece in index])
+    find = regex.compile(pattern).findall
+    # One flat list: many small ones would keep the garbage collector busy.
+    cut, bounds = [], [0]
+    for chunk in chunks:
+        cut += find(chunk)
+        bounds.append(len(cut))
+    coded = pa.array(cut, pa.string()).dictionary_encode()
+    every = coded.indices.to_numpy()
+    ids, starts, counts = merge(values_of(coded.dictionary.cast(pa.binary())))
     ends = np.concatenate(([0], np.cumsum(counts[every])))
-    pieces = np.concatenate(([0], np.cumsum(np.fromiter(map(len, cut), np.int64, len(cut)))))
-    return gather(ids, starts[every], counts[every]), np.diff(ends[pieces])
-
-
-class _Numbered(dict):
-    """Gives every new key the next number."""
-
-    def __missing__(self, key):
-        number = self[key] = len(self)
-        return number
+    return gather(ids, starts[every], counts[every]), np.diff(ends[bounds])
 
 
 class ChunkIds:
@@ -211,7 +208,7 @@ class ChunkIds:
         self._clear()
 
     def _clear(self) -> None:
-        self.index, self.known = _Numbered(), 0
+        self.index, self.known = {}, 0
         self.ids = np.empty(1 << 16, np.int32)
         self.used = 0
         self.starts = np.empty(1 << 12, np.int64)
@@ -220,43 +217,60 @@ class ChunkIds:
 
     def _learn(self) -> None:
         """Encode the chunks that were numbered since the last call."""
-        keys = list(self.index)[self.known:] if self.known else list(self.index)
+        keys = list(islice(reversed(self.index), len(self.index) - self.known))[::-1]
         if not keys:
             return
+        words = [k if type(k) is str else k[0] for k in keys]
+        white = np.array([(w[:1] in WHITES, w[-1:] in WHITES) for w in words])
         found, lengths = self.encode([" " + k if type(k) is str else k[0] for k in keys])
-        total, count = self.used + int(lengths.sum()), self.known + len(keys)
+        total, known = self.used + int(lengths.sum()), self.known + len(keys)
         if total > len(self.ids):
             self.ids = np.resize(self.ids, 2 * total)
-        if count > len(self.starts):
-            self.starts, self.lengths = np.resize(self.starts, 2 * count), np.resize(self.lengths, 2 * count)
-            self.white = np.resize(self.white, (2 * count, 2))
+        if known > len(self.starts):
+            self.starts, self.lengths = np.resize(self.starts, 2 * known), np.resize(self.lengths, 2 * known)
+            self.white = np.resize(self.white, (2 * known, 2))
         self.ids[self.used:total] = found
-        self.lengths[self.known:count] = lengths
-        self.starts[self.known:count] = self.used + np.cumsum(lengths) - lengths
-        words = [k if type(k) is str else k[0] for k in keys]
-        self.white[self.known:count, 0] = [w[:1] in WHITES for w in words]
-        self.white[self.known:count, 1] = [w[-1:] in WHITES for w in words]
-        self.known, self.used = count, total
+        self.lengths[self.known:known] = lengths
+        self.starts[self.known:known] = self.used + np.cumsum(lengths) - lengths
+        self.white[self.known:known] = white
+        self.known, self.used = known, total
+
+    def _number(self, chunks: list) -> np.ndarray:
+        """The number of each chunk; new ones get the next numbers."""
+        found = np.fromiter(map(self.index.get, chunks, repeat(-1)), np.int64, len(chunks))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            keys = [chunks[i] for i in new.tolist()]
+            self.index.update(zip(dict.fromkeys(keys), count(len(self.index))))
+            found[new] = np.fromiter(map(self.index.__getitem__, keys), np.int64, len(keys))
+        return found
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in a row, and how many each text has."""
         if self.used > self.most_ids:
             self._clear()
-        number = self.index.__getitem__
-        cut = []
-        for text in texts:
-            parts = text.split(" ")
-            parts[0] = (parts[0],)
-            cut.append(np.fromiter(map(number, parts), np.int64, len(parts)))
-        self._learn()
-        for i, at in enumerate(cut):
-            if (self.white[at[:-1], 1] & self.white[at[1:], 0]).any():
-                parts = [(chunk,) for chunk in CHUNK.findall(texts[i])]
-                cut[i] = np.fromiter(map(number, parts), np.int64, len(parts))
+        if not texts:
+            return self.ids[:0], np.empty(0, np.int64)
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        bounds, words = split.offsets.to_numpy().astype(np.int64), split.flatten()
+        first = bounds[:-1]
+        later = np.ones(len(words), bool)
+        later[first] = False
+        # Each distinct word is looked up once.
+        coded = words.filter(pa.array(later)).dictionary_encode()
+        every = np.empty(len(words), np.int64)
+        every[later] = self._number(values_of(coded.dictionary))[coded.indices.to_numpy()]
+        every[first] = self._number([(word,) for word in values_of(words.take(pa.array(first)))])
         self._learn()
-        counts = np.array([self.lengths[at].sum() for at in cut], np.int64)
-        every = np.concatenate(cut) if cut else np.empty(0, np.int64)
-        return gather(self.ids, self.starts[every], self.lengths[every]), counts
+        double = np.flatnonzero(self.white[every[:-1], 1] & self.white[every[1:], 0] & later[1:])
+        if len(double):
+            cut = np.split(every, first[1:])
+            for i in np.unique(np.searchsorted(first, double, "right") - 1).tolist():
+                cut[i] = self._number([(chunk,) for chunk in CHUNK.findall(texts[i])])
+            self._learn()
+            every, bounds = np.concatenate(cut), np.concatenate(([0], np.cumsum([len(at) for at in cut])))
+        lengths = self.lengths[every]
+        return gather(self.ids, self.starts[every], lengths), np.diff(np.concatenate(([0], np.cumsum(lengths)))[bounds])
 
 
 def encoder(spark: SparkSession, rank_file: bytes, pattern: str = SPLIT_PATTERN):

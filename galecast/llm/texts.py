@@ -63,6 +63,11 @@ def texts_of(column: pa.Array, start: int, stop: int) -> list[bytes]:
     return [value or b"" for value in part.to_pylist()]
 
 
+def values_of(column: pa.Array) -> list:
+    """Strings or binary values of a column as Python objects, faster than ``to_pylist``."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``values[s:s + n]`` of every start and length, joined into one array."""
     if not len(lengths):

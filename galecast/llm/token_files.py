@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import zlib
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +33,6 @@ LEAST_STEPS = 64
 CONTEXT_BITS = 18
 TRUST_BITS = 3
 MOST_TRUST = (1 << TRUST_BITS) - 1
-REFRESH = 4
 ESCAPE = 2
 ALL = slice(None)
 
@@ -42,8 +41,10 @@ BYTE_LETTERS = np.arange(256, dtype="<u2")
 _unseen = np.r_[0:33, 127:161, 173]
 BYTE_LETTERS[_unseen] = 256 + np.arange(len(_unseen))
 
-TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
-WORD, REST = np.uint64(16), np.uint64(48)
+WORD, FULL = np.uint64(32), np.uint64(1 << 32)
+SHARE_BITS = 16
+# The coder's range is never below 2**32, so every counted id keeps a part of it.
+MOST_COUNTED = 1 << 30
 
 BLOCKS = "part int, block long, keys array<{key}>, lengths array<int>, lanes int, checksum long, words binary, ends array<int>"
 
@@ -52,72 +53,109 @@ class _Models:
     """Predictions for the next id of every lane; coder and decoder keep the same ones."""
 
     def __init__(self, alphabet: int, lanes: int):
-        self.counts = np.ones(alphabet, np.uint64)
-        self.recent: list[np.ndarray] = []
+        self.counts = np.ones(alphabet, np.int64)
         # Orders 1 and 2: the id that followed, and in the lowest bits how far it is trusted.
         self.followed = [np.zeros(size, np.int32) for size in (alphabet, 1 << CONTEXT_BITS)]
-        self.last = self.older = np.zeros(lanes, np.int32)
+        self.last = self.older = np.zeros(lanes, np.int64)
         # For each pair of trusts: how often order 2, order 1 or neither was right.
         self.right = np.tile(np.array([1, 1, 4], np.int64), ((MOST_TRUST + 1) ** 2, 1))
+        self.steps, self.places, self.rare = 0, [self.last[:0]], [self.last[:0]]
         self._refresh()
 
     def _refresh(self) -> None:
-        if self.recent:
-            self.counts += 16 * np.bincount(np.concatenate(self.recent), minlength=len(self.counts)).astype(np.uint64)
-            self.recent = []
-        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(self.counts)))
+        """Work out all chances anew from what was counted."""
+        self.right += np.bincount(np.concatenate(self.places), minlength=self.right.size).reshape(-1, 3)
+        self.counts += 16 * np.bincount(np.concatenate(self.rare), minlength=len(self.counts))
+        self.places, self.rare = [], []
+        if self.counts.sum() >= MOST_COUNTED:
+            self.counts = (self.counts + 1) >> 1
+        # Every outcome keeps at least one part of all.
+        ends = np.cumsum(self.right, axis=1)
+        ends = ends * ((1 << SHARE_BITS) - 3) // ends[:, 2:] + np.arange(1, 4)
+        self.shares = np.diff(ends, axis=1, prepend=0).ravel().astype(np.uint64)
+        self.starts = ends.ravel().astype(np.uint64) - self.shares
+        self.sizes = self.counts.astype(np.uint64)
+        self.sums = np.concatenate(([0], np.cumsum(self.counts))).astype(np.uint64)
+        self.nearest = None
 
     def predict(self) -> tuple[np.ndarray, np.ndarray]:
-        """What orders 2 and 1 expect; ``self.shares`` has the bounds of the three outcomes."""
-        self.at = self.last, (self.last * np.int32(40_503) + self.older * np.int32(30_011) >> 2) & ((1 << CONTEXT_BITS) - 1)
-        self.held = one, two = [followed[at] for followed, at in zip(self.followed, self.at)]
-        self.case = ((two & MOST_TRUST) << TRUST_BITS) + (one & MOST_TRUST)
-        self.shares = np.zeros((4, len(self.right)), np.uint64)
-        np.cumsum(self.right.T, axis=0, out=self.shares[1:], dtype=np.uint64)
+        """What orders 2 and 1 expect; from ``case`` on, ``starts`` and ``shares`` have the three outcomes."""
+        self.at = self.last, (self.last * 40_503 + self.older * 30_011 >> 2) & ((1 << CONTEXT_BITS) - 1)
+        self.held = one, two = [followed.take(at) for followed, at in zip(self.followed, self.at)]
+        self.case = np.multiply(((two & MOST_TRUST) << TRUST_BITS) + (one & MOST_TRUST), 3, dtype=np.int64)
         return two >> TRUST_BITS, one >> TRUST_BITS
 
-    def share(self, outcome: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the part of each lane's outcome starts, and how large it is."""
-        place = outcome * len(self.right) + self.case
-        start = self.shares.ravel()[place]
-        return start, self.shares.ravel()[place + len(self.right)] - start
-
-    def learn(self, ids: np.ndarray, outcome: np.ndarray) -> None:
-        self.right += np.bincount(self.case * 3 + outcome, minlength=self.right.size).reshape(-1, 3)
-        new = ids << TRUST_BITS
+    def find(self, place: np.ndarray) -> np.ndarray:
+        """The ids whose parts of order 0 hold these places."""
+        if self.nearest is None:
+            # The id at the start of each of many equal stretches; most places lie in the same id.
+            self.width = np.uint64(max(0, int(self.sums[-1]).bit_length() - 16))
+            first = (self.sums[1:-1] + (np.uint64(1) << self.width) - np.uint64(1)) >> self.width
+            self.nearest = np.cumsum(np.bincount(first.astype(np.int64), minlength=(1 << 16) + 1))
+        ids = self.nearest.take((place >> self.width).astype(np.int64))
+        other = np.flatnonzero(self.sums.take(ids + 1) <= place)
+        ids[other] = np.searchsorted(self.sums, place[other], "right") - 1
+        return ids
+
+    def learn(self, ids: np.ndarray, place: np.ndarray, rare: np.ndarray) -> None:
+        """Take in the ids of a step, their outcomes, and the ids that neither order expected."""
+        new = (ids << TRUST_BITS).astype(np.int32)
         for followed, at, held in zip(self.followed, self.at, self.held):
             trust = held & MOST_TRUST
             guess = held - trust
             followed[at] = np.where(guess == new, guess + np.minimum(trust + 1, MOST_TRUST),
                                     np.where(trust > 1, guess + (trust >> 1), new))
         self.last, self.older = ids, self.last
-        self.recent.append(ids[outcome == ESCAPE])
-        if len(self.recent) == REFRESH:
+        self.places.append(place)
+        self.rare.append(rare)
+        self.steps += 1
+        # Often at first, then each time that an eighth has come on top.
+        if 8 * len(self.rare) >= self.steps:
             self._refresh()
 
 
 class _Coder:
-    """Range coder states of all lanes, with 64-bit bounds and 16-bit output."""
+    """Range coder of all lanes, with 64-bit bounds and 32-bit output."""
 
     def __init__(self, lanes: int):
-        self.every = np.arange(lanes)
         self.low = np.zeros(lanes, np.uint64)
         self.range = np.full(lanes, np.uint64(2**64 - 1))
-
-    def narrow(self, lanes: np.ndarray | slice, step: np.ndarray, start: np.ndarray, share: np.ndarray, shift) -> None:
-        """Keep the part of the range that stands for a symbol; hand settled words to ``shift``."""
-        low, size = self.low[lanes] + step * start, step * share
+        self.latest, self.count = np.zeros(lanes, np.int64), 0
+        self.lanes: list[np.ndarray] = []
+        self.words: list[np.ndarray] = []
+        self.carries = [self.latest[:0]]
+
+    def narrow(self, lanes: np.ndarray, part: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
+        """Keep the part of the range that stands for a symbol, and put out its upper word once it is small."""
+        before, size = self.low.take(lanes), part * share
+        low = before + part * start
+        over = np.flatnonzero(low < before)
+        if len(over):
+            self.carries.append(self.latest[lanes[over]])
         self.low[lanes], self.range[lanes] = low, size
-        lanes = self.every[lanes]
-        while True:
-            settled = (low ^ (low + size)) < TOP
-            go = np.flatnonzero(settled | (size < BOTTOM))
-            if not len(go):
-                return
-            lanes, low, size = lanes[go], low[go], np.where(settled[go], size[go], (~low[go] + np.uint64(1)) & (BOTTOM - np.uint64(1)))
-            shift(lanes, low >> REST)
-            low, size = low << WORD, size << WORD
-            self.low[lanes], self.range[lanes] = low, size
+        go = np.flatnonzero(size < FULL)
+        self._put(lanes[go], low[go])
+        self.range[lanes[go]] = size[go] << WORD
+
+    def _put(self, lanes: np.ndarray, low: np.ndarray) -> None:
+        self.lanes.append(lanes)
+        self.words.append(low >> WORD)
+        self.low[lanes] = low << WORD
+        self.latest[lanes] = np.arange(self.count, self.count + len(lanes))
+        self.count += len(lanes)
+
+    def finish(self) -> tuple[np.ndarray, np.ndarray]:
+        """The words of all lanes in a row, and where each lane ends."""
+        every = np.arange(len(self.low))
+        for _ in range(2):
+            self._put(every, self.low.copy())
+        lanes = np.concatenate(self.lanes).astype(np.int16)
+        carried = np.bincount(np.concatenate(self.carries), minlength=self.count).astype(np.uint64)
+        words = (np.concatenate(self.words) + carried)[np.argsort(lanes, kind="stable")]
+        while len(over := np.flatnonzero(words >= FULL)):
+            words[over] -= FULL
+            words[over - 1] += np.uint64(1)
+        return words.astype("<u4"), np.cumsum(np.bincount(lanes))
 
 
 def _steps(count: int, lanes: int) -> int:
@@ -125,67 +163,63 @@ def _steps(count: int, lanes: int) -> int:
 
 
 def encode_block(ids: np.ndarray, alphabet: int) -> tuple[int, np.ndarray, np.ndarray]:
-    """Number of lanes, the 16-bit words of all lanes in a row, and where each lane ends."""
+    """Number of lanes, the words of all lanes in a row as 16-bit halves, and after how many words each lane ends."""
     lanes = int(min(LANES, max(1, len(ids) // LEAST_STEPS)))
     steps = _steps(len(ids), lanes)
-    table = np.zeros(steps * lanes, np.int32)
+    table = np.zeros(steps * lanes, np.int64)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, steps).T)
     models, coder, every = _Models(alphabet, lanes), _Coder(lanes), np.arange(lanes)
-    out, filled = np.zeros((lanes, 2 * steps + 8), np.uint16), np.zeros(lanes, np.int64)
-
-    def shift(at: np.ndarray, words: np.ndarray) -> None:
-        nonlocal out
-        if filled.max() + 1 >= out.shape[1]:
-            out = np.concatenate([out, np.zeros_like(out)], axis=1)
-        out[at, filled[at]] = words
-        filled[at] += 1
-
     for now in table:
         two, one = models.predict()
         outcome = np.where(now == two, 0, np.where(now == one, 1, ESCAPE))
-        coder.narrow(ALL, coder.range // models.shares[3, models.case], *models.share(outcome), shift)
+        place = models.case + outcome
+        coder.narrow(every, coder.range >> np.uint64(SHARE_BITS), models.starts.take(place), models.shares.take(place))
         rare = np.flatnonzero(outcome == ESCAPE)
-        if len(rare):
-            own = now[rare]
-            coder.narrow(rare, coder.range[rare] // models.sums[-1], models.sums[own], models.counts[own], shift)
-        models.learn(now, outcome)
-    for _ in range(4):
-        shift(every, coder.low >> REST)
-        coder.low <<= WORD
-    return lanes, out[np.arange(out.shape[1]) < filled[:, None]], np.cumsum(filled)
+        own = now[rare]
+        coder.narrow(rare, coder.range[rare] // models.sums[-1], models.sums.take(own), models.sizes.take(own))
+        models.learn(now, place, own)
+    words, ends = coder.finish()
+    return lanes, words.view("<u2"), ends
 
 
 def decode_block(count: int, alphabet: int, lanes: int, words: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The ids that ``encode_block`` was given."""
     steps = _steps(count, lanes)
-    models, coder, every = _Models(alphabet, lanes), _Coder(lanes), np.arange(lanes)
-    words = np.concatenate([words, np.zeros(1, np.uint16)]).astype(np.uint64)
-    next_word = np.concatenate(([0], ends[:-1])).astype(np.int64)
-    code = np.zeros(lanes, np.uint64)
+    models, words = _Models(alphabet, lanes), words.view("<u4")
+    at = np.concatenate(([0], ends[:-1])).astype(np.int64)
+    # How far each lane's code lies above the lower bound of its range.
+    code = (words[at].astype(np.uint64) << WORD) | words[at + 1]
+    at += 2
+    size = np.full(lanes, np.uint64(2**64 - 1))
     table = np.empty((steps, lanes), np.int32)
 
-    def shift(at: np.ndarray, _: np.ndarray) -> None:
-        code[at] = (code[at] << WORD) | words[next_word[at]]
-        next_word[at] += 1
+    def refill(code: np.ndarray, size: np.ndarray, lanes: np.ndarray | slice) -> None:
+        go = np.flatnonzero(size < FULL)
+        own = go if lanes is ALL else lanes[go]
+        place = at[own]
+        code[go] = (code[go] << WORD) | words.take(place)
+        size[go] <<= WORD
+        at[own] = place + 1
 
-    for _ in range(4):
-        shift(every, every)
     for step in range(steps):
         two, one = models.predict()
-        part = coder.range // models.shares[3, models.case]
-        ahead = code - coder.low
-        outcome = (ahead >= part * models.shares[1, models.case]).astype(np.int64) + (ahead >= part * models.shares[2, models.case])
-        coder.narrow(ALL, part, *models.share(outcome), shift)
-        now = np.where(outcome == 0, two, one)
+        part = size >> np.uint64(SHARE_BITS)
+        place = models.case + (code >= part * models.starts.take(models.case + 1))
+        place += code >= part * models.starts.take(models.case + 2)
+        code -= part * models.starts.take(place)
+        size = part * models.shares.take(place)
+        refill(code, size, ALL)
+        outcome = place - models.case
+        now = np.where(outcome == 0, two, one).astype(np.int64)
         rare = np.flatnonzero(outcome == ESCAPE)
-        if len(rare):
-            part = coder.range[rare] // models.sums[-1]
-            place = (code[rare] - coder.low[rare]) // part
-            own = np.searchsorted(models.sums, place, "right") - 1
-            coder.narrow(rare, part, models.sums[own], models.counts[own], shift)
-            now[rare] = own
-        models.learn(now, outcome)
+        ahead, part = code[rare], size[rare] // models.sums[-1]
+        own = models.find(ahead // part)
+        ahead -= part * models.sums.take(own)
+        part *= models.sizes.take(own)
+        refill(ahead, part, rare)
+        code[rare], size[rare], now[rare] = ahead, part, own
+        models.learn(now, place, own)
         table[step] = now
     return table.T.reshape(-1)[:count]
 
@@ -199,13 +233,17 @@ def _encoder(tokenizer: bytes) -> tuple[int, ChunkIds]:
     """Number of ids, and the encoder that all tasks of this process share."""
     known = Tokenizer.from_str(tokenizer.decode())
     tokenize = known.model.tokenize
+    sizes = np.zeros(known.get_vocab_size(), np.int64)
+    for token, number in known.get_vocab().items():
+        sizes[number] = len(token)
 
     def merge(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         letters = BYTE_LETTERS[np.frombuffer(b"".join(pieces), np.uint8)].tobytes().decode("utf-16-le")
         ends = [0, *accumulate(map(len, pieces))]
-        found = [[token.id for token in tokenize(letters[start:end])] for start, end in pairwise(ends)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.int32), np.cumsum(counts) - counts, counts
+        ids = np.array([token.id for start, end in pairwise(ends) for token in tokenize(letters[start:end])], np.int32)
+        # The tokens of a piece are as long as the piece.
+        bounds = np.searchsorted(np.concatenate(([0], np.cumsum(sizes[ids]))), ends)
+        return ids, bounds[:-1], np.diff(bounds)
 
     return known.get_vocab_size(), ChunkIds(lambda chunks: encode_pieces(chunks, SPLIT_PATTERN, merge))
 

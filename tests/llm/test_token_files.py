@@ -22,6 +22,15 @@ def test_blocks_round_trip(count, kinds):
         assert len(words) * 16 < 4 * count
 
 
+def test_chances_are_worked_out_ever_less_often(monkeypatch):
+    refresh, calls = token_files._Models._refresh, []
+    monkeypatch.setattr(token_files._Models, "_refresh", lambda self: (calls.append(1), refresh(self)))
+    ids = np.random.default_rng(1).zipf(1.3, 1 << 20) % 50_257
+    lanes, words, ends = token_files.encode_block(ids, 50_257)
+    assert len(calls) < len(ids) / lanes / 5
+    assert (token_files.decode_block(len(ids), 50_257, lanes, words, ends) == ids).all()
+
+
 def check(found, rows, model):
     start = 0
     found = {r["doc_id"]: r for r in found}
